@@ -48,3 +48,19 @@ def run_folder(spark: SparkSession, name: str) -> str:
             "or pass explicit output paths"
         )
     return f"{base.rstrip('/')}/hedonic-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def maybe_run_folder(spark: SparkSession, name: str) -> str | None:
+    """Like ``run_folder``, but None when the session names no shared folder."""
+    return run_folder(spark, name) if checkpoint_dir(spark) else None
+
+
+def materialize(df):
+    """Cut the lineage of a DataFrame that several jobs reuse.
+
+    A reliable checkpoint in the shared folder when the session has one, so a
+    lost executor does not replay the upstream joins; a cache otherwise.
+    """
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist()
