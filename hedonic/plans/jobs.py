@@ -595,3 +595,46 @@ def rfe_reduced_frames(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
         train.select(*KEYS, *chosen),
         scaled.where(F.col("split") == "test").select(*KEYS, *chosen),
     )
+
+
+# -- streaming --------------------------------------------------------------------
+
+
+def _stream_parts(spark: SparkSession, folder: str, name: str):
+    from hedonic.session import run_folder
+    from hedonic.streaming.sales_stream import read_feed_stream
+
+    out = run_folder(spark, name)
+    feed = read_feed_stream(spark, folder, "parcel_transactions.parquet")
+    return out, _parcels(spark, folder), feed
+
+
+def streaming_cohort_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the cohort ingest over the feed as it stands and return the table."""
+    from hedonic.streaming.sales_stream import start_cohort_ingest
+
+    out, parcels, feed = _stream_parts(spark, folder, "streaming_cohort_ingest")
+    start_cohort_ingest(parcels, feed, f"{out}/cohort", f"{out}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{out}/cohort")
+
+
+def streaming_county_tax_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the live tax report over the feed as it stands and return the report table."""
+    from hedonic.streaming.sales_stream import start_tax_report
+
+    out, parcels, feed = _stream_parts(spark, folder, "streaming_county_tax_report")
+    start_tax_report(
+        parcels, feed, f"{out}/rates", f"{out}/report", f"{out}/checkpoint"
+    ).awaitTermination()
+    return spark.read.parquet(f"{out}/report")
+
+
+def streaming_value_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit and save the intercept model in batch, then score the feed as a stream."""
+    from hedonic.streaming.sales_stream import start_value_scoring
+
+    out, parcels, feed = _stream_parts(spark, folder, "streaming_value_scoring")
+    fit_ols(_clean(spark, folder), FEATURES, TARGET).model().save(spark, f"{out}/model")
+    model = LinearModel.load(spark, f"{out}/model")
+    start_value_scoring(parcels, feed, model, f"{out}/scores", f"{out}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{out}/scores")
