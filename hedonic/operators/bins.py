@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hedonic.functions.columns import missing_as_null
+from hedonic.functions.joins import null_safe_join, with_group_stats
 
 RIGHT = "right"
 LEFT = "left"
@@ -74,9 +75,7 @@ def _range_columns(closed: str, lo: Column, hi: Column) -> tuple[Column, Column,
 
 
 def _join_groups(rows: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
-    renamed = stats.select(*[F.col(g).alias(f"_s_{g}") for g in by], *[c for c in stats.columns if c not in by])
-    cond = [rows[g].eqNullSafe(renamed[f"_s_{g}"]) for g in by]
-    return rows.join(renamed, cond, "inner").drop(*[f"_s_{g}" for g in by])
+    return with_group_stats(rows, stats, by)
 
 
 def binned_counts(
@@ -138,12 +137,9 @@ def binned_counts(
         _edge(i + 1, F.col("_a"), F.col("_b"), F.col("_k")).alias("upper"),
     )
     keys = [*by, "bin"]
-    renamed = counts.select(*[F.col(c).alias(f"_c_{c}") for c in keys], "n")
-    cond = [grid[c].eqNullSafe(renamed[f"_c_{c}"]) for c in keys]
-    out = grid.join(renamed, cond, "left").select(
+    return null_safe_join(grid, counts, keys, "left").select(
         *keys, "lower", "upper", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
     )
-    return out
 
 
 def histogram(df: DataFrame, value: str, k: int, by: Sequence[str] = ()) -> DataFrame:
@@ -222,19 +218,17 @@ def density_histogram(
         F.min(value).alias("_lo"), F.max(value).alias("_hi"), F.count(F.lit(1)).alias("_n")
     )
     quarts = column_quantiles(rows, [value], [0.25, 0.75], ["_q1", "_q3"], by=by).drop("column_name")
-    cond = [basic[g].eqNullSafe(quarts[g]) for g in by]
-    stats = basic.join(quarts, cond, "left").select(
-        *[basic[g] for g in by], "_lo", "_hi", "_n", (F.col("_q3") - F.col("_q1")).alias("_iqr")
+    stats = null_safe_join(basic, quarts, by, "left").select(
+        *by, "_lo", "_hi", "_n", (F.col("_q3") - F.col("_q1")).alias("_iqr")
     )
     k = freedman_diaconis_bins(F.col("_n"), F.col("_lo"), F.col("_hi"), F.col("_iqr"), cap)
     for key, bins in (fixed_bins or {}).items():
         k = F.when(F.col(by[0]) == F.lit(key), F.lit(int(bins))).otherwise(k)
     stats = stats.withColumn("_kk", k)
     binned = binned_counts(rows, value, F.col("_kk"), by, closed=LEFT, stats=stats)
-    totals = stats.select(*[F.col(g).alias(f"_t_{g}") for g in by], "_n")
-    cond = [binned[g].eqNullSafe(totals[f"_t_{g}"]) for g in by]
-    return binned.join(totals, cond, "inner").select(
-        *[binned[g] for g in by],
+    totals = stats.select(*by, "_n")
+    return null_safe_join(binned, totals, by).select(
+        *by,
         "bin",
         "lower",
         "upper",

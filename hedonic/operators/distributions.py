@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hedonic.functions.columns import missing_as_null
+from hedonic.functions.joins import with_group_stats
 from hedonic.operators.bins import LEFT, _bin_of, _range_columns
 from hedonic.operators.quantiles import column_quantiles, stack_measures
 
@@ -40,7 +41,7 @@ def box_stats(df: DataFrame, columns: Sequence[str], whisker: float = 1.5) -> Da
     """
     fences = _fences(df, columns, whisker)
     long_df = stack_measures(df, columns)
-    j = long_df.join(fences.select("column_name", "lower_fence", "upper_fence"), "column_name")
+    j = with_group_stats(long_df, fences.select("column_name", "lower_fence", "upper_fence"), ["column_name"])
     v = F.col("value")
     tails = j.groupBy("column_name").agg(
         F.min(F.when(v >= F.col("lower_fence"), v)).alias("_lw"),
@@ -69,7 +70,7 @@ def box_outliers(
     """Rows strictly outside a column's fences: column_name, keys..., value."""
     fences = _fences(df, columns, whisker).select("column_name", "lower_fence", "upper_fence")
     long_df = stack_measures(df, columns, by=keys)
-    j = long_df.join(fences, "column_name")
+    j = with_group_stats(long_df, fences, ["column_name"])
     v = F.col("value")
     return j.where((v < F.col("lower_fence")) | (v > F.col("upper_fence"))).select(
         "column_name", *keys, "value"
@@ -103,9 +104,7 @@ def kernel_density(
     stats = stats.where((F.col("_n") >= 2) & (F.col("_s") > 0)).select(
         *by, "_n", h.alias("_h"), (F.col("_lo") - cut * h).alias("_x0"), (F.col("_hi") + cut * h).alias("_x1")
     )
-    renamed = stats.select(*[F.col(g).alias(f"_s_{g}") for g in by], "_n", "_h", "_x0", "_x1")
-    cond = [rows[g].eqNullSafe(renamed[f"_s_{g}"]) for g in by]
-    j = rows.join(renamed, cond, "inner").drop(*[f"_s_{g}" for g in by])
+    j = with_group_stats(rows, stats, by)
     i = F.col("point")
     x = F.col("_x0") + i * ((F.col("_x1") - F.col("_x0")) / (points - 1))
     z = (x - F.col("_v")) / F.col("_h")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hedonic.functions.columns import is_missing, missing_as_null
+from hedonic.functions.joins import null_safe_join
 from hedonic.operators.quantiles import DEFAULT_ACCURACY, column_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -63,17 +64,18 @@ def describe(
         df, columns, QUARTILES, QUARTILE_NAMES, by=by, exact=exact, accuracy=accuracy
     )
     keys = [*by, "column_name"]
-    cond = [simple[k].eqNullSafe(quarts[k]) for k in keys]
-    joined = simple.join(quarts, cond, "left")
+    joined = null_safe_join(simple, quarts, keys, "left")
     return joined.select(
-        *[simple[k] for k in keys],
-        simple["count"].cast("bigint").alias("count"),
+        *keys,
+        F.col("count").cast("bigint").alias("count"),
         "mean",
         "std",
         "min",
-        *[quarts[q] for q in QUARTILE_NAMES],
+        "q25",
+        "median",
+        "q75",
         "max",
-    ).select(*keys, "count", "mean", "std", "min", "q25", "median", "q75", "max")
+    )
 
 
 def extrema(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,10 +9,17 @@ memory. The exact path here instead works in two passes:
    probability ``p``. The sketch guarantees a rank error below ``n/accuracy``,
    so with ``d`` several times that error the two readings bracket the exact
    order statistics at position ``p * (n - 1)``;
-2. a second scan counts, per group and target, the rows below the bracket and
-   the rows inside it, each distinct value once. Both counts are partially
-   aggregated before the shuffle. Only the bracket, a small slice of the
-   group, is ranked by a window.
+2. a second scan tags each row, whatever the number of targets, with its
+   cell among the sorted bracket ends and, when it lies inside a bracket,
+   its value. Counts per (group, cell, inside value) are partially
+   aggregated before the only shuffle of the rows. The cells give each
+   target the rows below its bracket and the nearest values around it; only
+   the values inside a bracket, a small slice of the group, are ranked by a
+   window.
+
+The per-group bracket table is materialized once and broadcast when its size
+is bounded, so rows are never shuffled by a group key that may hold a third
+of them.
 
 If a bracket ever failed to cover its target the job raises instead of
 answering wrongly. Values are interpolated linearly between the order
@@ -28,6 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hedonic.functions.columns import missing_as_null
+from hedonic.functions.joins import bounded_broadcast, null_safe_join
 
 DEFAULT_ACCURACY = 50_000
 # Bracket half-width in units of the sketch's rank error.
@@ -66,44 +74,21 @@ def _with_group(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, li
     return df.withColumn(_GROUP, F.lit(0)), [_GROUP]
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    renamed = right.select(
-        *[F.col(k).alias(f"_r_{k}") for k in keys],
-        *[c for c in right.columns if c not in keys],
-    )
-    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    joined = left.join(renamed, cond, "inner")
-    return joined.drop(*[f"_r_{k}" for k in keys])
+def _left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return null_safe_join(left, right, keys, "left")
 
 
-def rank_values(
-    long_df: DataFrame,
-    group_cols: Sequence[str],
-    value_col: str,
-    targets: Sequence[tuple[float, Column]],
-    accuracy: int = DEFAULT_ACCURACY,
-    interpolate: bool = True,
-) -> DataFrame:
-    """Values at fractional sorted positions, exactly, per group.
-
-    ``targets`` is a list of ``(p, position)``: ``p`` is a constant probability
-    near which the position lies, and ``position`` a Column over the group's
-    row count ``_n`` giving the 0-based fractional position wanted. Returns
-    ``group_cols..., j, n, value`` with ``j`` the index of the target.
-    ``long_df`` must hold non-null values only.
-    """
-    df, gcols = _with_group(long_df, group_cols)
-    v = F.col(value_col)
+def _bracket_table(df: DataFrame, gcols: list[str], v: Column, targets, accuracy: int) -> DataFrame:
+    """Per group: row count, brackets (j, lo, hi, pos) and their sorted boundaries."""
     d = BRACKET_ERRORS / float(accuracy)
     probs: list[float] = []
     for p, _pos in targets:
         probs += [min(1.0, max(0.0, p - d)), min(1.0, max(0.0, p + d))]
-
     stats = df.groupBy(*gcols).agg(
         F.count(v).alias("_n"),
         F.percentile_approx(v, probs, accuracy).alias("_sk"),
     )
-    brackets = stats.select(
+    return stats.select(
         *gcols,
         "_n",
         F.array(
@@ -117,55 +102,96 @@ def rank_values(
                 for j, (_p, pos) in enumerate(targets)
             ]
         ).alias("_br"),
+        F.array_sort(F.array_distinct(F.col("_sk"))).alias("_bd"),
     )
 
-    per_target = _null_safe_join(df.select(*gcols, v.alias("_v")), brackets, gcols).select(
-        *gcols, "_v", F.explode("_br").alias("_b")
+
+def rank_values(
+    long_df: DataFrame,
+    group_cols: Sequence[str],
+    value_col: str,
+    targets: Sequence[tuple[float, Column]],
+    accuracy: int = DEFAULT_ACCURACY,
+    interpolate: bool = True,
+) -> DataFrame:
+    """Values at fractional sorted positions, exactly, per group.
+
+    ``targets`` is a list of ``(p, position)``: ``p`` is a constant probability
+    near which the position lies, and ``position`` a Column over the group's
+    row count ``_n`` giving the 0-based fractional position wanted. Returns
+    ``group_cols..., j, n, value`` with ``j`` the index of the target.
+    ``long_df`` must hold non-null values only.
+
+    Each row is tagged once, whatever the number of targets: with the cell
+    it falls in among the sorted bracket boundaries, and with its value when
+    it lies inside some bracket. Counts per (group, cell, inside value) are
+    partially aggregated before the only shuffle of the rows; the boundary
+    cells then give, per target, the rows below the bracket and the nearest
+    values outside it, and only the inside values are ranked.
+    """
+    df, gcols = _with_group(long_df, group_cols)
+    v = F.col(value_col)
+    brackets = bounded_broadcast(
+        _bracket_table(df, gcols, v, targets, accuracy), row_bytes=len(targets) * 40 + 64
     )
-    # side: -1 below the bracket, 0 inside, 1 above. Outside rows keep only
-    # their count and the value nearest the bracket, so a reading that lands
-    # one rank short is still covered.
-    side = F.when(F.col("_v") < F.col("_b.lo"), -1).when(F.col("_v") > F.col("_b.hi"), 1).otherwise(0)
-    counted = (
-        per_target.select(
+
+    rows = null_safe_join(df.select(*gcols, v.alias("_v")), brackets, gcols)
+    x = F.col("_v")
+    cell = F.size(F.filter("_bd", lambda b: b < x))
+    on_edge = F.array_contains("_bd", x)
+    inside_any = F.exists("_br", lambda b: (x >= b["lo"]) & (x <= b["hi"]))
+    fine = (
+        rows.select(
             *gcols,
-            F.col("_b.j").alias("j"),
-            side.alias("_side"),
-            F.when(side == 0, F.col("_v")).alias("_vk"),
-            F.col("_v"),
-        )
-        .groupBy(*gcols, "j", "_side", "_vk")
-        .agg(
-            F.count(F.lit(1)).alias("_c"),
-            F.max("_v").alias("_vmax"),
-            F.min("_v").alias("_vmin"),
+            cell.alias("_k"),
+            on_edge.alias("_eq"),
+            F.when(inside_any, x).alias("_vk"),
+            x,
         )
+        .groupBy(*gcols, "_k", "_eq", "_vk")
+        .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_vmin"), F.max("_v").alias("_vmax"))
     )
     keys = [*gcols, "j"]
-    outside = counted.where(F.col("_side") != 0).groupBy(*keys).agg(
-        F.sum(F.when(F.col("_side") == -1, F.col("_c"))).alias("_below"),
-        F.max(F.when(F.col("_side") == -1, F.col("_vmax"))).alias("_nb"),
-        F.min(F.when(F.col("_side") == 1, F.col("_vmin"))).alias("_na"),
+    targets_df = brackets.select(*gcols, "_n", F.inline("_br"))
+
+    # Each cell lies wholly on one side of every boundary, so comparing its
+    # extremes with a bracket decides where all of its rows lie.
+    cells = fine.groupBy(*gcols, "_k", "_eq").agg(
+        F.sum("_c").alias("_c"), F.min("_vmin").alias("_vmin"), F.max("_vmax").alias("_vmax")
+    )
+    per_target = null_safe_join(cells, targets_df.select(*keys, "lo", "hi"), gcols)
+    below = F.col("_vmax") < F.col("lo")
+    outside = per_target.groupBy(*keys).agg(
+        F.sum(F.when(below, F.col("_c"))).alias("_below"),
+        F.max(F.when(below, F.col("_vmax"))).alias("_nb"),
+        F.min(F.when(F.col("_vmin") > F.col("hi"), F.col("_vmin"))).alias("_na"),
     )
+
+    in_values = fine.where(F.col("_vk").isNotNull()).select(*gcols, "_vk", "_c")
+    vk = F.col("_vk")
+    inside = null_safe_join(in_values, brackets.select(*gcols, "_br"), gcols).select(
+        *gcols,
+        "_vk",
+        "_c",
+        F.explode(F.filter("_br", lambda b: (vk >= b["lo"]) & (vk <= b["hi"]))).alias("_b"),
+    ).select(*gcols, F.col("_b.j").alias("j"), "_vk", "_c")
     w = (
         Window.partitionBy(*gcols, "j")
         .orderBy("_vk")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    inside = counted.where(F.col("_side") == 0).withColumn("_cum", F.sum("_c").over(w))
-
-    targets_df = brackets.select(*gcols, "_n", F.inline("_br")).select(*gcols, "_n", "j", "pos")
-    inside = _null_safe_join_left(inside, outside.select(*keys, "_below"), keys)
+    inside = inside.withColumn("_cum", F.sum("_c").over(w))
+    inside = _left_join(inside, outside.select(*keys, "_below"), keys)
     inside = inside.withColumn("_end", F.coalesce(F.col("_below"), F.lit(0)) + F.col("_cum") - 1)
-    inside = _null_safe_join(inside, targets_df.select(*keys, "pos"), keys)
+    inside = null_safe_join(inside, targets_df.select(*keys, "pos"), keys)
     rlo, rhi = F.floor("pos"), F.ceil("pos")
     in_agg = inside.groupBy(*keys).agg(
         F.min(F.when(F.col("_end") >= rlo, F.col("_vk"))).alias("_vlo"),
         F.min(F.when(F.col("_end") >= rhi, F.col("_vk"))).alias("_vhi"),
         F.max("_end").alias("_last"),
     )
-    result = _null_safe_join_left(
-        _null_safe_join_left(targets_df, in_agg, keys), outside, keys
+    result = _left_join(
+        _left_join(targets_df.select(*keys, "_n", "pos"), in_agg, keys), outside, keys
     ).withColumn("_below", F.coalesce(F.col("_below"), F.lit(0)))
     result = result.withColumn("_last", F.coalesce(F.col("_last"), F.col("_below") - 1))
 
@@ -189,15 +215,6 @@ def rank_values(
     return out if group_cols else out.drop(_GROUP)
 
 
-def _null_safe_join_left(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    renamed = right.select(
-        *[F.col(k).alias(f"_r_{k}") for k in keys],
-        *[c for c in right.columns if c not in keys],
-    )
-    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    return left.join(renamed, cond, "left").drop(*[f"_r_{k}" for k in keys])
-
-
 def grouped_quantiles(
     long_df: DataFrame,
     group_cols: Sequence[str],

@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hedonic.functions.columns import binary_search_index, missing_as_null
+from hedonic.functions.columns import missing_as_null
 from hedonic.operators.quantiles import DEFAULT_ACCURACY, column_quantiles
 
 STANDARD = "standard"
@@ -79,7 +79,30 @@ class FittedScaler:
     # -- frames ------------------------------------------------------------
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace each fitted column by its scaled value; other columns pass through."""
-        return df.withColumns({c: self.scale_expr(c) for c in self.columns if c in df.columns})
+        cols = [c for c in self.columns if c in df.columns]
+        if self.kind != UNIFORM:
+            return df.withColumns({c: self.scale_expr(c) for c in cols})
+        # Landmark ranks first, in a projection of their own, so each search
+        # tree is evaluated once per row and the generated code stays small.
+        ranked = df.withColumns(
+            {
+                name: expr
+                for c in cols
+                for name, expr in _uniform_ranks(c, self.params[c]["landmarks"]).items()
+            }
+        )
+        scaled = ranked.withColumns(
+            {
+                c: _uniform_from_ranks(
+                    missing_as_null(F.col(c).cast("double")),
+                    self.params[c]["landmarks"],
+                    F.col(f"__lo_{c}"),
+                    F.col(f"__hi_{c}"),
+                )
+                for c in cols
+            }
+        )
+        return scaled.drop(*[f"__{side}_{c}" for c in cols for side in ("lo", "hi")])
 
     def inverse_transform(self, df: DataFrame) -> DataFrame:
         """Map scaled columns back to original units."""
@@ -195,15 +218,31 @@ def fit_uniform(df: DataFrame, columns: Sequence[str], n_quantiles: int = 100) -
     return FittedScaler(UNIFORM, params)
 
 
+def _landmark_ranks(x: Column, q: list[float]) -> tuple[Column, Column]:
+    """Landmarks strictly below x, and at or below x."""
+    arr = F.array(*[F.lit(float(v)) for v in q])
+    return F.size(F.filter(arr, lambda e: e < x)), F.size(F.filter(arr, lambda e: e <= x))
+
+
+def _uniform_ranks(column: str, q: list[float]) -> dict[str, Column]:
+    """The two landmark ranks of a column's value, as two columns."""
+    lo, hi = _landmark_ranks(missing_as_null(F.col(column).cast("double")), q)
+    return {f"__lo_{column}": lo, f"__hi_{column}": hi}
+
+
 def _uniform_expr(x: Column, q: list[float]) -> Column:
+    lo, hi = _landmark_ranks(x, q)
+    return _uniform_from_ranks(x, q, lo, hi)
+
+
+def _uniform_from_ranks(x: Column, q: list[float], lo: Column, hi: Column) -> Column:
+    """Piecewise-linear position of x among the landmarks, from its two ranks."""
     m = len(q)
     if m == 0:
         return F.lit(None).cast("double")
     if m == 1:
         return F.when(x <= q[0], 0.0).when(x >= q[0], 1.0)
     arr = F.array(*[F.lit(float(v)) for v in q])
-    lo = binary_search_index(x, q, strict=True)
-    hi = binary_search_index(x, q, strict=False)
     q_prev = F.element_at(arr, lo)  # Q[lo-1], 1-based
     q_next = F.element_at(arr, lo + 1)  # Q[lo]
     inside = F.when(hi > lo, (lo + hi - 1) / (2.0 * (m - 1))).otherwise(

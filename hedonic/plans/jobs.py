@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedonic.functions.columns import missing_as_null
+from hedonic.functions.joins import bounded_broadcast, null_safe_join
 from hedonic.operators import bins, correlation, diagnostics, distributions, metrics, profile, scaling
 from hedonic.operators.regression import (
     LinearModel,
@@ -173,11 +174,10 @@ def land_use_value_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("_rate").alias("mean_tax_rate"),
     )
     med = grouped_quantiles(rows.select(key, "_value"), [key], "_value", [0.5], ["median_value"])
-    med = med.select(F.col(key).alias("_mk"), "median_value")
-    out = agg.join(med, agg[key].eqNullSafe(med["_mk"]), "left")
+    out = null_safe_join(agg, med.select(key, "median_value"), [key], "left")
     lookup = tables.read_land_use_types(spark, tables.table_path(folder, "land_use_types"))
-    # a code lookup of a few dozen rows: broadcast it
-    out = out.join(F.broadcast(lookup.withColumnRenamed(key, "_lk")), out[key] == F.col("_lk"), "left")
+    # the land-use lookup is a code list: broadcast once its size is proven
+    out = null_safe_join(out, bounded_broadcast(lookup, row_bytes=256), [key], "left")
     return out.select(
         key,
         "propertylandusedesc",

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hedonic.functions.joins import null_safe_join
 from hedonic.operators.profile import describe, mode
 from hedonic.operators.quantiles import DEFAULT_ACCURACY
 
@@ -47,10 +48,7 @@ def county_tax_report(
     if not with_mode:
         return summary.select(*by, *REPORT_COLUMNS)
     modes = mode(keyed, value, by=by).select(*by, "mode")
-    cond = [summary[b].eqNullSafe(modes[b]) for b in by]
-    return summary.join(modes, cond, "left").select(
-        *[summary[b] for b in by], *REPORT_COLUMNS, modes["mode"]
-    )
+    return null_safe_join(summary, modes, by, "left").select(*by, *REPORT_COLUMNS, "mode")
 
 
 def write_report(report: DataFrame, path: str) -> None:
