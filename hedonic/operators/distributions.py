@@ -16,6 +16,7 @@ from hedonic.functions.columns import missing_as_null
 from hedonic.functions.joins import with_group_stats
 from hedonic.operators.bins import LEFT, _bin_of, _range_columns
 from hedonic.operators.quantiles import column_quantiles, stack_measures
+from hedonic.session import materialize
 
 
 def _fences(df: DataFrame, columns: Sequence[str], whisker: float) -> DataFrame:
@@ -39,7 +40,7 @@ def box_stats(df: DataFrame, columns: Sequence[str], whisker: float = 1.5) -> Da
     the box. The fences are one small row per column, joined back for a
     second partially aggregated pass.
     """
-    fences = _fences(df, columns, whisker)
+    fences = materialize(_fences(df, columns, whisker))
     long_df = stack_measures(df, columns)
     j = with_group_stats(long_df, fences.select("column_name", "lower_fence", "upper_fence"), ["column_name"])
     v = F.col("value")

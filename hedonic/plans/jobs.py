@@ -32,6 +32,7 @@ from hedonic.operators.selection import select_k_best as _k_best
 from hedonic.operators.split import train_test_split as _split
 from hedonic.plans import cohort, modeling
 from hedonic.plans.tax_report import county_tax_report as _tax_report
+from hedonic.plans.tax_report import write_report
 from hedonic.session import materialize, maybe_run_folder
 from hedonic.sources import schemas
 from hedonic.sources import tables
@@ -125,11 +126,17 @@ def cohort_join_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def county_tax_report(spark: SparkSession, folder: str) -> DataFrame:
-    return _tax_report(_rates(spark, folder))
+    """The report, written as a table below the shared folder when the session has one."""
+    report = _tax_report(materialize(_rates(spark, folder)))
+    out = maybe_run_folder(spark, "county_tax_report")
+    if not out:
+        return report
+    write_report(report, f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
 
 
 def approx_county_tax_report(spark: SparkSession, folder: str) -> DataFrame:
-    return _tax_report(_rates(spark, folder), exact=False, with_mode=False, accuracy=10_000)
+    return _tax_report(materialize(_rates(spark, folder)), exact=False, with_mode=False, accuracy=10_000)
 
 
 def tax_rate_mode(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,15 +144,15 @@ def tax_rate_mode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def county_tax_rate_binned_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return bins.binned_counts(_county_rates(spark, folder), "tax_rate", 50, by=["fips"], closed=bins.RIGHT)
+    return bins.binned_counts(materialize(_county_rates(spark, folder)), "tax_rate", 50, by=["fips"], closed=bins.RIGHT)
 
 
 def tax_rate_density_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return bins.density_histogram(_county_rates(spark, folder), "tax_rate", ["fips"], fixed_bins={6037: 50})
+    return bins.density_histogram(materialize(_county_rates(spark, folder)), "tax_rate", ["fips"], fixed_bins={6037: 50})
 
 
 def tax_rate_kernel_density(spark: SparkSession, folder: str) -> DataFrame:
-    return distributions.kernel_density(_county_rates(spark, folder), "tax_rate", ["fips"])
+    return distributions.kernel_density(materialize(_county_rates(spark, folder)), "tax_rate", ["fips"])
 
 
 def land_use_value_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,15 +208,15 @@ def cohort_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cohort_describe(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.describe(_cohort(spark, folder), EXTRACT)
+    return profile.describe(materialize(_cohort(spark, folder)), EXTRACT)
 
 
 def approx_cohort_describe(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.describe(_cohort(spark, folder), EXTRACT, exact=False, accuracy=10_000)
+    return profile.describe(materialize(_cohort(spark, folder)), EXTRACT, exact=False, accuracy=10_000)
 
 
 def county_describe(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.describe(_clean(spark, folder), MEASURES, by=["fips"])
+    return profile.describe(materialize(_clean(spark, folder)), MEASURES, by=["fips"])
 
 
 def column_extrema(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,32 +265,32 @@ def bedroom_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def finished_area_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return bins.histogram(_clean(spark, folder), "calculatedfinishedsquarefeet", 70)
+    return bins.histogram(materialize(_clean(spark, folder)), "calculatedfinishedsquarefeet", 70)
 
 
 def lot_size_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return bins.histogram(_clean(spark, folder), "lotsizesquarefeet", 100)
+    return bins.histogram(materialize(_clean(spark, folder)), "lotsizesquarefeet", 100)
 
 
 def finished_area_binned_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return bins.binned_counts(_clean(spark, folder), "calculatedfinishedsquarefeet", 70, closed=bins.RIGHT)
+    return bins.binned_counts(materialize(_clean(spark, folder)), "calculatedfinishedsquarefeet", 70, closed=bins.RIGHT)
 
 
 def lot_size_modal_bin(spark: SparkSession, folder: str) -> DataFrame:
-    counts = bins.binned_counts(_clean(spark, folder), "lotsizesquarefeet", 100, closed=bins.RIGHT)
+    counts = bins.binned_counts(materialize(_clean(spark, folder)), "lotsizesquarefeet", 100, closed=bins.RIGHT)
     return bins.modal_bin(counts)
 
 
 def box_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return distributions.box_stats(_clean(spark, folder), MEASURES)
+    return distributions.box_stats(materialize(_clean(spark, folder)), MEASURES)
 
 
 def box_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    return distributions.box_outliers(_clean(spark, folder), MEASURES, KEYS)
+    return distributions.box_outliers(materialize(_clean(spark, folder)), MEASURES, KEYS)
 
 
 def pair_grid_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return distributions.pair_grid_counts(_clean(spark, folder), MEASURES, 10)
+    return distributions.pair_grid_counts(materialize(_clean(spark, folder)), MEASURES, 10)
 
 
 # -- correlation and tests ------------------------------------------------------------
@@ -318,8 +325,13 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scaled_by(kind: str, spark: SparkSession, folder: str, columns=MEASURES) -> DataFrame:
+    """Fit a scaler on the clean cohort and scale it; the parameters are kept
+    beside the run when the session names a shared folder."""
     clean = materialize(_clean(spark, folder))
     scaler = scaling.fit(clean, list(columns), kind)
+    out = maybe_run_folder(spark, f"{kind}_scale")
+    if out:
+        scaler.save(spark, f"{out}/scaler")
     return scaler.transform(clean).select(*KEYS, *columns)
 
 
@@ -378,12 +390,22 @@ def split_robust_scale(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inverse_scale(spark: SparkSession, folder: str) -> DataFrame:
-    """Scale the clean cohort four ways and map each back from its parameters."""
+    """Scale the clean cohort four ways and map each back from its stored parameters.
+
+    Each fitted scaler is saved and loaded back before inverting, so the
+    inversion uses nothing but the stored parameters (kept in memory when the
+    session names no shared folder).
+    """
     clean = materialize(_clean(spark, folder))
+    out = maybe_run_folder(spark, "inverse_scale")
     parts = []
     for kind in (scaling.STANDARD, scaling.MINMAX, scaling.ROBUST, scaling.YEO_JOHNSON):
         scaler = scaling.fit(clean, MEASURES, kind)
-        back = scaler.inverse_transform(scaler.transform(clean))
+        scaled = scaler.transform(clean)
+        if out:
+            scaler.save(spark, f"{out}/{kind}")
+            scaler = scaling.FittedScaler.load(spark, f"{out}/{kind}")
+        back = scaler.inverse_transform(scaled)
         parts.append(back.select(F.lit(kind).alias("scaler"), *KEYS, *MEASURES))
     out = parts[0]
     for p in parts[1:]:
