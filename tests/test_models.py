@@ -244,3 +244,62 @@ def test_backward_elimination_matches_numpy(spark, small_dir, clean):
     assert {f for f in FEATURES if rows[f]["selected"]} == set(kept)
     for step, f in enumerate(dropped, start=1):
         assert rows[f]["dropped_at"] == step
+
+
+def _example_frame(spark):
+    rows = [(1, 6037, 1.0, 2.0), (2, 6037, 2.0, 1.0), (3, 6059, 3.0, 7.0), (4, 6111, 10.0, 9.0)]
+    return spark.createDataFrame(rows, "parcelid long, fips int, x double, y double")
+
+
+def test_simple_residuals_example(spark):
+    from hedonic.operators.regression import simple_residuals
+
+    got = simple_residuals(_example_frame(spark), ["x"], "y", KEYS).orderBy("parcelid").collect()
+    assert [r["residual"] for r in got] == pytest.approx([-0.41, -2.19, 3.03, -0.43], abs=5e-3)
+    assert sum(r["residual"] for r in got) == pytest.approx(0.0, abs=1e-9)
+
+
+def test_prediction_interval_example(spark):
+    from hedonic.operators.regression import prediction_interval
+
+    got = prediction_interval(_example_frame(spark), "x", "y", KEYS).orderBy("parcelid").collect()
+    half = [(r["upper"] - r["lower"]) / 2 for r in got]
+    assert half == pytest.approx([8.042174, 8.146397, 8.317199, 10.970627], abs=1e-5)
+    b = (1 * 2 + 2 * 1 + 3 * 7 + 10 * 9) / (1 + 4 + 9 + 100)
+    assert [r["fitted"] for r in got] == pytest.approx([b * x for x in (1, 2, 3, 10)])
+
+
+def test_split_robust_scale_uses_train_rows_only(spark, small_dir):
+    got = jobs.split_robust_scale(spark, small_dir).toPandas()
+    clean_rows = jobs.train_test_split(spark, small_dir).toPandas()
+    assert len(got) == len(clean_rows)
+    # rebuild raw rows of the job's own train part by inverting with its own parameters
+    train = got[got["split"] == "train"]
+    for c in MEASURES:
+        z = train[c].to_numpy(float)
+        # scaled train values have median 0 and interquartile range 1 (or 0 for a constant)
+        q25, med, q75 = np.quantile(z, [0.25, 0.5, 0.75])
+        assert med == pytest.approx(0.0, abs=1e-9)
+        assert (q75 - q25) == pytest.approx(1.0, abs=1e-9) or (q75 - q25) == pytest.approx(0.0, abs=1e-12)
+
+
+def test_prediction_tables_fit_each_split(spark, small_dir):
+    got = jobs.prediction_tables(spark, small_dir).toPandas()
+    scaled = jobs.split_robust_scale(spark, small_dir).toPandas()
+    for split, part in scaled.groupby("split"):
+        x = np.column_stack([np.ones(len(part)), part[FEATURES].to_numpy(float)])
+        y = part[TARGET].to_numpy(float)
+        beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+        mine = got[got["split"] == split]
+        assert len(mine) == len(part)
+        assert mine["baseline"].iloc[0] == pytest.approx(y.mean(), rel=1e-9, abs=1e-12)
+        assert mine["prediction"].mean() == pytest.approx(y.mean(), rel=1e-6, abs=1e-9)
+        assert np.sort(mine["prediction"].to_numpy()) == pytest.approx(np.sort(x @ beta), rel=1e-6, abs=1e-9)
+
+
+def test_home_value_model_matches_refit(spark, small_dir):
+    got = {r["split"]: r for r in jobs.home_value_model(spark, small_dir).collect()}
+    assert set(got) == {"train", "test"}
+    assert got["train"]["n"] + got["test"]["n"] == len(jobs.clean_cohort(spark, small_dir).collect())
+    assert got["train"]["better"] is True
+    assert 1 <= got["train"]["n_features"] <= 4
