@@ -196,6 +196,68 @@ def land_use_value_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def tax_rate_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort sales whose tax rate lies strictly outside its county's box-plot fences.
+
+    Fences are 1.5 interquartile ranges beyond each county's exact quartiles;
+    a rate far outside them points at an assessment or a tax bill worth a look.
+    One row per such sale, repeated sales repeated: fips, parcelid, tax_rate,
+    lower_fence, upper_fence.
+    """
+    from hedonic.functions.joins import with_group_stats
+    from hedonic.operators.quantiles import column_quantiles
+
+    rates = materialize(_county_rates(spark, folder))
+    q = column_quantiles(rates, ["tax_rate"], [0.25, 0.75], ["_q1", "_q3"], by=["fips"])
+    iqr = F.col("_q3") - F.col("_q1")
+    fences = q.select(
+        "fips",
+        (F.col("_q1") - 1.5 * iqr).alias("lower_fence"),
+        (F.col("_q3") + 1.5 * iqr).alias("upper_fence"),
+    )
+    rows = with_group_stats(rates, fences, ["fips"])
+    rate = F.col("tax_rate")
+    return rows.where((rate < F.col("lower_fence")) | (rate > F.col("upper_fence"))).select(
+        "fips", "parcelid", "tax_rate", "lower_fence", "upper_fence"
+    )
+
+
+def sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales of the whole feed per calendar month, to place the study period in its year.
+
+    One row per month with a dated sale: month (first day), feed_rows (copies
+    counted), parcels (distinct parcelid), matched (rows whose parcel is on
+    the roll), single_family (matched rows with land use 261) and
+    mean_value (mean assessed value of the matched rows).
+    """
+    parcels = _parcels(spark, folder).select(
+        "parcelid",
+        F.col("propertylandusetypeid").alias("_use"),
+        F.col("taxvaluedollarcnt").alias("_value"),
+        F.lit(True).alias("_found"),
+    )
+    sales = _sales(spark, folder).where(F.col("transactiondate").isNotNull()).select(
+        "parcelid", F.trunc("transactiondate", "month").alias("month")
+    )
+    joined = sales.join(parcels, "parcelid", "left")
+    found = F.col("_found").isNotNull()
+    out = joined.groupBy("month").agg(
+        F.count(F.lit(1)).alias("feed_rows"),
+        F.count_distinct("parcelid").alias("parcels"),
+        F.count_if(found).alias("matched"),
+        F.count_if(found & (F.col("_use") == schemas.SINGLE_FAMILY)).alias("single_family"),
+        F.avg(F.when(found, F.col("_value"))).alias("mean_value"),
+    )
+    return out.select(
+        "month",
+        F.col("feed_rows").cast("bigint"),
+        F.col("parcels").cast("bigint"),
+        F.col("matched").cast("bigint"),
+        F.col("single_family").cast("bigint"),
+        "mean_value",
+    )
+
+
 # -- profiling --------------------------------------------------------------------
 
 
