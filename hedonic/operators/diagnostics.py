@@ -1,11 +1,9 @@
 """Residual diagnostics: moments, normality tests and Durbin-Watson.
 
 Durbin-Watson needs residuals in a total order. Rather than one global window
-(a single task), rows are first collapsed to distinct (order key, residual)
-pairs with their multiplicity, since consecutive copies add nothing to the
-numerator; the distinct rows are then cut into ranges of the leading order
-column, differenced by a window inside each range, and the few differences
-across range boundaries are added from one row per range.
+(a single task), distinct rows are sorted by Spark's range-partitioned sort
+and each sorted partition is differenced on its own; only one row per
+partition reaches the driver.
 """
 
 from __future__ import annotations
@@ -13,15 +11,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hedonic.functions.columns import binary_search_index
 from hedonic.functions.special import chi2_2df_survival, omnibus_k2
 
-ROWS_PER_RANGE = 200_000
-MAX_RANGES = 4096
-
 
 def residual_moments(df: DataFrame, residual: str | Column) -> dict:
     """n, population skew and (non-excess) kurtosis of the residuals."""
@@ -50,46 +44,61 @@ def normality_tests(n: int, skew: float | None, kurtosis: float | None) -> dict:
     }
 
 
+def _partition_edges(batches):
+    """Per sorted partition: squared differences inside it, and its first and last residual."""
+    import numpy as np
+    import pandas as pd
+    from pyspark import TaskContext
+
+    inner, first, last = 0.0, None, None
+    for batch in batches:
+        e = batch["_e"].to_numpy(dtype=float)
+        if len(e) == 0:
+            continue
+        if last is not None:
+            inner += float((e[0] - last) ** 2)
+        d = np.diff(e)
+        inner += float(d @ d)
+        if first is None:
+            first = float(e[0])
+        last = float(e[-1])
+    if first is not None:
+        part = TaskContext.get().partitionId()
+        yield pd.DataFrame({"part": [part], "inner": [inner], "first_e": [first], "last_e": [last]})
+
+
 def durbin_watson(df: DataFrame, residual: str, order: Sequence[str]) -> float | None:
-    """sum((e_i - e_{i-1})^2) / sum(e^2) with rows ordered by ``order``."""
+    """sum((e_i - e_{i-1})^2) / sum(e^2) with rows ordered by ``order``.
+
+    Copies of a row are consecutive and add nothing to the numerator, so rows
+    are first collapsed to distinct (order key, residual) pairs. Those are
+    sorted globally: Spark range-partitions on the whole sort key, so even a
+    leading value shared by a third of the rows is spread over several tasks
+    by the columns after it. Each sorted partition is then read once, in
+    Arrow batches, for its inner differences and its first and last residual;
+    the differences across partition edges are added on the driver from one
+    row per partition.
+    """
     order = list(order)
-    rows = df.where(F.col(residual).isNotNull())
-    distinct = rows.groupBy(*order, residual).agg(F.count(F.lit(1)).alias("_c"))
-    head = order[0]
-    stats = distinct.agg(
-        F.count(F.lit(1)).alias("m"),
-        F.sum(F.col("_c") * F.col(residual) * F.col(residual)).alias("ss"),
-    ).first()
-    m, ss = int(stats["m"]), stats["ss"]
-    if m == 0 or not ss:
+    e = F.col(residual)
+    distinct = (
+        df.where(e.isNotNull())
+        .groupBy(*order, residual)
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    ss = distinct.agg(F.sum(F.col("_c") * e * e)).first()[0]
+    if not ss:
         return None
-    ranges = max(1, min(MAX_RANGES, math.ceil(m / ROWS_PER_RANGE)))
-    if ranges > 1:
-        probs = [i / ranges for i in range(1, ranges)]
-        cuts = distinct.agg(F.percentile_approx(F.col(head), probs, 10_000).alias("q")).first()["q"]
-        cuts = sorted(set(float(c) for c in cuts))
-        bucket = binary_search_index(F.col(head).cast("double"), cuts, strict=False)
-    else:
-        bucket = F.lit(0)
-    keyed = distinct.withColumn("_r", bucket)
-    sort_key = [F.col(c).asc_nulls_first() for c in order] + [F.col(residual)]
-    w = Window.partitionBy("_r").orderBy(*sort_key)
-    diffs = keyed.withColumn("_d", F.col(residual) - F.lag(residual).over(w))
-    pos = F.struct(*[F.col(c) for c in order], F.col(residual))
-    per_range = (
-        diffs.groupBy("_r")
-        .agg(
-            F.sum(F.col("_d") * F.col("_d")).alias("inner"),
-            F.min_by(F.col(residual), pos).alias("first_e"),
-            F.max_by(F.col(residual), pos).alias("last_e"),
-        )
-        .orderBy("_r")
-        .collect()
+    ordered = distinct.orderBy(*[F.col(c).asc_nulls_first() for c in order], e.asc()).select(
+        e.alias("_e")
     )
+    parts = ordered.mapInPandas(
+        _partition_edges, "part int, inner double, first_e double, last_e double"
+    ).collect()
     num = 0.0
     prev_last = None
-    for r in per_range:
-        num += r["inner"] or 0.0
+    for r in sorted(parts, key=lambda r: r["part"]):
+        num += r["inner"]
         if prev_last is not None:
             num += (r["first_e"] - prev_last) ** 2
         prev_last = r["last_e"]

@@ -303,3 +303,40 @@ def test_home_value_model_matches_refit(spark, small_dir):
     assert got["train"]["n"] + got["test"]["n"] == len(jobs.clean_cohort(spark, small_dir).collect())
     assert got["train"]["better"] is True
     assert 1 <= got["train"]["n_features"] <= 4
+
+
+def test_durbin_watson_with_a_hot_key_and_copies(spark):
+    from hedonic.operators.diagnostics import durbin_watson
+
+    rng = np.random.default_rng(1)
+    # made-up residuals: one key shared by many distinct rows, forty copies of one row, a null
+    rows = [(int(k), float(j), float(rng.normal())) for k, j in zip(rng.integers(0, 50, 3000), rng.integers(0, 1000, 3000))]
+    rows += [(7, 5.0, 0.25)] * 40 + [(3, 1.0, None)]
+    df = spark.createDataFrame(rows, "k long, j double, e double").repartition(6)
+    ordered = sorted((r for r in rows if r[2] is not None), key=lambda r: (r[0], r[1], r[2]))
+    e = np.array([r[2] for r in ordered])
+    assert durbin_watson(df, "e", ["k", "j"]) == pytest.approx(float(np.sum(np.diff(e) ** 2) / (e @ e)), rel=1e-10)
+
+
+def test_ols_diagnostics_match_numpy(spark, small_dir, clean):
+    data = clean.copy()
+    for c in MEASURES:
+        q25, med, q75 = np.quantile(data[c].to_numpy(float), [0.25, 0.5, 0.75])
+        data[c] = (data[c] - med) / ((q75 - q25) or 1.0)
+    x = np.column_stack([np.ones(len(data)), data[FEATURES].to_numpy(float)])
+    y = data[TARGET].to_numpy(float)
+    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+    data["_e"] = y - x @ beta
+    e = data["_e"].to_numpy(float)
+    c = e - e.mean()
+    skew = (c**3).mean() / (c**2).mean() ** 1.5
+    kurt = (c**4).mean() / (c**2).mean() ** 2
+    ordered = data.sort_values(KEYS + MEASURES)["_e"].to_numpy(float)
+    dw = float(np.sum(np.diff(ordered) ** 2) / (e @ e))
+    eig = np.linalg.eigvalsh(x.T @ x)
+    got = jobs.ols_diagnostics(spark, small_dir).first()
+    assert got["skew"] == pytest.approx(skew, rel=1e-6)
+    assert got["kurtosis"] == pytest.approx(kurt, rel=1e-6)
+    assert got["jarque_bera"] == pytest.approx(len(e) / 6 * (skew**2 + (kurt - 3) ** 2 / 4), rel=1e-6)
+    assert got["durbin_watson"] == pytest.approx(dw, rel=1e-6)
+    assert got["condition_number"] == pytest.approx(math.sqrt(eig.max() / eig.min()), rel=1e-6)
