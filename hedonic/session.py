@@ -32,11 +32,18 @@ def build_session(app_name: str = "hedonic", master: str | None = None, conf: di
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder of the session, if one is set."""
+    """The shared checkpoint folder of the session, if one is set.
+
+    A folder named only in the ``spark.checkpoint.dir`` setting is also
+    registered with the SparkContext, so reliable checkpoints can use it.
+    """
     found = spark.sparkContext.getCheckpointDir()
     if found:
         return found
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    conf = spark.conf.get("spark.checkpoint.dir", None) or None
+    if conf:
+        spark.sparkContext.setCheckpointDir(conf)
+    return conf
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

@@ -340,3 +340,74 @@ def test_ols_diagnostics_match_numpy(spark, small_dir, clean):
     assert got["jarque_bera"] == pytest.approx(len(e) / 6 * (skew**2 + (kurt - 3) ** 2 / 4), rel=1e-6)
     assert got["durbin_watson"] == pytest.approx(dw, rel=1e-6)
     assert got["condition_number"] == pytest.approx(math.sqrt(eig.max() / eig.min()), rel=1e-6)
+
+
+def test_county_fits_and_r2_scores(spark, small_dir, clean):
+    fits = jobs.county_ols_fit(spark, small_dir).toPandas()
+    scores = {r["fips"]: r for r in jobs.r2_score(spark, small_dir).collect()}
+    x_all = np.column_stack([np.ones(len(clean)), clean[FEATURES].to_numpy(float)])
+    y_all = clean[TARGET].to_numpy(float)
+    beta_all, *_ = np.linalg.lstsq(x_all, y_all, rcond=None)
+    for fips, part in clean.groupby("fips"):
+        x = np.column_stack([np.ones(len(part)), part[FEATURES].to_numpy(float)])
+        y = part[TARGET].to_numpy(float)
+        beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+        mine = fits[fits["fips"] == fips].set_index("term")
+        assert mine.loc["intercept", "estimate"] == pytest.approx(beta[0], rel=1e-6)
+        for f, b in zip(FEATURES, beta[1:]):
+            assert mine.loc[f, "estimate"] == pytest.approx(b, rel=1e-6)
+        sse = float(((y - x @ beta) ** 2).sum())
+        assert mine["r2"].iloc[0] == pytest.approx(1 - sse / float(((y - y.mean()) ** 2).sum()), rel=1e-6)
+        # the whole-cohort model scored on this county's rows
+        resid = y - x @ beta_all
+        assert scores[fips]["r2"] == pytest.approx(1 - resid @ resid / float(((y - y.mean()) ** 2).sum()), rel=1e-6)
+        assert scores[fips]["n"] == len(y)
+    resid = y_all - x_all @ beta_all
+    assert scores[None]["r2"] == pytest.approx(1 - resid @ resid / float(((y_all - y_all.mean()) ** 2).sum()), rel=1e-6)
+
+
+def test_recursive_elimination_matches_numpy(spark, small_dir, clean):
+    data = clean.copy()
+    for c in MEASURES:
+        q25, med, q75 = np.quantile(data[c].to_numpy(float), [0.25, 0.5, 0.75])
+        data[c] = (data[c] - med) / ((q75 - q25) or 1.0)
+    y = data[TARGET].to_numpy(float)
+    sst = float(((y - y.mean()) ** 2).sum())
+    kept = list(FEATURES)
+    order, r2 = [], {}
+    while kept:
+        x = np.column_stack([np.ones(len(y)), data[kept].to_numpy(float)])
+        beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+        r2[len(kept)] = (list(kept), 1 - float(((y - x @ beta) ** 2).sum()) / sst)
+        weakest = int(np.argmin(np.abs(beta[1:])))
+        order.append(kept.pop(weakest))
+    counts = {r["n_features"]: r for r in jobs.optimal_feature_count(spark, small_dir).collect()}
+    for n, (names, value) in r2.items():
+        assert counts[n]["features"] == [f for f in FEATURES if f in names]
+        assert counts[n]["r2"] == pytest.approx(value, rel=1e-6)
+    best = min((n for n in r2 if r2[n][1] == max(v for _, v in r2.values())), default=None)
+    assert [n for n, r in counts.items() if r["is_best"]] == [best]
+    drops = {r["feature"]: r for r in jobs.rfe_select(spark, small_dir).collect()}
+    for i, f in enumerate(order, start=1):
+        assert drops[f]["drop_order"] == i
+        assert drops[f]["selected"] is (i > 4 - best)
+
+
+def test_approximate_jobs_stay_close_to_exact(spark, small_dir):
+    exact = {r["column_name"]: r for r in jobs.cohort_describe(spark, small_dir).collect()}
+    approx = {r["column_name"]: r for r in jobs.approx_cohort_describe(spark, small_dir).collect()}
+    cohort = jobs.sold_home_cohort(spark, small_dir).toPandas()
+    for c, row in exact.items():
+        assert approx[c]["count"] == row["count"]
+        values = np.sort(cohort[c].dropna().to_numpy(float))
+        for q, p in (("q25", 0.25), ("median", 0.5), ("q75", 0.75)):
+            # an observed value whose ranks (a run, for tied values) come within
+            # 1% of the rows of the exact position
+            first = np.searchsorted(values, approx[c][q], side="left")
+            last = np.searchsorted(values, approx[c][q], side="right") - 1
+            pos = p * (len(values) - 1)
+            assert max(0.0, first - pos, pos - last) <= 0.01 * len(values) + 1
+    distinct = cohort.dropna(subset=["fips"]).groupby("fips")["parcelid"].nunique()
+    for r in jobs.approx_distinct_parcels(spark, small_dir).collect():
+        assert abs(r["distinct_parcels"] - distinct[r["fips"]]) <= 0.05 * distinct[r["fips"]]
+        assert r["distinct_parcels"] <= r["cohort_rows"]
