@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -69,5 +70,10 @@ def materialize(df):
     lost executor does not replay the upstream joins; a cache otherwise.
     """
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist()
+        # cached first, so writing the checkpoint reads the cache instead of
+        # computing the input a second time
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = cached.checkpoint(eager=True)
+        cached.unpersist(blocking=False)
+        return out
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
