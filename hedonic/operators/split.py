@@ -1,11 +1,11 @@
 """Seeded train/test split with an exact train size.
 
-Each row gets a 64-bit hash of the seed and its values, so membership does not
+Each row gets a 53-bit hash of the seed and its values, so membership does not
 depend on partitioning or row order. Train takes the ``floor(ratio * n)``
 rows with the smallest hashes: the cut-off hash is an exact order statistic
 (see ``quantiles.order_statistic``), found without sorting the data.
 
-Rows sharing the cut-off hash are, short of a 64-bit collision, copies of one
+Rows sharing the cut-off hash are, short of a hash collision, copies of one
 row, and a group of copies may be huge. They are not ranked: their values are
 fetched once, and the needed number of train and test copies is regenerated
 by ``spark.range`` over the cluster, which yields the same multiset.
@@ -26,7 +26,9 @@ TEST = "test"
 
 
 def split_hash(columns: Sequence[str], seed: int) -> F.Column:
-    return F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in columns])
+    """A seeded 53-bit hash of the row, exact as a double, so the quantile
+    sketch reads observed hash values rather than rounded ones."""
+    return F.shiftright(F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in columns]), 11)
 
 
 def train_test_split(
@@ -84,3 +86,83 @@ def train_test_split(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def grouped_train_test_split(
+    df: DataFrame,
+    by: Sequence[str],
+    ratio: float = 0.8,
+    seed: int = 123,
+    columns: Sequence[str] | None = None,
+    label: str = "split",
+    accuracy: int = DEFAULT_ACCURACY,
+) -> DataFrame:
+    """The split of ``train_test_split`` done inside each group of ``by``.
+
+    Each group gets exactly ``floor(ratio * n_g)`` train rows. The cut-off
+    hash of every group comes from one grouped order-statistic job, so no
+    group is sorted or gathered; the per-group cut-offs (one row per group)
+    reach the rows by a size-checked broadcast. Copies at a group's cut-off
+    are regenerated as in the ungrouped split.
+    """
+    from hedonic.functions.joins import bounded_broadcast, null_safe_join
+    from hedonic.operators.quantiles import rank_values
+    from hedonic.session import materialize
+
+    by = list(by)
+    cols = list(columns or df.columns)
+    hashed = materialize(df.withColumn("_h", split_hash(cols, seed)))
+    k = F.floor(F.lit(float(ratio)) * F.col("_n"))
+    cuts = rank_values(
+        hashed.select(*by, "_h"),
+        by,
+        "_h",
+        [(float(ratio), F.greatest(k - 1, F.lit(0)))],
+        accuracy,
+        interpolate=False,
+    ).select(
+        *by,
+        F.col("n").alias("_n"),
+        F.floor(F.lit(float(ratio)) * F.col("n")).cast("long").alias("_k"),
+        F.col("value").cast("long").alias("_cut"),
+    )
+    cuts = bounded_broadcast(cuts, row_bytes=64 + 16 * len(by))
+    rows = null_safe_join(hashed, cuts, by)
+    h, cut, kk = F.col("_h"), F.col("_cut"), F.col("_k")
+    is_train = (kk > 0) & (h < cut)
+    at_cut = (kk > 0) & (h == cut)
+    rest = rows.where(~at_cut).select(
+        *df.columns, F.when(is_train, F.lit(TRAIN)).otherwise(F.lit(TEST)).alias(label)
+    )
+    below = rows.groupBy(*by).agg(F.count_if(is_train).alias("_below"))
+    ties = (
+        rows.where(at_cut)
+        .groupBy(*df.columns)
+        .agg(F.count(F.lit(1)).alias("_copies"), F.first("_k").alias("_k"))
+        .collect()
+    )
+    if not ties:
+        return rest
+    below_of = {tuple(r[b] for b in by): r["_below"] for r in below.collect()}
+    # Distinct rows at a group's cut-off: one per group in practice.
+    ties = sorted(ties, key=lambda r: tuple((v is None, str(v)) for v in r[: len(df.columns)]))
+    take = {}
+    spark = df.sparkSession
+    parts = [rest]
+    for row in ties:
+        key = tuple(row[b] for b in by)
+        left = take.setdefault(key, int(row["_k"]) - int(below_of.get(key, 0)))
+        copies = int(row["_copies"])
+        to_train = max(0, min(copies, left))
+        take[key] = left - to_train
+        values = [F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in df.schema.fields]
+        parts.append(
+            spark.range(0, copies).select(
+                *values,
+                F.when(F.col("id") < to_train, F.lit(TRAIN)).otherwise(F.lit(TEST)).alias(label),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

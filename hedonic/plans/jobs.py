@@ -603,6 +603,11 @@ def home_value_model(spark: SparkSession, folder: str) -> DataFrame:
     return result.metrics
 
 
+def county_home_value_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The home-value model split, scaled, selected, fitted and judged per county."""
+    return modeling.county_home_value_model(materialize(_clean(spark, folder)))
+
+
 def batch_value_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on the clean cohort, save the model, load it back and score all homes.
 

@@ -192,3 +192,126 @@ def score_parcels(
         model.prediction().alias("estimated_value"),
         missing_as_null(schemas.TARGET).alias("assessed_value"),
     )
+
+
+def county_split_and_scale(
+    clean: DataFrame,
+    by: str = "fips",
+    ratio: float = 0.8,
+    seed: int = 123,
+    measures: Sequence[str] = schemas.MEASURES,
+) -> tuple[DataFrame, DataFrame]:
+    """Split each county 80/20 and robust-scale it with its own train quartiles.
+
+    Returns the labelled, scaled rows and the parameter table: one row per
+    county with ``med__<measure>`` and ``iqr__<measure>`` (an IQR of 0
+    replaced by 1), so the scaling can be undone or reused.
+    """
+    from hedonic.functions.joins import with_group_stats
+    from hedonic.operators.quantiles import column_quantiles
+    from hedonic.operators.split import grouped_train_test_split
+
+    measures = list(measures)
+    labelled = materialize(grouped_train_test_split(clean, [by], ratio, seed))
+    train = labelled.where(F.col("split") == TRAIN)
+    q = column_quantiles(train, measures, [0.25, 0.5, 0.75], ["_q1", "_med", "_q3"], by=[by])
+    iqr = F.col("_q3") - F.col("_q1")
+    long_params = q.select(
+        by, "column_name", F.col("_med").alias("med"), F.when(iqr == 0, F.lit(1.0)).otherwise(iqr).alias("iqr")
+    )
+    params = long_params.groupBy(by).pivot("column_name", measures).agg(
+        F.first("med").alias("med"), F.first("iqr").alias("iqr")
+    )
+    params = params.select(
+        by,
+        *[F.col(f"{c}_med").alias(f"med__{c}") for c in measures],
+        *[F.col(f"{c}_iqr").alias(f"iqr__{c}") for c in measures],
+    )
+    params = materialize(params)
+    rows = with_group_stats(labelled, params, [by], row_bytes=64 + 16 * len(measures))
+    scaled = rows.select(
+        *[c for c in clean.columns if c not in measures],
+        "split",
+        *[((F.col(c) - F.col(f"med__{c}")) / F.col(f"iqr__{c}")).alias(c) for c in measures],
+    )
+    return scaled, params
+
+
+def county_home_value_model(
+    clean: DataFrame,
+    by: str = "fips",
+    features: Sequence[str] = schemas.FEATURES,
+    target: str = schemas.TARGET,
+    ratio: float = 0.8,
+    seed: int = 123,
+) -> DataFrame:
+    """The home-value model fitted and judged separately in every county.
+
+    Per county: an exact 80/20 split, robust scaling with that county's train
+    quartiles, recursive elimination for the best training R², an intercept
+    fit on train, and the train mean as baseline; errors are reported in
+    dollars on both splits. Moments of all counties come from one grouped
+    aggregate; the per-county coefficients reach the rows by a size-checked
+    broadcast, never a per-county loop over the data.
+
+    One row per county and split: fips, split, n, n_features, rmse,
+    baseline_rmse, r2 (against the split's own mean), better.
+    """
+    from hedonic.functions.joins import with_group_stats
+
+    spark: SparkSession = clean.sparkSession
+    features = list(features)
+    scaled, params = county_split_and_scale(clean, by, ratio, seed, [*features, target])
+    scaled = materialize(scaled)
+    moments = compute_grouped_moments(scaled.where(F.col("split") == TRAIN), features, target, [by])
+    coef_rows = []
+    for key, m in moments.items():
+        path = recursive_elimination(m, features, target)
+        chosen = [f for f in features if f in path.kept[path.best_count or len(features)]]
+        fit = fit_from_moments(m, chosen, target)
+        slopes = dict(zip(chosen, (float(b) for b in fit.coef)))
+        coef_rows.append(
+            (key[0], float(fit.b0), float(fit.mean_y), len(chosen), *[slopes.get(f, 0.0) for f in features])
+        )
+    schema = (
+        f"{by} int, _b0 double, _ybar double, n_features int, "
+        + ", ".join(f"_b__{f} double" for f in features)
+    )
+    coefs = spark.createDataFrame(coef_rows, schema)
+    rows = with_group_stats(scaled, coefs, [by], row_bytes=64 + 8 * len(features))
+    rows = with_group_stats(rows, params.select(by, f"med__{target}", f"iqr__{target}"), [by])
+    pred = F.col("_b0")
+    for f in features:
+        pred = pred + F.col(f"_b__{f}") * F.col(f)
+
+    def to_dollars(c):
+        return c * F.col(f"iqr__{target}") + F.col(f"med__{target}")
+
+    scored = rows.select(
+        by,
+        "split",
+        "n_features",
+        to_dollars(F.col(target)).alias("actual"),
+        to_dollars(pred).alias("prediction"),
+        to_dollars(F.col("_ybar")).alias("baseline"),
+    )
+    d_model = F.col("prediction") - F.col("actual")
+    d_base = F.col("baseline") - F.col("actual")
+    metrics = scored.groupBy(by, "split").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.first("n_features").alias("n_features"),
+        F.sqrt(F.avg(d_model * d_model)).alias("rmse"),
+        F.sqrt(F.avg(d_base * d_base)).alias("baseline_rmse"),
+        F.sum(d_model * d_model).alias("_sse"),
+        F.var_pop("actual").alias("_vy"),
+    )
+    return metrics.select(
+        by,
+        "split",
+        F.col("n").cast("bigint"),
+        F.col("n_features").cast("int"),
+        "rmse",
+        "baseline_rmse",
+        F.when(F.col("_vy") > 0, 1.0 - F.col("_sse") / (F.col("n") * F.col("_vy"))).alias("r2"),
+        (F.col("rmse") < F.col("baseline_rmse")).alias("better"),
+    )

@@ -411,3 +411,48 @@ def test_approximate_jobs_stay_close_to_exact(spark, small_dir):
     for r in jobs.approx_distinct_parcels(spark, small_dir).collect():
         assert abs(r["distinct_parcels"] - distinct[r["fips"]]) <= 0.05 * distinct[r["fips"]]
         assert r["distinct_parcels"] <= r["cohort_rows"]
+
+
+def _eliminate(frame, y):
+    """Recursive elimination in NumPy: the features of the best training R^2."""
+    kept, best, best_r2 = list(FEATURES), None, 0.0
+    sst = float(((y - y.mean()) ** 2).sum())
+    paths = {}
+    while kept:
+        x = np.column_stack([np.ones(len(y)), frame[kept].to_numpy(float)])
+        beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+        paths[len(kept)] = (list(kept), 1 - float(((y - x @ beta) ** 2).sum()) / sst)
+        kept.pop(int(np.argmin(np.abs(beta[1:]))))
+    for n in sorted(paths):
+        if paths[n][1] > best_r2:
+            best, best_r2 = n, paths[n][1]
+    return [f for f in FEATURES if f in paths[best or 4][0]]
+
+
+def test_county_home_value_model_matches_refit(spark, small_dir):
+    from hedonic.plans.modeling import county_split_and_scale
+
+    scaled, params = county_split_and_scale(jobs.clean_cohort(spark, small_dir))
+    rows = scaled.toPandas()
+    prm = params.toPandas().set_index("fips")
+    got = {(r["fips"], r["split"]): r for r in jobs.county_home_value_model(spark, small_dir).collect()}
+    for fips, part in rows.groupby("fips"):
+        train = part[part["split"] == "train"]
+        assert len(train) == math.floor(0.8 * len(part))
+        for c in MEASURES:
+            q25, med, q75 = np.quantile(train[c].to_numpy(float), [0.25, 0.5, 0.75])
+            assert med == pytest.approx(0.0, abs=1e-9)
+        y = train[TARGET].to_numpy(float)
+        chosen = _eliminate(train, y)
+        x = np.column_stack([np.ones(len(y)), train[chosen].to_numpy(float)])
+        beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+        scale, shift = prm.loc[fips, f"iqr__{TARGET}"], prm.loc[fips, f"med__{TARGET}"]
+        for split, sub in part.groupby("split"):
+            xs = np.column_stack([np.ones(len(sub)), sub[chosen].to_numpy(float)])
+            actual = sub[TARGET].to_numpy(float) * scale + shift
+            pred = (xs @ beta) * scale + shift
+            base = y.mean() * scale + shift
+            mine = got[(fips, split)]
+            assert mine["n"] == len(sub) and mine["n_features"] == len(chosen)
+            assert mine["rmse"] == pytest.approx(math.sqrt(((pred - actual) ** 2).mean()), rel=1e-6)
+            assert mine["baseline_rmse"] == pytest.approx(math.sqrt(((base - actual) ** 2).mean()), rel=1e-6)
