@@ -456,3 +456,22 @@ def test_county_home_value_model_matches_refit(spark, small_dir):
             assert mine["n"] == len(sub) and mine["n_features"] == len(chosen)
             assert mine["rmse"] == pytest.approx(math.sqrt(((pred - actual) ** 2).mean()), rel=1e-6)
             assert mine["baseline_rmse"] == pytest.approx(math.sqrt(((base - actual) ** 2).mean()), rel=1e-6)
+
+
+def test_rank_deficient_design_gives_minimum_norm_slopes(spark):
+    from hedonic.operators.regression import fit_ols
+
+    rng = np.random.default_rng(7)
+    a = rng.normal(size=200)
+    b = rng.normal(size=200)
+    # made-up design: c repeats a doubled, d is constant
+    y = 3.0 + 2.0 * a - b + rng.normal(scale=0.1, size=200)
+    rows = [(float(p), float(q), float(2 * p), 5.0, float(t)) for p, q, t in zip(a, b, y)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, y double")
+    fit = fit_ols(df, ["a", "b", "c", "d"], "y")
+    x = np.column_stack([a, b, 2 * a, np.full(200, 5.0)])
+    xc = x - x.mean(axis=0)
+    slopes = np.linalg.pinv(xc) @ (y - y.mean())
+    assert fit.rank == 2
+    np.testing.assert_allclose(fit.coef, slopes, rtol=1e-6, atol=1e-9)
+    assert fit.b0 == pytest.approx(y.mean() - x.mean(axis=0) @ slopes, rel=1e-6)
