@@ -262,7 +262,8 @@ def _uniform_inverse_expr(u: Column, q: list[float]) -> Column:
     i = F.least(F.floor(pos), F.lit(m - 2)).cast("int")
     a = F.element_at(arr, i + 1)
     b = F.element_at(arr, i + 2)
-    return a + (pos - i) * (b - a)
+    # greatest() skips NULLs, so a missing value is passed through explicitly
+    return F.when(u.isNotNull(), a + (pos - i) * (b - a))
 
 
 # -- power transforms ----------------------------------------------------------
