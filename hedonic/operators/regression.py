@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from hedonic.functions.columns import all_present, missing_as_null
 from hedonic.functions.special import f_upper_tail, t_quantile, t_two_sided_p
+from hedonic.sources.sinks import read_current, write_version
 
 RANK_TOLERANCE = 1e-10
 
@@ -270,11 +271,11 @@ class LinearModel:
             {"features": self.features, "intercept": self.intercept, "coefficients": self.coefficients,
              "target": self.target, "meta": self.meta}
         )
-        spark.createDataFrame([(payload,)], "model string").coalesce(1).write.mode("overwrite").json(path)
+        write_version(spark.createDataFrame([(payload,)], "model string"), path, partitions=1)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":
-        rows = spark.read.json(path).collect()
+        rows = read_current(spark, path).collect()
         if not rows:
             raise ValueError(f"no model at {path}")
         d = json.loads(rows[0]["model"])

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedonic.functions.columns import missing_as_null
-from hedonic.operators.quantiles import DEFAULT_ACCURACY, column_quantiles
+from hedonic.operators.quantiles import DEFAULT_ACCURACY, column_quantiles, stack_measures
+from hedonic.sources.sinks import read_current, write_version
 
 STANDARD = "standard"
 MINMAX = "minmax"
@@ -113,15 +114,14 @@ class FittedScaler:
         return [(self.kind, c, json.dumps(p)) for c, p in self.params.items()]
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the parameters as a small JSON table, replacing an earlier one."""
+        """Write the parameters as a new version of a small table at ``path``."""
         rows = [(i, k, c, p) for i, (k, c, p) in enumerate(self.to_rows())]
-        spark.createDataFrame(rows, "position int, kind string, column_name string, params string").coalesce(
-            1
-        ).write.mode("overwrite").json(path)
+        table = spark.createDataFrame(rows, "position int, kind string, column_name string, params string")
+        write_version(table, path, partitions=1)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FittedScaler":
-        rows = sorted(spark.read.json(path).collect(), key=lambda r: r["position"])
+        rows = sorted(read_current(spark, path).collect(), key=lambda r: r["position"])
         if not rows:
             raise ValueError(f"no scaler parameters at {path}")
         return cls(rows[0]["kind"], {r["column_name"]: json.loads(r["params"]) for r in rows})
@@ -307,19 +307,24 @@ def box_cox_inverse(z: Column, lam: float) -> Column:
     return F.pow(z * lam + 1.0, F.lit(1.0 / lam))
 
 
-def _spread_expr(kind: str, x: Column, lam: float, nonnegative: bool) -> Column:
-    """An expression whose population variance equals var(psi) times a known factor.
+def _spread_column(kind: str, x: Column, lam: Column, nonnegative: Column) -> Column:
+    """A column whose population variance equals var(psi) times a known factor.
 
-    For non-negative input the ``- 1`` and the division by lambda are left
-    out (variance is shift-invariant), which avoids cancellation when lambda is
-    strongly negative; ``_variance_factor`` restores the scale.
+    The exponent and whether the column is non-negative are columns, so one
+    aggregate serves a whole grid of exponents. For non-negative input the
+    ``- 1`` and the division by lambda are left out (variance is
+    shift-invariant), which avoids cancellation when lambda is strongly
+    negative; ``_variance_factor`` restores the scale.
     """
-    if kind == BOX_COX or nonnegative:
-        base = x if kind == BOX_COX else x + 1.0
-        if abs(lam) < 1e-12:
-            return F.log(base)
-        return F.pow(base, F.lit(lam))
-    return yeo_johnson(x, lam)
+    zero = F.abs(lam) < 1e-12
+    base = x if kind == BOX_COX else x + 1.0
+    simple = F.when(zero, F.log(base)).otherwise(F.pow(base, lam))
+    if kind == BOX_COX:
+        return simple
+    pos = F.when(zero, F.log1p(x)).otherwise((F.pow(x + 1.0, lam) - 1.0) / lam)
+    two = F.abs(lam - 2.0) < 1e-12
+    neg = F.when(two, -F.log1p(-x)).otherwise(-(F.pow(1.0 - x, 2.0 - lam) - 1.0) / (2.0 - lam))
+    return F.when(nonnegative, simple).otherwise(F.when(x >= 0, pos).otherwise(neg))
 
 
 def _variance_factor(kind: str, lam: float, nonnegative: bool) -> float:
@@ -343,9 +348,10 @@ def fit_power(
     """Maximum-likelihood exponent per column for Yeo-Johnson or Box-Cox.
 
     The profile log-likelihood ``-n/2 ln var(psi) + (lambda - 1) * S`` is
-    evaluated on a grid of exponents for all columns in one aggregate, then
-    the grid is narrowed around the best point (or moved, when the best point
-    is at an end) until its spacing is below ``tolerance``. The input is
+    evaluated on a grid of exponents for all columns in one grouped
+    aggregate (the small grid is broadcast to the stacked measures), then the
+    grid is narrowed around the best point (or moved, when the best point is
+    at an end) until its spacing is below ``tolerance``. The stacked input is
     persisted for the few passes and released afterwards.
     """
     cols = list(columns)
@@ -366,7 +372,8 @@ def fit_power(
                 raise NonPositiveInputError(
                     f"box-cox needs strictly positive values; column {c!r} has minimum {mn}"
                 )
-    clean = clean.persist()
+    spark = df.sparkSession
+    long_df = stack_measures(clean, cols).persist()
     try:
         intervals = {c: (-2.0, 2.0) for c in cols if base[f"n__{c}"]}
         best: dict[str, float] = {}
@@ -378,12 +385,19 @@ def fit_power(
                 c: [lo + (hi - lo) * i / (grid_points - 1) for i in range(grid_points)]
                 for c, (lo, hi) in active.items()
             }
-            aggs = []
-            for c, grid in grids.items():
-                nonneg = base[f"min__{c}"] >= 0
-                for i, lam in enumerate(grid):
-                    aggs.append(F.var_pop(_spread_expr(kind, F.col(c), lam, nonneg)).alias(f"v__{c}__{i}"))
-            row = clean.agg(*aggs).first()
+            # columns x grid points rows, a size known here: safe to broadcast
+            grid_df = spark.createDataFrame(
+                [(c, i, float(lam), bool(base[f"min__{c}"] >= 0)) for c, grid in grids.items() for i, lam in enumerate(grid)],
+                "column_name string, i int, lam double, nonneg boolean",
+            )
+            spread = _spread_column(kind, F.col("value"), F.col("lam"), F.col("nonneg"))
+            variances = {
+                (r["column_name"], r["i"]): r["v"]
+                for r in long_df.join(F.broadcast(grid_df), "column_name")
+                .groupBy("column_name", "i")
+                .agg(F.var_pop(spread).alias("v"))
+                .collect()
+            }
             nxt = {}
             for c, grid in grids.items():
                 n = base[f"n__{c}"]
@@ -391,7 +405,7 @@ def fit_power(
                 nonneg = base[f"min__{c}"] >= 0
                 scores = []
                 for i, lam in enumerate(grid):
-                    var = row[f"v__{c}__{i}"]
+                    var = variances.get((c, i))
                     var = None if var is None else var * _variance_factor(kind, lam, nonneg)
                     if var is None or not var > 0 or math.isinf(var):
                         scores.append(-math.inf)
@@ -408,7 +422,7 @@ def fit_power(
                     nxt[c] = (grid[max(b - 1, 0)], grid[min(b + 1, len(grid) - 1)])
             active = nxt
     finally:
-        clean.unpersist()
+        long_df.unpersist()
     params = {c: {"lambda": best.get(c)} for c in cols}
     return FittedScaler(kind, params)
 

@@ -34,6 +34,7 @@ from hedonic.plans import cohort, modeling
 from hedonic.plans.tax_report import county_tax_report as _tax_report
 from hedonic.plans.tax_report import write_report
 from hedonic.session import materialize, maybe_run_folder
+from hedonic.sources.sinks import read_current, write_version
 from hedonic.sources import schemas
 from hedonic.sources import tables
 
@@ -132,7 +133,7 @@ def county_tax_report(spark: SparkSession, folder: str) -> DataFrame:
     if not out:
         return report
     write_report(report, f"{out}/report")
-    return spark.read.parquet(f"{out}/report")
+    return read_current(spark, f"{out}/report")
 
 
 def approx_county_tax_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -620,8 +621,8 @@ def batch_value_scoring(spark: SparkSession, folder: str) -> DataFrame:
         model = LinearModel.load(spark, f"{out}/model")
     scores = modeling.score_parcels(_parcels(spark, folder), model)
     if out:
-        scores.write.mode("overwrite").parquet(f"{out}/estimates")
-        return spark.read.parquet(f"{out}/estimates")
+        write_version(scores, f"{out}/estimates")
+        return read_current(spark, f"{out}/estimates")
     return scores
 
 
@@ -715,7 +716,7 @@ def streaming_county_tax_report(spark: SparkSession, folder: str) -> DataFrame:
     start_tax_report(
         parcels, feed, f"{out}/rates", f"{out}/report", f"{out}/checkpoint"
     ).awaitTermination()
-    return spark.read.parquet(f"{out}/report")
+    return read_current(spark, f"{out}/report")
 
 
 def streaming_value_scoring(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,7 @@ from hedonic.operators.scaling import FittedScaler, fit_robust
 from hedonic.operators.selection import recursive_elimination
 from hedonic.operators.split import TEST, TRAIN, train_test_split
 from hedonic.session import materialize
+from hedonic.sources.sinks import write_version
 from hedonic.sources import schemas
 
 
@@ -121,7 +122,8 @@ def home_value_model(
     """Fit on the training split and compare with the mean baseline on both splits.
 
     With ``output``, writes the test predictions (keys, dollars), the scaler,
-    the model and the metrics below it, each replaced whole on a rerun.
+    the model and the metrics below it, each as a new version of its table
+    (see :mod:`hedonic.sources.sinks`), so a rerun replaces them whole.
     """
     spark: SparkSession = clean.sparkSession
     measures = [*features, target]
@@ -171,11 +173,11 @@ def home_value_model(
     predictions = scored.where(F.col("split") == TEST).drop("split")
     if output:
         base = output.rstrip("/")
-        predictions.write.mode("overwrite").parquet(f"{base}/test_predictions")
+        write_version(predictions, f"{base}/test_predictions")
         scaler.save(spark, f"{base}/scaler")
         model.meta = {"scaled": True, "selected": selected}
         model.save(spark, f"{base}/model")
-        metrics.coalesce(1).write.mode("overwrite").parquet(f"{base}/metrics")
+        write_version(metrics, f"{base}/metrics", partitions=1)
     return HomeValueResult(metrics, predictions, scaler, model, selected)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hedonic.functions.joins import null_safe_join
+from hedonic.sources.sinks import write_version
 from hedonic.operators.profile import describe, mode
 from hedonic.operators.quantiles import DEFAULT_ACCURACY
 
@@ -51,9 +52,14 @@ def county_tax_report(
     return null_safe_join(summary, modes, by, "left").select(*by, *REPORT_COLUMNS, "mode")
 
 
-def write_report(report: DataFrame, path: str) -> None:
-    """Write the report as Parquet, replacing any earlier run whole."""
-    report.coalesce(1).write.mode("overwrite").parquet(path)
+def write_report(report: DataFrame, path: str) -> str:
+    """Write the report as a new complete version of the table at ``path``.
+
+    Readers (:func:`hedonic.sources.sinks.read_current`) see the newest
+    version, so a rerun replaces the report whole; nothing is deleted. The
+    report has one row per county, so it is written as one file.
+    """
+    return write_version(report, path, partitions=1)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -64,7 +70,7 @@ def main(argv: list[str] | None = None) -> None:
     ap = argparse.ArgumentParser(description="Write the county tax-rate report.")
     ap.add_argument("--parcels", required=True, help="Parquet path of the parcel roll")
     ap.add_argument("--sales", required=True, help="Parquet path of the sale feed")
-    ap.add_argument("--output", required=True, help="Output path of the report table")
+    ap.add_argument("--output", required=True, help="Folder of the report table; each run adds a new version")
     ap.add_argument("--approximate", action="store_true", help="sketch quartiles, no mode")
     args = ap.parse_args(argv)
 

@@ -13,8 +13,9 @@ that commits each batch once:
 * the cohort and the scores go to Parquet file sinks, whose commit log makes a
   batch that is replayed after a crash invisible until it is committed once;
 * the tax report is rebuilt by ``foreachBatch``: the batch's rates are written
-  to their own ``batch_id=N`` folder, replaced whole if the batch is replayed,
-  and the report is recomputed from all stored rates and replaced whole.
+  to their own ``batch_id=N`` folder (one sub-folder per attempt, one attempt
+  read), and the report is recomputed from all stored rates and written as a
+  new version of the report table.
 
 Late records are never dropped: there is no watermark, since every query is a
 join with a static table or an exact recomputation, not a windowed state.
@@ -31,6 +32,7 @@ from hedonic.operators.regression import LinearModel
 from hedonic.plans.cohort import cohort_join
 from hedonic.plans.tax_report import county_tax_report, write_report
 from hedonic.sources import schemas
+from hedonic.sources.sinks import read_batches, write_attempt
 
 FEED_COLUMNS = ["id", "transactiondate", "recorded_at"]
 
@@ -103,9 +105,10 @@ def start_tax_report(
 ) -> StreamingQuery:
     """Keep the county tax-rate report table current after every batch.
 
-    Each batch stores its cohort rates under ``rates_path/batch_id=N``
-    (replaced whole on a replay, so nothing counts twice) and then replaces
-    the report table with the report of all stored rates. Exact quartiles and
+    Each batch stores its cohort rates under ``rates_path/batch_id=N`` in a
+    folder per attempt, of which readers take one, so a replayed batch never
+    counts twice; then a new version of the report table is written from all
+    stored rates (see :mod:`hedonic.sources.sinks`). Exact quartiles and
     the mode need every rate, so the report is recomputed rather than merged;
     count, mean and spread could be merged, but would then disagree with
     the quartiles on what has been seen.
@@ -118,11 +121,9 @@ def start_tax_report(
     base = rates_path.rstrip("/")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{base}/batch_id={int(batch_id)}")
-        stored = batch.sparkSession.read.schema(
-            "parcelid bigint, fips int, tax_rate double, batch_id bigint"
-        ).parquet(base)
-        write_report(county_tax_report(stored.drop("batch_id")), report_path)
+        write_attempt(batch, base, batch_id)
+        stored = read_batches(batch.sparkSession, base, "parcelid bigint, fips int, tax_rate double")
+        write_report(county_tax_report(stored), report_path)
 
     writer = rates.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint_path)
     return _start(writer, available_now)

@@ -18,6 +18,7 @@ from hedonic.plans import cohort as cohort_plans
 from hedonic.plans import jobs
 from hedonic.plans.tax_report import county_tax_report
 from hedonic.sources import tables
+from hedonic.sources.sinks import read_current
 from hedonic.sources.schemas import FEATURES, TARGET
 from hedonic.streaming.sales_stream import (
     read_feed_stream,
@@ -82,7 +83,7 @@ def test_tax_report_stream_equals_batch_after_restart(spark, small_dir, feed_par
         spark, folder, staged,
         lambda feed: start_tax_report(parcels, feed, f"{out}/rates", f"{out}/report", f"{out}/checkpoint"),
     )
-    got = spark.read.parquet(f"{out}/report")
+    got = read_current(spark, f"{out}/report")
     rates = cohort_plans.county_tax_rates(
         parcels, tables.read_parcel_transactions(spark, tables.table_path(small_dir, "parcel_transactions"))
     )
