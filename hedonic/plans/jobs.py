@@ -259,6 +259,33 @@ def sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def feed_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Re-delivered sale records per county and month of the whole feed.
+
+    Copies of a record share its id, and every copy becomes another cohort
+    row, so this sizes what the cohort join repeats. One row per (month,
+    fips): month (first day; NULL for undated records), fips (NULL when the
+    parcel is not on the roll), feed_rows, distinct_ids and repeated_rows =
+    feed_rows - distinct_ids. Counting distinct ids shuffles on (group, id),
+    so a heavy county or month is spread over many tasks.
+    """
+    parcels = _parcels(spark, folder).select("parcelid", "fips")
+    sales = _sales(spark, folder).select(
+        "id", "parcelid", F.trunc("transactiondate", "month").alias("month")
+    )
+    joined = sales.join(parcels, "parcelid", "left")
+    out = joined.groupBy("month", "fips").agg(
+        F.count(F.lit(1)).alias("feed_rows"), F.count_distinct("id").alias("distinct_ids")
+    )
+    return out.select(
+        "month",
+        "fips",
+        F.col("feed_rows").cast("bigint"),
+        F.col("distinct_ids").cast("bigint"),
+        (F.col("feed_rows") - F.col("distinct_ids")).cast("bigint").alias("repeated_rows"),
+    )
+
+
 # -- profiling --------------------------------------------------------------------
 
 
