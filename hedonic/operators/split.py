@@ -19,7 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hedonic.operators.quantiles import DEFAULT_ACCURACY, order_statistic
+from hedonic.functions.joins import bounded_broadcast, null_safe_join
+from hedonic.operators.quantiles import DEFAULT_ACCURACY, order_statistic, rank_values
+from hedonic.session import materialize
 
 TRAIN = "train"
 TEST = "test"
@@ -105,10 +107,6 @@ def grouped_train_test_split(
     reach the rows by a size-checked broadcast. Copies at a group's cut-off
     are regenerated as in the ungrouped split.
     """
-    from hedonic.functions.joins import bounded_broadcast, null_safe_join
-    from hedonic.operators.quantiles import rank_values
-    from hedonic.session import materialize
-
     by = list(by)
     cols = list(columns or df.columns)
     hashed = materialize(df.withColumn("_h", split_hash(cols, seed)))

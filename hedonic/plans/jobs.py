@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hedonic.functions.columns import missing_as_null
-from hedonic.functions.joins import bounded_broadcast, null_safe_join
+from hedonic.functions.columns import missing_as_null, tax_rate
+from hedonic.functions.joins import bounded_broadcast, null_safe_join, with_group_stats
 from hedonic.operators import bins, correlation, diagnostics, distributions, metrics, profile, scaling
 from hedonic.operators.regression import (
     LinearModel,
@@ -26,6 +26,7 @@ from hedonic.operators.regression import (
     summary_table,
 )
 from hedonic.operators import regression
+from hedonic.operators.quantiles import column_quantiles, grouped_quantiles
 from hedonic.operators.selection import backward_elimination as _backward
 from hedonic.operators.selection import recursive_elimination
 from hedonic.operators.selection import select_k_best as _k_best
@@ -33,10 +34,16 @@ from hedonic.operators.split import train_test_split as _split
 from hedonic.plans import cohort, modeling
 from hedonic.plans.tax_report import county_tax_report as _tax_report
 from hedonic.plans.tax_report import write_report
-from hedonic.session import materialize, maybe_run_folder
+from hedonic.session import materialize, maybe_run_folder, run_folder
 from hedonic.sources.sinks import read_current, write_version
 from hedonic.sources import schemas
 from hedonic.sources import tables
+from hedonic.streaming.sales_stream import (
+    read_feed_stream,
+    start_cohort_ingest,
+    start_tax_report,
+    start_value_scoring,
+)
 
 FEATURES = schemas.FEATURES
 TARGET = schemas.TARGET
@@ -158,9 +165,6 @@ def tax_rate_kernel_density(spark: SparkSession, folder: str) -> DataFrame:
 
 def land_use_value_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Sales in the period per land-use type, with its description."""
-    from hedonic.functions.columns import tax_rate
-    from hedonic.operators.quantiles import grouped_quantiles
-
     joined = cohort.cohort_join(
         _parcels(spark, folder).select(
             "parcelid", "propertylandusetypeid", "taxvaluedollarcnt", "taxamount"
@@ -205,9 +209,6 @@ def tax_rate_outliers(spark: SparkSession, folder: str) -> DataFrame:
     One row per such sale, repeated sales repeated: fips, parcelid, tax_rate,
     lower_fence, upper_fence.
     """
-    from hedonic.functions.joins import with_group_stats
-    from hedonic.operators.quantiles import column_quantiles
-
     rates = materialize(_county_rates(spark, folder))
     q = column_quantiles(rates, ["tax_rate"], [0.25, 0.75], ["_q1", "_q3"], by=["fips"])
     iqr = F.col("_q3") - F.col("_q1")
@@ -718,9 +719,6 @@ def rfe_reduced_frames(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
 
 
 def _stream_parts(spark: SparkSession, folder: str, name: str):
-    from hedonic.session import run_folder
-    from hedonic.streaming.sales_stream import read_feed_stream
-
     out = run_folder(spark, name)
     feed = read_feed_stream(spark, folder, "parcel_transactions.parquet")
     return out, _parcels(spark, folder), feed
@@ -728,8 +726,6 @@ def _stream_parts(spark: SparkSession, folder: str, name: str):
 
 def streaming_cohort_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Run the cohort ingest over the feed as it stands and return the table."""
-    from hedonic.streaming.sales_stream import start_cohort_ingest
-
     out, parcels, feed = _stream_parts(spark, folder, "streaming_cohort_ingest")
     start_cohort_ingest(parcels, feed, f"{out}/cohort", f"{out}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{out}/cohort")
@@ -737,8 +733,6 @@ def streaming_cohort_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_county_tax_report(spark: SparkSession, folder: str) -> DataFrame:
     """Run the live tax report over the feed as it stands and return the report table."""
-    from hedonic.streaming.sales_stream import start_tax_report
-
     out, parcels, feed = _stream_parts(spark, folder, "streaming_county_tax_report")
     start_tax_report(
         parcels, feed, f"{out}/rates", f"{out}/report", f"{out}/checkpoint"
@@ -748,8 +742,6 @@ def streaming_county_tax_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_value_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the intercept model in batch, then score the feed as a stream."""
-    from hedonic.streaming.sales_stream import start_value_scoring
-
     out, parcels, feed = _stream_parts(spark, folder, "streaming_value_scoring")
     fit_ols(_clean(spark, folder), FEATURES, TARGET).model().save(spark, f"{out}/model")
     model = LinearModel.load(spark, f"{out}/model")

@@ -14,7 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hedonic.functions.columns import missing_as_null
+from hedonic.functions.joins import with_group_stats
 from hedonic.functions.special import t_two_sided_p
+from hedonic.operators.quantiles import column_quantiles
 from hedonic.operators.regression import (
     LinearModel,
     Moments,
@@ -25,7 +28,7 @@ from hedonic.operators.regression import (
 )
 from hedonic.operators.scaling import FittedScaler, fit_robust
 from hedonic.operators.selection import recursive_elimination
-from hedonic.operators.split import TEST, TRAIN, train_test_split
+from hedonic.operators.split import TEST, TRAIN, grouped_train_test_split, train_test_split
 from hedonic.session import materialize
 from hedonic.sources.sinks import write_version
 from hedonic.sources import schemas
@@ -185,8 +188,6 @@ def score_parcels(
     parcels: DataFrame, model: LinearModel, land_use: int = schemas.SINGLE_FAMILY
 ) -> DataFrame:
     """Estimated value of every parcel of a land use, sold or not."""
-    from hedonic.functions.columns import missing_as_null
-
     rows = parcels.where(F.col("propertylandusetypeid") == land_use)
     return rows.select(
         "parcelid",
@@ -209,10 +210,6 @@ def county_split_and_scale(
     county with ``med__<measure>`` and ``iqr__<measure>`` (an IQR of 0
     replaced by 1), so the scaling can be undone or reused.
     """
-    from hedonic.functions.joins import with_group_stats
-    from hedonic.operators.quantiles import column_quantiles
-    from hedonic.operators.split import grouped_train_test_split
-
     measures = list(measures)
     labelled = materialize(grouped_train_test_split(clean, [by], ratio, seed))
     train = labelled.where(F.col("split") == TRAIN)
@@ -259,8 +256,6 @@ def county_home_value_model(
     One row per county and split: fips, split, n, n_features, rmse,
     baseline_rmse, r2 (against the split's own mean), better.
     """
-    from hedonic.functions.joins import with_group_stats
-
     spark: SparkSession = clean.sparkSession
     features = list(features)
     scaled, params = county_split_and_scale(clean, by, ratio, seed, [*features, target])
