@@ -475,3 +475,36 @@ def test_rank_deficient_design_gives_minimum_norm_slopes(spark):
     assert fit.rank == 2
     np.testing.assert_allclose(fit.coef, slopes, rtol=1e-6, atol=1e-9)
     assert fit.b0 == pytest.approx(y.mean() - x.mean(axis=0) @ slopes, rel=1e-6)
+
+
+def test_fits_and_curves_on_odd_tables(spark, odd_dir):
+    clean_odd = jobs.clean_cohort(spark, odd_dir).toPandas()
+    x = clean_odd[FEATURES].to_numpy(float)
+    y = clean_odd[TARGET].to_numpy(float)
+    design = np.column_stack([np.ones(len(x)), x])
+    beta, *_ = np.linalg.lstsq(design, y, rcond=None)
+    got = {r["term"]: r["estimate"] for r in jobs.ols_fit(spark, odd_dir).collect()}
+    assert got["intercept"] == pytest.approx(beta[0], rel=1e-6)
+    for f, b in zip(FEATURES, beta[1:]):
+        assert got[f] == pytest.approx(b, rel=1e-6)
+    sse = float(((y - design @ beta) ** 2).sum())
+    assert jobs.regression_errors(spark, odd_dir).first()["sse"] == pytest.approx(sse, rel=1e-6)
+
+    rates = jobs.county_tax_rates(spark, odd_dir).toPandas().dropna()
+    kde = jobs.tax_rate_kernel_density(spark, odd_dir).toPandas()
+    for fips, grp in rates.groupby("fips"):
+        v = grp["tax_rate"].to_numpy(float)
+        if len(v) < 2 or v.std(ddof=1) == 0:
+            continue
+        h = v.std(ddof=1) * len(v) ** -0.2
+        xs = (v.min() - 3 * h) + np.arange(100) * (((v.max() + 3 * h) - (v.min() - 3 * h)) / 99)
+        dens = np.exp(-0.5 * ((xs[:, None] - v[None, :]) / h) ** 2).sum(axis=1) / (len(v) * h * math.sqrt(2 * math.pi))
+        mine = kde[kde["fips"] == fips].sort_values("point")
+        np.testing.assert_allclose(mine["density"], dens, rtol=1e-7)
+
+    split = jobs.train_test_split(spark, odd_dir).toPandas()
+    assert (split["split"] == "train").sum() == math.floor(0.8 * len(clean_odd))
+    cols = KEYS + MEASURES
+    np.testing.assert_array_equal(
+        split[cols].sort_values(cols).to_numpy(float), clean_odd[cols].sort_values(cols).to_numpy(float)
+    )
