@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from hedonic.functions.columns import missing_as_null
 from hedonic.functions.joins import bounded_broadcast, null_safe_join
+from hedonic.session import materialize
 
 DEFAULT_ACCURACY = 50_000
 # Bracket half-width in units of the sketch's rank error.
@@ -106,6 +107,38 @@ def _bracket_table(df: DataFrame, gcols: list[str], v: Column, targets, accuracy
     )
 
 
+def _running_counts(inside: DataFrame, gcols: list[str]) -> DataFrame:
+    """Add ``_cum``, the running count of ``_c`` in ``_vk`` order within each (group, j).
+
+    A window over a whole (group, j) would rank a heavy group's slice in one
+    task. Instead the slice is sorted globally (range partitioning splits a
+    heavy (group, j) by value), each sorted partition counts its own block,
+    and a small table of block totals per partition gives every block its
+    offset.
+    """
+    ordered = materialize(
+        inside.orderBy(*gcols, "j", "_vk").withColumn("_pid", F.spark_partition_id())
+    )
+    block_keys = ["_pid", *gcols, "j"]
+    earlier = (
+        Window.partitionBy(*gcols, "j").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    blocks = (
+        ordered.groupBy(*block_keys)
+        .agg(F.sum("_c").alias("_bc"))
+        .withColumn("_before", F.coalesce(F.sum("_bc").over(earlier), F.lit(0)))
+        .drop("_bc")
+    )
+    within = (
+        Window.partitionBy(*block_keys)
+        .orderBy("_vk")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    running = ordered.withColumn("_run", F.sum("_c").over(within))
+    joined = null_safe_join(running, blocks, block_keys)
+    return joined.withColumn("_cum", F.col("_before") + F.col("_run")).drop("_pid", "_run", "_before")
+
+
 def rank_values(
     long_df: DataFrame,
     group_cols: Sequence[str],
@@ -175,12 +208,7 @@ def rank_values(
         "_c",
         F.explode(F.filter("_br", lambda b: (vk >= b["lo"]) & (vk <= b["hi"]))).alias("_b"),
     ).select(*gcols, F.col("_b.j").alias("j"), "_vk", "_c")
-    w = (
-        Window.partitionBy(*gcols, "j")
-        .orderBy("_vk")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    inside = inside.withColumn("_cum", F.sum("_c").over(w))
+    inside = _running_counts(inside, gcols)
     inside = _left_join(inside, outside.select(*keys, "_below"), keys)
     inside = inside.withColumn("_end", F.coalesce(F.col("_below"), F.lit(0)) + F.col("_cum") - 1)
     inside = null_safe_join(inside, targets_df.select(*keys, "pos"), keys)

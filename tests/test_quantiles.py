@@ -47,3 +47,22 @@ def test_one_heavy_group_among_many(spark):
     for key in np.unique(g):
         want = np.quantile(v[g == key], [0.25, 0.5, 0.75])
         assert [got[int(key)][c] for c in "abc"] == pytest.approx(list(want), rel=1e-12, abs=1e-12)
+
+
+def test_wide_brackets_spanning_many_sorted_partitions(spark):
+    # a coarse sketch makes wide brackets; without coalescing, the slice of the
+    # heavy group is spread over several sorted partitions
+    rng = np.random.default_rng(11)
+    g = np.where(rng.random(30_000) < 0.9, 0, 1)
+    v = rng.normal(size=30_000)
+    df = spark.createDataFrame([(int(a), float(b)) for a, b in zip(g, v)], "g int, v double").repartition(5)
+    probs = [0.05, 0.5, 0.95]
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r["g"]: r for r in grouped_quantiles(df, ["g"], "v", probs, ["a", "b", "c"], accuracy=200).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+    for key in (0, 1):
+        want = np.quantile(v[g == key], probs)
+        assert [got[key][c] for c in "abc"] == pytest.approx(list(want), rel=1e-12, abs=1e-12)
