@@ -14,8 +14,9 @@ memory. The exact path here instead works in two passes:
    its value. Counts per (group, cell, inside value) are partially
    aggregated before the only shuffle of the rows. The cells give each
    target the rows below its bracket and the nearest values around it; only
-   the values inside a bracket, a small slice of the group, are ranked by a
-   window.
+   the values inside a bracket, a small slice of the group, are ranked, and
+   they are ranked over a range-partitioned sort rather than one window per
+   group.
 
 The per-group bracket table is materialized once and broadcast when its size
 is bounded, so rows are never shuffled by a group key that may hold a third
