@@ -64,7 +64,7 @@ def write_report(report: DataFrame, path: str) -> str:
 
 def main(argv: list[str] | None = None) -> None:
     from hedonic.plans.cohort import county_tax_rates
-    from hedonic.session import build_session
+    from hedonic.session import build_session, materialize
     from hedonic.sources.tables import read_parcel_transactions, read_parcels
 
     ap = argparse.ArgumentParser(description="Write the county tax-rate report.")
@@ -75,8 +75,9 @@ def main(argv: list[str] | None = None) -> None:
     args = ap.parse_args(argv)
 
     spark = build_session("county-tax-report")
-    rates = county_tax_rates(
-        read_parcels(spark, args.parcels), read_parcel_transactions(spark, args.sales)
+    # the report reads the rates several times: cut the join's lineage once
+    rates = materialize(
+        county_tax_rates(read_parcels(spark, args.parcels), read_parcel_transactions(spark, args.sales))
     )
     report = county_tax_report(rates, exact=not args.approximate, with_mode=not args.approximate)
     write_report(report, args.output)
