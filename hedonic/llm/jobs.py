@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hedonic.llm import bpe, mixing, quality_rules, secret_scan, shard_table, token_files
+from hedonic.llm import bpe, mixing, quality_rules, secret_scan, shard_table, similar_sets, token_files
 from hedonic.session import run_folder
 
 #: Shards of the production corpus.
@@ -28,6 +28,11 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bpe.round_trip(read_table(spark, sf_dir, "documents"), tokenizer_file())
 
 
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near copies and its number of links to others."""
+    return similar_sets.similar_classes(read_table(spark, sf_dir, "documents"), run_folder(spark, "shingles"))
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts of every document's text and whether the quality rules, learned from the labels, keep it."""
     docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")

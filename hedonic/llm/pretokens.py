@@ -35,7 +35,7 @@ def _kinds() -> np.ndarray:
 
 
 @cache
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(n, b, np.uint64))]) for b in (_BASE, _INVERSE))
 
 
@@ -70,7 +70,7 @@ def word_starts(points: np.ndarray, pieces: np.ndarray) -> np.ndarray:
 def word_hashes(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word's characters."""
     size = 1 << max(16, int(len(points)).bit_length())
-    up, down = _powers(size)
+    up, down = powers(size)
     total = np.zeros(len(points) + 1, np.uint64)
     np.cumsum((points + np.uint32(1)) * up[: len(points)], out=total[1:])
     at = total[starts]
