@@ -19,9 +19,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hedonic.functions.joins import bounded_broadcast
 from hedonic.llm.shingles import mix, shingle_sets
 
-#: Splits in a run at most; a group of this size or less is compared without splitting it again.
+#: Splits in a run at most; from the second on, a group of this size or less is compared without splitting it again.
 DEPTH, SMALL = 3, 48
 #: Sets of a large group that meet in one comparison; it is cut into blocks of half as many.
 BLOCK = 1024
@@ -31,27 +32,39 @@ def runs_for(threshold: float, recall: float) -> int:
     return max(1, math.ceil(math.log(1 - recall) / math.log(1 - threshold**DEPTH))) if threshold < 1 else 1
 
 
-def shingle_table(docs: DataFrame, runs: int, *, words: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """key, set_id (a hash of the whole shingle set), picks (the shingles that each run picks) and shingles."""
+def _set_id(found: np.ndarray) -> int | None:
+    if not len(found):
+        return None
+    weights = (np.arange(len(found), dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
+    return int(mix(np.sum(mix(found) * weights, keepdims=True) + np.uint64(len(found))).view(np.int64)[0])
+
+
+def signatures(docs: DataFrame, runs: int, *, words: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """key, text_hash, set_id (a hash of the whole shingle set; null if empty) and picks, the shingles that runs pick."""
     orders = np.random.default_rng(20).integers(1, 2**63, runs * DEPTH, np.uint64)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            ids, picks, sets = [], [], []
+            ids, picks = [], []
             for found in shingle_sets(rows["text"].tolist(), words):
-                if len(found):
-                    weights = (np.arange(len(found), dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
-                    ids.append(int(mix(np.sum(mix(found) * weights, keepdims=True) + np.uint64(len(found))).view(np.int64)[0]))
-                    picks.append(np.array([np.min((found ^ o) * np.uint64(0x9FB21C651E98DF25)) for o in orders]).view(np.int64))
-                else:
-                    ids.append(None)
-                    picks.append(None)
-                sets.append(found.tobytes())
-            yield pd.DataFrame({key: rows["key"], "set_id": pd.array(ids, "Int64"), "picks": pd.Series(picks, dtype=object), "shingles": sets})
+                ids.append(_set_id(found))
+                picks.append(np.array([np.min((found ^ o) * np.uint64(0x9FB21C651E98DF25)) for o in orders]).view(np.int64) if len(found) else None)
+            yield pd.DataFrame({key: rows["key"], "text_hash": rows["text_hash"], "set_id": pd.array(ids, "Int64"), "picks": pd.Series(picks, dtype=object)})
 
     kind = docs.schema[key].dataType.simpleString()
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInPandas(run, f"`{key}` {kind}, set_id long, picks array<long>, shingles binary")
+    rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    return rows.mapInPandas(run, f"`{key}` {kind}, text_hash long, set_id long, picks array<long>")
+
+
+def _shingles(texts: DataFrame, words: int) -> DataFrame:
+    """set_id and shingles of texts, each set once."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found = list(shingle_sets(rows["text"].tolist(), words))
+            yield pd.DataFrame({"set_id": pd.array([_set_id(x) for x in found], "Int64"), "shingles": [x.tobytes() for x in found]})
+
+    return texts.mapInPandas(run, "set_id long, shingles binary").groupBy("set_id").agg(F.first("shingles").alias("shingles"))
 
 
 def _leaves(sets: DataFrame, runs: int) -> DataFrame:
@@ -63,6 +76,9 @@ def _leaves(sets: DataFrame, runs: int) -> DataFrame:
         rows = rows.withColumn("leaf", F.xxhash64("leaf", f"p{depth}"))
         sizes = rows.groupBy("leaf").agg(F.count("*").alias("size"), F.sum(F.shiftright(F.xxhash64("set_id"), 20)).alias("members")).where("size > 1")
         rows = rows.join(sizes, "leaf")
+        if not depth:  # one shared passage may bring sets here that have little else in common
+            rows = rows.drop("size", "members")
+            continue
         done = rows if depth == DEPTH - 1 else rows.where(F.col("size") <= SMALL)
         done = done.select("set_id", "run", "leaf", "size", "members")
         found = done if found is None else found.unionByName(done)
@@ -161,12 +177,13 @@ def similar_classes(
 
     n_links is the number of other rows whose shingles have a similarity of at least `threshold`, equal texts
     included. class_id is the smallest key among all rows that links join, directly or by way of others. A text
-    without words has no links; its class is its own. `store` is a new folder for the shingles.
+    without words has no links; its class is its own. `store` is a new folder for what is known of each row.
     """
     spark, runs = docs.sparkSession, runs_for(threshold, recall)
-    shingle_table(docs, runs, words=words, key=key, text=text).write.parquet(store)
+    signatures(docs, runs, words=words, key=key, text=text).write.parquet(store)
     table = spark.read.parquet(store)
-    sets = table.where("set_id IS NOT NULL").groupBy("set_id").agg(F.count("*").alias("copies"), F.first("picks").alias("picks"), F.min(key).alias("least_key"))
+    one = F.min(F.struct(F.col(key).alias("key"), "text_hash")).alias("one")  # the row that stands for a set
+    sets = table.where("set_id IS NOT NULL").groupBy("set_id").agg(F.count("*").alias("copies"), F.first("picks").alias("picks"), F.min(key).alias("least_key"), one)
     sets = sets.checkpoint()
     leaves = _leaves(sets, runs).checkpoint()
     # Runs often bring the same sets together; one group of each kind is enough.
@@ -174,7 +191,10 @@ def similar_classes(
     own = leaves.join(first, "leaf", "left_semi")
     places = own.groupBy("set_id").agg(F.map_from_entries(F.collect_list(F.struct("run", "leaf"))).alias("m"), F.collect_list(F.struct("run", "leaf", "size")).alias("groups"))
     places = places.select("set_id", F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), lambda r: F.coalesce(F.col("m")[r], F.lit(0))).alias("leaves"), "groups")
-    shingles = table.select("set_id", "shingles").join(places.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
+    places = places.checkpoint()
+    chosen = bounded_broadcast(sets.join(places.select("set_id"), "set_id", "left_semi").select("one"), 64)
+    same = (F.xxhash64(text) == F.col("one.text_hash")) & F.col(key).eqNullSafe(F.col("one.key"))
+    shingles = _shingles(docs.join(chosen, same, "left_semi").select(F.col(text).alias("text")), words)
     rows = places.join(sets.select("set_id", "copies"), "set_id").join(shingles, "set_id")
     rows = rows.select("set_id", "copies", "leaves", "shingles", F.explode("groups").alias("g")).select("*", "g.*").drop("groups", "g")
     # Large groups are compared block against block.
