@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hedonic.llm import bpe, mixing, quality_rules, secret_scan, shard_table, similar_sets, token_files
+from hedonic.llm import bpe, mixing, quality_rules, repeats, secret_scan, shard_table, similar_sets, token_files
 from hedonic.session import run_folder
 
 #: Shards of the production corpus.
@@ -23,6 +23,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that stand elsewhere too."""
+    return repeats.remove_repeats(read_table(spark, sf_dir, "documents"), run_folder(spark, "anchors"))
+
+
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as digests of both."""
     return bpe.round_trip(read_table(spark, sf_dir, "documents"), tokenizer_file())
