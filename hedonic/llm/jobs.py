@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hedonic.llm import bpe, mixing, quality_rules, repeats, secret_scan, shard_table, similar_sets, token_files
+from hedonic.llm import bpe, metric_tree, mixing, quality_model, quality_rules, repeats, secret_scan, shard_table, similar_sets, token_files
 from hedonic.session import run_folder
 
 #: Shards of the production corpus.
@@ -72,3 +72,17 @@ def mixed_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     described = mixing.describe(docs, mixing.fit_topics(docs)).select("doc_id", "source", "lang", "topic", "n_tokens")
     described = described.checkpoint() if spark.sparkContext.getCheckpointDir() else described
     return mixing.draw(described, mixing.rake(mixing.token_cells(described)))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten embeddings with the highest inner product for every hundredth one."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return metric_tree.search(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The chance that a document is of good quality, learned from labelled documents outside the held-out third."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = quality_model.fit(quality_model.labelled_texts(docs, read_table(spark, sf_dir, "labels")))
+    scored = quality_model.score(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", quality_model.held_out().alias("held_out"), "score", "predicted")

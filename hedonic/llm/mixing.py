@@ -15,10 +15,12 @@ from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hedonic.functions.joins import bounded_broadcast
+
 WORDS = r"[\x20\x09-\x0D]+"
 
 
-def _words(text: str) -> Column:
+def text_words(text: str) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), WORDS), lambda w: w != "")
 
 
@@ -26,7 +28,7 @@ def fit_topics(docs: DataFrame, *, topics: int = 8, sample: int = 4_000, terms:
     """Groups of documents with similar words, fitted on `sample` documents picked by a hash of their text; None if no
     document has a text."""
     picked = docs.select(F.xxhash64(text).alias("h"), text).where(F.col(text).isNotNull()).orderBy("h").limit(sample)
-    words = picked.select(_words(text).alias("words")).persist()
+    words = picked.select(text_words(text).alias("words")).persist()
     if words.isEmpty():
         return None
     stages = [HashingTF(numFeatures=terms, inputCol="words", outputCol="tf"), IDF(inputCol="tf", outputCol="idf"), Normalizer(inputCol="idf", outputCol="v")]
@@ -37,7 +39,7 @@ def fit_topics(docs: DataFrame, *, topics: int = 8, sample: int = 4_000, terms:
 
 def describe(docs: DataFrame, topics: PipelineModel | None, *, text: str = "text") -> DataFrame:
     """The rows with topic (int) and n_tokens (words); with no topic model, all have topic 0."""
-    rows = docs.drop("topic", "n_tokens", "words", "tf", "idf", "v").withColumn("words", _words(text))
+    rows = docs.drop("topic", "n_tokens", "words", "tf", "idf", "v").withColumn("words", text_words(text))
     rows = topics.transform(rows) if topics else rows.withColumn("topic", F.lit(0))
     return rows.withColumn("n_tokens", F.size("words").cast("long")).drop("words", "tf", "idf", "v")
 
@@ -121,6 +123,7 @@ def draw(described: DataFrame, mix: Mix, *, key: str = "doc_id", seed: int = 11)
     without a word have no tokens to weigh and are never drawn. Null sources and languages count as one of their own.
     """
     factors = mix.sources.select(F.col("source").alias("__source"), F.col("factor").alias("__factor"))
+    factors = bounded_broadcast(factors, 64)  # one source may hold a third of all rows
     rows = described.withColumn("__name", _name("source")).join(factors, F.col("__name") == F.col("__source"), "left")
     weight = F.coalesce("__factor", F.lit(0.0)) * _lookup(mix.langs, _name("lang")) * _lookup(mix.topics, F.col("topic"))
     chance = F.when(F.col("n_tokens") > 0, F.least(F.lit(1.0), weight * F.lit(mix.scale))).otherwise(0.0)

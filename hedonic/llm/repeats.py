@@ -42,8 +42,8 @@ def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return total, down
 
 
-def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Position and hash of every anchor of a text, and the hash of its surroundings."""
+def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Position and hash of every anchor of a text, the hash of its surroundings and where these end."""
     gram = gram_bytes(length)
     reach = length - gram  # a string with this anchor starts and ends within so many bytes of it
     found = []
@@ -64,9 +64,9 @@ def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.
         at = np.unique(least & np.uint64((1 << 24) - 1)).astype(np.int64)
         low, high = np.maximum(at - reach, 0), np.minimum(at + length, len(piece))
         around = mix((total[high] - total[low]) * down[low] + mix((at - low).astype(np.uint64)))
-        found.append((at + begin, names[at], around))
+        found.append((at + begin, names[at], around, high + begin))
     if not found:
-        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64)
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
@@ -81,10 +81,10 @@ def _anchor_table(docs: DataFrame, length: int) -> DataFrame:
             for name, text in zip(rows["text_id"].tolist(), rows["text"].tolist(), strict=True):
                 found.append(_anchors(_data(text), length))
                 own.append(np.full(len(found[-1][0]), name, np.int64))
-            at, names, around = (np.concatenate(x) for x in zip(*found, strict=True))
-            yield pd.DataFrame({"text_id": np.concatenate(own), "at": at, "anchor": names.view(np.int64), "around": around.view(np.int64)})
+            at, names, around, stop = (np.concatenate(x) for x in zip(*found, strict=True))
+            yield pd.DataFrame({"text_id": np.concatenate(own), "at": at, "anchor": names.view(np.int64), "around": around.view(np.int64), "stop": stop})
 
-    return docs.mapInPandas(run, "text_id long, at long, anchor long, around long")
+    return docs.mapInPandas(run, "text_id long, at long, anchor long, around long, stop long")
 
 
 def longest_matches(frames: np.ndarray, group: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -155,15 +155,15 @@ def _indexed(frames: DataFrame, length: int) -> DataFrame:
 
 
 def _around(texts: DataFrame, length: int) -> DataFrame:
-    """The bytes around the wanted anchors `ats` (at, anchor) of each text, and how many are missing before them."""
+    """The bytes around the wanted anchors (arrays at and anchor) of each text, and how many are missing before them."""
     reach = length - gram_bytes(length)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             found = []
-            for name, text, ats in zip(rows["text_id"].tolist(), rows["text"].tolist(), rows["ats"], strict=True):
+            for name, text, ats, anchors in zip(rows["text_id"].tolist(), rows["text"].tolist(), rows["at"], rows["anchor"], strict=True):
                 data = _data(text).tobytes()
-                found += [(name, x["at"], x["anchor"], max(0, reach - x["at"]), data[max(0, x["at"] - reach) : x["at"] + length]) for x in ats]
+                found += [(name, at, anchor, max(0, reach - at), data[max(0, at - reach) : at + length]) for at, anchor in zip(ats.tolist(), anchors.tolist(), strict=True)]
                 if len(found) > 20_000:
                     yield pd.DataFrame(found, columns=["text_id", "at", "anchor", "skip", "bytes"])
                     found = []
@@ -192,9 +192,9 @@ def _counted(frames: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, store: str, *, length: int = 400, text: str = "text") -> DataFrame:
-    """text_id (the text's xxhash64) and spans (start, stop) of the bytes that strings found elsewhere cover.
+    """text_id (the text's xxhash64) and the arrays start and stop of its runs of bytes that strings found elsewhere cover.
 
-    Spans may overlap. Texts that occur more than once repeat as a whole. `store` is a new folder for the anchors.
+    A text that occurs more than once repeats as a whole: its run stops beyond any text's end. `store` is a new folder for the anchors.
     """
     spark = docs.sparkSession
     reach = length - gram_bytes(length)
@@ -208,33 +208,28 @@ def repeated_spans(docs: DataFrame, store: str, *, length: int = 400, text: str
     kinds = kinds.select("anchor", "around", (F.col("a") != F.col("b")).alias("twice"), "one").checkpoint()
     sizes = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("twice").alias("settled")).where("kinds > 1 AND NOT settled")
     wanted = kinds.join(sizes, "anchor").select("one.text_id", F.struct("one.at", "anchor").alias("x"), (F.col("kinds") > MOST).alias("many"))
-    wanted = wanted.groupBy("text_id", "many").agg(F.collect_list("x").alias("ats"))
+    wanted = wanted.groupBy("text_id", "many").agg(F.collect_list("x").alias("x"))
+    wanted = wanted.select("text_id", "many", "x.at", "x.anchor")
     wanted = bounded_broadcast(wanted, 256)
     one = texts.join(wanted, "text_id")
-    frames = _around(one.where("NOT many").select("text_id", "text", "ats"), length).dropDuplicates(["text_id", "at"])
+    frames = _around(one.where("NOT many").select("text_id", "text", "at", "anchor"), length).dropDuplicates(["text_id", "at"])
     found = _indexed(frames, length)
     if not wanted.where("many").isEmpty():
-        found = found.union(_counted(_around(one.where("many").select("text_id", "text", "ats"), length), length))
+        found = found.union(_counted(_around(one.where("many").select("text_id", "text", "at", "anchor"), length), length))
     # Surroundings that occur twice as a whole repeat as a whole.
     whole = anchors.join(kinds.where("twice").select("anchor", "around"), ["anchor", "around"], "left_semi")
-    whole = whole.select("text_id", F.greatest(F.col("at") - reach, F.lit(0)).alias("start"), (F.col("at") + length).alias("stop"))
+    whole = whole.select("text_id", F.greatest(F.col("at") - reach, F.lit(0)).alias("start"), "stop").where(F.col("stop") - F.col("start") >= length)
     copies = texts.select("text_id").groupBy("text_id").agg(F.count("*").alias("n")).where("n > 1")
     copies = copies.select("text_id", F.lit(0).cast("long").alias("start"), F.lit(2**62).alias("stop"))
     every = found.union(whole).union(copies)
-    return every.groupBy("text_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-
-
-def merged(spans: list, size: int, length: int) -> list[tuple[int, int]]:
-    """Spans cut to a text of `size` bytes, joined where they touch; what is shorter than `length` by then is none."""
-    found: list[tuple[int, int]] = []
-    for start, stop in sorted((x["start"], min(x["stop"], size)) for x in spans):
-        if stop - start < length:
-            continue
-        if found and start <= found[-1][1]:
-            found[-1] = (found[-1][0], max(stop, found[-1][1]))
-        else:
-            found.append((start, stop))
-    return found
+    spans = every.groupBy("text_id").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"))
+    last = "element_at(a, size(a))"
+    joined = f"concat(slice(a, 1, size(a) - 1), array(struct({last}.start AS start, greatest({last}.stop, x.stop) AS stop)))"
+    merged = F.expr(
+        "aggregate(spans, CAST(array() AS array<struct<start:bigint,stop:bigint>>), (a, x) -> "
+        f"CASE WHEN size(a) = 0 THEN array(x) WHEN x.start <= {last}.stop THEN {joined} ELSE array_append(a, x) END)"
+    )
+    return spans.select("text_id", merged.alias("spans")).select("text_id", "spans.start", "spans.stop")
 
 
 def remove_repeats(docs: DataFrame, store: str, *, length: int = 400, key: str = "doc_id", text: str = "text", content: bool = False) -> DataFrame:
@@ -246,17 +241,17 @@ def remove_repeats(docs: DataFrame, store: str, *, length: int = 400, key: str =
     """
     spans = bounded_broadcast(repeated_spans(docs, store, length=length, text=text).withColumnRenamed("text_id", "other"), 256)
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    rows = rows.join(spans, F.xxhash64("text") == F.col("other"), "left").select("key", "text", "spans")
+    rows = rows.join(spans, F.xxhash64("text") == F.col("other"), "left").select("key", "text", "start", "stop")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
-            for value, spans in zip(batch["text"].tolist(), batch["spans"], strict=True):
+            for value, starts, stops in zip(batch["text"].tolist(), batch["start"], batch["stop"], strict=True):
                 data = _data(value).tobytes()
-                cut = merged(spans, len(data), length) if spans is not None else []
-                edges = [0, *[x for span in cut for x in span], len(data)]
+                cut = [] if starts is None else [min(x, len(data)) for pair in zip(starts.tolist(), stops.tolist(), strict=True) for x in pair]
+                edges = [0, *cut, len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-                found.append((len(data), len(data) - len(kept), len(cut), sha256(kept).hexdigest(), *[kept] * content))
+                found.append((len(data), len(data) - len(kept), len(cut) // 2, sha256(kept).hexdigest(), *[kept] * content))
             table = pd.DataFrame(found, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", *["kept"] * content], index=batch.index)
             table.insert(0, key, batch["key"])
             yield table
