@@ -63,7 +63,9 @@ def text_counts(docs: DataFrame, *, text: str = "text") -> DataFrame:
     twice = "k > 0 AND __ordered[k - 1].h = x.h OR k < size(__ordered) - 1 AND __ordered[k + 1].h = x.h"
     rows = rows.withColumn("__at", F.expr(f"array_sort(transform(filter(__ordered, (x, k) -> {twice}), x -> x.i))")).drop("__ordered")
     covered = "aggregate(__at, struct(0L AS n, -3 AS last), (a, i) -> struct(a.n + least(3, i - a.last) AS n, i AS last), a -> a.n)"
-    return rows.withColumn("n_repeat_words", F.coalesce(F.expr(covered), F.lit(0).cast("long"))).drop("__at")
+    # Spark may not move a filter on the counts below this column, where it would split the text anew for every word.
+    here = F.when(F.spark_partition_id() < 0, 1).otherwise(0).cast("long")
+    return rows.withColumn("n_repeat_words", F.coalesce(F.expr(covered), F.lit(0).cast("long")) + here).drop("__at")
 
 
 @dataclass(frozen=True)
