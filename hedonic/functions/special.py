@@ -137,8 +137,6 @@ def skew_z(skew: float, n: int) -> float | None:
     w2 = -1.0 + math.sqrt(2.0 * (beta2 - 1.0))
     delta = 1.0 / math.sqrt(0.5 * math.log(w2))
     alpha = math.sqrt(2.0 / (w2 - 1.0))
-    if y == 0:
-        y = 1.0
     return delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1.0))
 
 

@@ -307,17 +307,19 @@ def box_cox_inverse(z: Column, lam: float) -> Column:
     return F.pow(z * lam + 1.0, F.lit(1.0 / lam))
 
 
-def _spread_column(kind: str, x: Column, lam: Column, nonnegative: Column) -> Column:
+def _spread_column(kind: str, x: Column, lam: Column, nonnegative: Column, center: Column) -> Column:
     """A column whose population variance equals var(psi) times a known factor.
 
     The exponent and whether the column is non-negative are columns, so one
     aggregate serves a whole grid of exponents. For non-negative input the
     ``- 1`` and the division by lambda are left out (variance is
     shift-invariant), which avoids cancellation when lambda is strongly
-    negative; ``_variance_factor`` restores the scale.
+    negative, and values are taken relative to ``center``, their geometric mean,
+    so that even large exponents neither overflow nor vanish;
+    ``_variance_factor`` and the likelihood account for both.
     """
     zero = F.abs(lam) < 1e-12
-    base = x if kind == BOX_COX else x + 1.0
+    base = (x if kind == BOX_COX else x + 1.0) / center
     simple = F.when(zero, F.log(base)).otherwise(F.pow(base, lam))
     if kind == BOX_COX:
         return simple
@@ -343,14 +345,13 @@ def fit_power(
     kind: str = YEO_JOHNSON,
     grid_points: int = 41,
     tolerance: float = 1e-7,
-    max_abs_lambda: float = 50.0,
 ) -> FittedScaler:
     """Maximum-likelihood exponent per column for Yeo-Johnson or Box-Cox.
 
     The profile log-likelihood ``-n/2 ln var(psi) + (lambda - 1) * S`` is
     evaluated on a grid of exponents for all columns in one grouped
     aggregate (the small grid is broadcast to the stacked measures), then the
-    grid is narrowed around the best point (or moved, when the best point is
+    grid is narrowed around the best point (or widened, when the best point is
     at an end) until its spacing is below ``tolerance``. The stacked input is
     persisted for the few passes and released afterwards.
     """
@@ -378,19 +379,20 @@ def fit_power(
         intervals = {c: (-2.0, 2.0) for c in cols if base[f"n__{c}"]}
         best: dict[str, float] = {}
         active = dict(intervals)
-        for _round in range(60):
-            if not active:
-                break
+        # For values of one sign, relative to their geometric mean exp(s / n).
+        simple = {c: kind == BOX_COX or base[f"min__{c}"] >= 0 for c in active}
+        center = {c: math.exp(base[f"s__{c}"] / base[f"n__{c}"]) if simple[c] else 1.0 for c in active}
+        while active:
             grids = {
                 c: [lo + (hi - lo) * i / (grid_points - 1) for i in range(grid_points)]
                 for c, (lo, hi) in active.items()
             }
             # columns x grid points rows, a size known here: safe to broadcast
             grid_df = spark.createDataFrame(
-                [(c, i, float(lam), bool(base[f"min__{c}"] >= 0)) for c, grid in grids.items() for i, lam in enumerate(grid)],
-                "column_name string, i int, lam double, nonneg boolean",
+                [(c, i, float(lam), bool(base[f"min__{c}"] >= 0), center[c]) for c, grid in grids.items() for i, lam in enumerate(grid)],
+                "column_name string, i int, lam double, nonneg boolean, center double",
             )
-            spread = _spread_column(kind, F.col("value"), F.col("lam"), F.col("nonneg"))
+            spread = _spread_column(kind, F.col("value"), F.col("lam"), F.col("nonneg"), F.col("center"))
             variances = {
                 (r["column_name"], r["i"]): r["v"]
                 for r in long_df.join(F.broadcast(grid_df), "column_name")
@@ -410,14 +412,14 @@ def fit_power(
                     if var is None or not var > 0 or math.isinf(var):
                         scores.append(-math.inf)
                     else:
-                        scores.append(-n / 2.0 * math.log(var) + (lam - 1.0) * s)
+                        scores.append(-n / 2.0 * math.log(var) + ((0.0 if simple[c] else lam) - 1.0) * s)
                 b = max(range(len(grid)), key=lambda i: (scores[i], -i))
                 lo, hi = active[c]
                 step = (hi - lo) / (grid_points - 1)
                 best[c] = grid[b]
-                if b in (0, len(grid) - 1) and abs(grid[b]) < max_abs_lambda and scores[b] > -math.inf:
+                if b in (0, len(grid) - 1) and scores[b] > -math.inf and step > tolerance:
                     width = hi - lo
-                    nxt[c] = (grid[b] - width / 2.0, grid[b] + width / 2.0)
+                    nxt[c] = (grid[b] - width, grid[b] + width)
                 elif step > tolerance:
                     nxt[c] = (grid[max(b - 1, 0)], grid[min(b + 1, len(grid) - 1)])
             active = nxt

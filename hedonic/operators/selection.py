@@ -65,6 +65,8 @@ def backward_elimination(
         for i, f in enumerate(remaining):
             se = None if fit.se is None else fit.se[i]
             p = t_two_sided_p(fit.coef[i] / se, fit.dof) if se else None
+            if se == 0 and fit.coef[i] != 0:
+                p = 0.0  # a perfect fit leaves no doubt
             pvals.append(1.0 if p is None else float(p))
         worst = max(range(len(remaining)), key=lambda i: (pvals[i], -i))
         if pvals[worst] > alpha:
