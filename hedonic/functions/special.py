@@ -1,97 +1,77 @@
 """Distribution tails for test statistics.
 
-These run on aggregated rows only (a handful of numbers per fitted model or
-test), never on data rows, so plain Python floats are the right tool. The
-regularized incomplete beta function is evaluated by its continued fraction
-(modified Lentz), which gives small tail probabilities directly instead of as
-``1 - cdf``.
+These run on a handful of numbers per fitted model or test, never on data rows.
+The F tail is integrated numerically on a logarithmic scale and divided by the
+integral of the whole density, so no gamma functions of huge arguments cancel:
+tail probabilities hold their relative precision at any number of rows. Student's
+t follows from it, as its square has an F distribution.
 """
 
 from __future__ import annotations
 
 import math
 
-_EPS = 1e-16
-_TINY = 1e-300
-_MAX_ITER = 10_000
-
-
-def _beta_continued_fraction(x: float, a: float, b: float) -> float:
-    qab = a + b
-    qap = a + 1.0
-    qam = a - 1.0
-    c = 1.0
-    d = 1.0 - qab * x / qap
-    if abs(d) < _TINY:
-        d = _TINY
-    d = 1.0 / d
-    h = d
-    for m in range(1, _MAX_ITER + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        if abs(d) < _TINY:
-            d = _TINY
-        c = 1.0 + aa / c
-        if abs(c) < _TINY:
-            c = _TINY
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        if abs(d) < _TINY:
-            d = _TINY
-        c = 1.0 + aa / c
-        if abs(c) < _TINY:
-            c = _TINY
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
+import numpy as np
 
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(24)
 
-def betainc_regularized(x: float, a: float, b: float) -> float:
-    """I_x(a, b), the regularized incomplete beta function."""
-    if x is None or a is None or b is None:
-        return None
-    if math.isnan(x) or a <= 0 or b <= 0:
-        return float("nan")
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (
-        math.lgamma(a + b)
-        - math.lgamma(a)
-        - math.lgamma(b)
-        + a * math.log(x)
-        + b * math.log1p(-x)
-    )
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_continued_fraction(x, a, b) / a
-    return 1.0 - math.exp(log_front) * _beta_continued_fraction(1.0 - x, b, a) / b
 
+def _log_rise(share: float, rest: float, v: np.ndarray) -> np.ndarray:
+    """log(rest + share * exp(v)) for v >= 0, where share + rest = 1."""
+    near = np.log1p(share * np.expm1(np.minimum(v, 30.0)))
+    far = v + math.log(share) + np.log1p(rest / share * np.exp(-np.maximum(v, 30.0)))
+    return np.where(v < 30.0, near, far)
 
-def t_two_sided_p(t: float | None, df: float | None) -> float | None:
-    """Two-sided p-value of Student's t: I(df/(df+t^2); df/2, 1/2)."""
-    if t is None or df is None or df <= 0 or math.isnan(t):
-        return None
-    if math.isinf(t):
-        return 0.0
-    return betainc_regularized(df / (df + t * t), df / 2.0, 0.5)
+
+def _log_drop(share: float, rest: float, v: np.ndarray) -> np.ndarray:
+    """log(share + rest * exp(-v)) for v >= 0; the first form keeps small changes, the second small results."""
+    if rest <= 0.5 or v[-1] < 1.0:
+        return np.log1p(rest * np.expm1(-v))
+    return np.log(share + rest * np.exp(-v))
+
+
+def _beyond(start: float, d1: float, d2: float) -> float:
+    """Integral from ``start`` >= 0 on of the density of log F, relative to its peak at 0.
+
+    The density falls from 0 on, at least exponentially, so panels are added
+    until one no longer counts. Their width follows the density's own scale.
+    """
+    share, rest = d1 / (d1 + d2), d2 / (d1 + d2)
+
+    def density(v: np.ndarray) -> np.ndarray:
+        return np.exp(-0.5 * (d2 * _log_rise(share, rest, v) + d1 * _log_drop(share, rest, v)))
+
+    odds = d1 / d2 * math.exp(min(start, 700.0))
+    fall = 0.5 * abs(d2 * odds - d1) / (1.0 + odds)
+    width = min(1.0, math.sqrt(2.0 / d1 + 2.0 / d2), 1.0 / fall if fall else 1.0)
+    total, left = 0.0, start
+    while True:
+        panel = 0.5 * width * float(_WEIGHTS @ density(left + 0.5 * width * (_NODES + 1.0)))
+        total += panel
+        left += width
+        if panel <= 1e-17 * total:
+            return total
 
 
 def f_upper_tail(f: float | None, d1: float, d2: float) -> float | None:
-    """P(F > f) for an F(d1, d2) variable: I(d2/(d2+d1 f); d2/2, d1/2)."""
+    """P(F > f) for an F(d1, d2) variable."""
     if f is None or d1 <= 0 or d2 <= 0 or math.isnan(f):
         return None
     if math.isinf(f):
         return 0.0
     if f <= 0:
         return 1.0
-    return betainc_regularized(d2 / (d2 + d1 * f), d2 / 2.0, d1 / 2.0)
+    above, below = _beyond(0.0, d1, d2), _beyond(0.0, d2, d1)
+    if f >= 1:
+        return _beyond(math.log(f), d1, d2) / (above + below)
+    return 1.0 - _beyond(-math.log(f), d2, d1) / (above + below)
+
+
+def t_two_sided_p(t: float | None, df: float | None) -> float | None:
+    """Two-sided p-value of Student's t, whose square is an F(1, df) variable."""
+    if t is None or df is None or df <= 0 or math.isnan(t):
+        return None
+    return f_upper_tail(t * t, 1.0, df)
 
 
 def t_quantile(q: float, df: float) -> float | None:
@@ -126,38 +106,33 @@ def chi2_2df_survival(stat: float | None) -> float | None:
 
 
 def skew_z(skew: float, n: int) -> float | None:
-    """Normal score of the sample skewness (D'Agostino 1970 transform)."""
+    """Normal score of the sample skewness (D'Agostino 1970): a Johnson curve with the
+    variance and kurtosis that the skewness of a normal sample of this size has."""
     if n < 8:
         return None
-    y = skew * math.sqrt(((n + 1) * (n + 3)) / (6.0 * (n - 2)))
-    beta2 = (
-        3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3)
-        / ((n - 2.0) * (n + 5) * (n + 7) * (n + 9))
-    )
-    w2 = -1.0 + math.sqrt(2.0 * (beta2 - 1.0))
-    delta = 1.0 / math.sqrt(0.5 * math.log(w2))
-    alpha = math.sqrt(2.0 / (w2 - 1.0))
-    return delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1.0))
+    variance = 6.0 * (n - 2) / ((n + 1) * (n + 3))
+    tails = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    spread = math.sqrt(2.0 * tails - 2.0) - 2.0
+    return math.asinh(skew * math.sqrt(spread / (2.0 * variance))) / math.sqrt(0.5 * math.log1p(spread))
 
 
 def kurtosis_z(kurtosis: float, n: int) -> float | None:
-    """Normal score of the sample kurtosis (Anscombe and Glynn 1983 transform)."""
+    """Normal score of the sample kurtosis (Anscombe and Glynn 1983).
+
+    Its distribution in normal samples is matched, up to the third moment, by the
+    reciprocal of a chi-squared variable, whose cube root is close to normal.
+    """
     if n < 8:
         return None
-    mean = 3.0 * (n - 1) / (n + 1)
-    var = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1.0) * (n + 3) * (n + 5))
-    x = (kurtosis - mean) / math.sqrt(var)
-    sqrt_beta1 = (
-        6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9))
-        * math.sqrt((6.0 * (n + 3) * (n + 5)) / (n * (n - 2) * (n - 3)))
-    )
-    a = 6.0 + 8.0 / sqrt_beta1 * (2.0 / sqrt_beta1 + math.sqrt(1.0 + 4.0 / sqrt_beta1**2))
-    term1 = 1.0 - 2.0 / (9.0 * a)
-    denom = 1.0 + x * math.sqrt(2.0 / (a - 4.0))
-    if denom == 0:
+    variance = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
+    lean = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    freedom = 6.0 + (16.0 + 8.0 * math.hypot(lean, 2.0)) / lean**2
+    standard = (kurtosis - 3.0 * (n - 1) / (n + 1)) / math.sqrt(variance)
+    reciprocal = 1.0 + standard * math.sqrt(2.0 / (freedom - 4.0))
+    if reciprocal == 0:
         return None
-    term2 = math.copysign(abs((1.0 - 2.0 / a) / abs(denom)) ** (1.0 / 3.0), denom)
-    return (term1 - term2) / math.sqrt(2.0 / (9.0 * a))
+    unit = 2.0 / (9.0 * freedom)
+    return (1.0 - unit - math.cbrt((1.0 - 2.0 / freedom) / reciprocal)) / math.sqrt(unit)
 
 
 def omnibus_k2(skew: float, kurtosis: float, n: int) -> float | None:

@@ -48,13 +48,13 @@ def train_test_split(
     aggregate eagerly; the labelled rows are returned lazily.
     """
     cols = list(columns or df.columns)
-    hashed = df.withColumn("_h", split_hash(cols, seed))
+    hashed = materialize(df.withColumn("_h", split_hash(cols, seed)))
     n = hashed.count()
     k = int(math.floor(ratio * n))
     if k <= 0:
-        return df.withColumn(label, F.lit(TEST))
+        return hashed.drop("_h").withColumn(label, F.lit(TEST))
     if k >= n:
-        return df.withColumn(label, F.lit(TRAIN))
+        return hashed.drop("_h").withColumn(label, F.lit(TRAIN))
     cut = order_statistic(hashed, "_h", k - 1, n, accuracy)
     below = hashed.where(F.col("_h") < F.lit(cut)).count()
     take = k - below  # copies at the cut-off that go to train, at least 1

@@ -34,8 +34,8 @@ from hedonic.operators.split import train_test_split as _split
 from hedonic.plans import cohort, modeling
 from hedonic.plans.tax_report import county_tax_report as _tax_report
 from hedonic.plans.tax_report import write_report
-from hedonic.session import materialize, maybe_run_folder, run_folder
-from hedonic.sources.sinks import read_current, write_version
+from hedonic.session import materialize, output_folder
+from hedonic.sources.sinks import MissingTableError, read_current, write_version
 from hedonic.sources import schemas
 from hedonic.sources import tables
 from hedonic.streaming.sales_stream import (
@@ -71,6 +71,11 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return cohort.clean_cohort(_parcels(spark, folder), _sales(spark, folder))
 
 
+def _measure(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    """One measure of the clean cohort, kept for several passes."""
+    return materialize(_clean(spark, folder).select(column))
+
+
 def _rates(spark: SparkSession, folder: str) -> DataFrame:
     return cohort.county_tax_rates(_parcels(spark, folder), _sales(spark, folder))
 
@@ -134,13 +139,10 @@ def cohort_join_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def county_tax_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The report, written as a table below the shared folder when the session has one."""
-    report = _tax_report(materialize(_rates(spark, folder)))
-    out = maybe_run_folder(spark, "county_tax_report")
-    if not out:
-        return report
-    write_report(report, f"{out}/report")
-    return read_current(spark, f"{out}/report")
+    """The report, written as a table that every run replaces whole."""
+    out = output_folder(spark, folder, "county_tax_report")
+    write_report(_tax_report(materialize(_rates(spark, folder))), out)
+    return read_current(spark, out)
 
 
 def approx_county_tax_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,12 +175,12 @@ def land_use_value_summary(spark: SparkSession, folder: str) -> DataFrame:
         land_use=None,
     )
     key = "propertylandusetypeid"
-    rows = joined.select(
+    rows = materialize(joined.select(
         key,
         "parcelid",
         missing_as_null("taxvaluedollarcnt").alias("_value"),
         tax_rate().alias("_rate"),
-    )
+    ))
     agg = rows.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_sales"),
         F.count_distinct("parcelid").alias("n_parcels"),
@@ -356,19 +358,20 @@ def bedroom_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def finished_area_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return bins.histogram(materialize(_clean(spark, folder)), "calculatedfinishedsquarefeet", 70)
+    return bins.histogram(_measure(spark, folder, "calculatedfinishedsquarefeet"), "calculatedfinishedsquarefeet", 70)
 
 
 def lot_size_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return bins.histogram(materialize(_clean(spark, folder)), "lotsizesquarefeet", 100)
+    return bins.histogram(_measure(spark, folder, "lotsizesquarefeet"), "lotsizesquarefeet", 100)
 
 
 def finished_area_binned_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return bins.binned_counts(materialize(_clean(spark, folder)), "calculatedfinishedsquarefeet", 70, closed=bins.RIGHT)
+    area = "calculatedfinishedsquarefeet"
+    return bins.binned_counts(_measure(spark, folder, area), area, 70, closed=bins.RIGHT)
 
 
 def lot_size_modal_bin(spark: SparkSession, folder: str) -> DataFrame:
-    counts = bins.binned_counts(materialize(_clean(spark, folder)), "lotsizesquarefeet", 100, closed=bins.RIGHT)
+    counts = bins.binned_counts(_measure(spark, folder, "lotsizesquarefeet"), "lotsizesquarefeet", 100, closed=bins.RIGHT)
     return bins.modal_bin(counts)
 
 
@@ -416,13 +419,10 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scaled_by(kind: str, spark: SparkSession, folder: str, columns=MEASURES) -> DataFrame:
-    """Fit a scaler on the clean cohort and scale it; the parameters are kept
-    beside the run when the session names a shared folder."""
+    """Fit a scaler on the clean cohort, keep its parameters and scale the cohort."""
     clean = materialize(_clean(spark, folder))
     scaler = scaling.fit(clean, list(columns), kind)
-    out = maybe_run_folder(spark, f"{kind}_scale")
-    if out:
-        scaler.save(spark, f"{out}/scaler")
+    scaler.save(spark, f"{output_folder(spark, folder, f'{kind}_scale')}/scaler")
     return scaler.transform(clean).select(*KEYS, *columns)
 
 
@@ -455,28 +455,26 @@ def box_cox_scale(spark: SparkSession, folder: str) -> DataFrame:
 def approx_robust_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Robust-scaling parameters from sketched quartiles (rank error < 1%).
 
-    The fitted scaler is saved beside the run when the session names a shared
-    folder, for later scaling and inversion.
+    Keeps the fitted scaler, for later scaling and inversion, and writes the
+    scaled cohort as the table ``rows`` beside it.
     """
-    clean = _clean(spark, folder)
+    clean = materialize(_clean(spark, folder))
     params = scaling.robust_parameters(clean, MEASURES, exact=False, accuracy=10_000)
     params = spark.createDataFrame(params.collect(), params.schema)
-    out = maybe_run_folder(spark, "approx_robust_scale")
-    if out:
-        scaler = scaling.FittedScaler(
-            scaling.ROBUST,
-            {r["column_name"]: {"q25": r["q25"], "median": r["median"], "q75": r["q75"], "iqr": r["iqr"]}
-             for r in params.collect()},
-        )
-        scaler.save(spark, f"{out}/scaler")
+    scaler = scaling.FittedScaler(
+        scaling.ROBUST,
+        {r["column_name"]: {"q25": r["q25"], "median": r["median"], "q75": r["q75"], "iqr": r["iqr"]}
+         for r in params.collect()},
+    )
+    out = output_folder(spark, folder, "approx_robust_scale")
+    scaler.save(spark, f"{out}/scaler")
+    write_version(scaler.transform(clean), f"{out}/rows")
     return params
 
 
 def split_robust_scale(spark: SparkSession, folder: str) -> DataFrame:
     scaled, scaler = modeling.split_and_scale(_clean(spark, folder))
-    out = maybe_run_folder(spark, "split_robust_scale")
-    if out:
-        scaler.save(spark, f"{out}/scaler")
+    scaler.save(spark, f"{output_folder(spark, folder, 'split_robust_scale')}/scaler")
     return scaled.select(*KEYS, "split", *MEASURES)
 
 
@@ -484,18 +482,16 @@ def inverse_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Scale the clean cohort four ways and map each back from its stored parameters.
 
     Each fitted scaler is saved and loaded back before inverting, so the
-    inversion uses nothing but the stored parameters (kept in memory when the
-    session names no shared folder).
+    inversion uses nothing but the stored parameters.
     """
     clean = materialize(_clean(spark, folder))
-    out = maybe_run_folder(spark, "inverse_scale")
+    out = output_folder(spark, folder, "inverse_scale")
     parts = []
     for kind in (scaling.STANDARD, scaling.MINMAX, scaling.ROBUST, scaling.YEO_JOHNSON):
         scaler = scaling.fit(clean, MEASURES, kind)
         scaled = scaler.transform(clean)
-        if out:
-            scaler.save(spark, f"{out}/{kind}")
-            scaler = scaling.FittedScaler.load(spark, f"{out}/{kind}")
+        scaler.save(spark, f"{out}/{kind}")
+        scaler = scaling.FittedScaler.load(spark, f"{out}/{kind}")
         back = scaler.inverse_transform(scaled)
         parts.append(back.select(F.lit(kind).alias("scaler"), *KEYS, *MEASURES))
     out = parts[0]
@@ -507,8 +503,23 @@ def inverse_scale(spark: SparkSession, folder: str) -> DataFrame:
 # -- models -----------------------------------------------------------------------
 
 
+def _model_path(spark: SparkSession, folder: str) -> str:
+    return output_folder(spark, folder, "ols_fit")
+
+
+def _saved_model(spark: SparkSession, folder: str) -> LinearModel:
+    """The model that ``ols_fit`` saved last; that job runs first if it never has."""
+    try:
+        return LinearModel.load(spark, _model_path(spark, folder))
+    except MissingTableError:
+        ols_fit(spark, folder)
+        return LinearModel.load(spark, _model_path(spark, folder))
+
+
 def ols_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimates of the intercept model, which is kept for the scoring jobs."""
     fit = fit_ols(_clean(spark, folder), FEATURES, TARGET)
+    fit.model().save(spark, _model_path(spark, folder))
     rows = [("intercept", float(fit.b0), fit.n, fit.rank)]
     rows += [(f, float(b), fit.n, fit.rank) for f, b in zip(FEATURES, fit.coef)]
     return spark.createDataFrame(rows, "term string, estimate double, n bigint, rank int")
@@ -627,7 +638,7 @@ def prediction_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def home_value_model(spark: SparkSession, folder: str) -> DataFrame:
     result = modeling.home_value_model(
-        _clean(spark, folder), output=maybe_run_folder(spark, "home_value_model")
+        _clean(spark, folder), output=output_folder(spark, folder, "home_value_model")
     )
     return result.metrics
 
@@ -638,20 +649,10 @@ def county_home_value_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_value_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit on the clean cohort, save the model, load it back and score all homes.
-
-    Without a shared folder on the session the fitted model is applied as is.
-    """
-    model = fit_ols(_clean(spark, folder), FEATURES, TARGET).model()
-    out = maybe_run_folder(spark, "batch_value_scoring")
-    if out:
-        model.save(spark, f"{out}/model")
-        model = LinearModel.load(spark, f"{out}/model")
-    scores = modeling.score_parcels(_parcels(spark, folder), model)
-    if out:
-        write_version(scores, f"{out}/estimates")
-        return read_current(spark, f"{out}/estimates")
-    return scores
+    """Score all homes with the saved model; every run replaces the table of estimates."""
+    out = output_folder(spark, folder, "batch_value_scoring")
+    write_version(modeling.score_parcels(_parcels(spark, folder), _saved_model(spark, folder)), out)
+    return read_current(spark, out)
 
 
 # -- feature selection -------------------------------------------------------------
@@ -693,46 +694,45 @@ def optimal_feature_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rfe_select(spark: SparkSession, folder: str) -> DataFrame:
-    _c, _s, path = _elimination(spark, folder)
+    """Order in which elimination drops the features, and which ones stay.
+
+    The scaled 80/20 split, reduced to keys and the features that stay, is written
+    as the tables ``train`` and ``test``.
+    """
+    clean, _s, path = _elimination(spark, folder)
     best = path.best_count or 0
     p = len(FEATURES)
     rows = [
         (f, path.drop_order[f], path.drop_coefficient[f], path.drop_order[f] > p - best)
         for f in FEATURES
     ]
+    scaled, _scaler = modeling.split_and_scale(clean)
+    out = output_folder(spark, folder, "rfe_select")
+    for part in ("train", "test"):
+        reduced = scaled.where(F.col("split") == part).select(*KEYS, *[r[0] for r in rows if r[3]])
+        write_version(reduced, f"{out}/{part}")
     return spark.createDataFrame(rows, "feature string, drop_order int, coefficient double, selected boolean")
 
 
-def rfe_reduced_frames(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The robust-scaled train and test rows reduced to keys and the chosen features."""
-    scaled, _scaler = modeling.split_and_scale(_clean(spark, folder))
-    train = scaled.where(F.col("split") == "train")
-    path = recursive_elimination(compute_moments(train, FEATURES, TARGET), FEATURES, TARGET)
-    chosen = [f for f in FEATURES if f in path.kept[path.best_count or len(FEATURES)]]
-    return (
-        train.select(*KEYS, *chosen),
-        scaled.where(F.col("split") == "test").select(*KEYS, *chosen),
-    )
-
-
 # -- streaming --------------------------------------------------------------------
 
 
 def _stream_parts(spark: SparkSession, folder: str, name: str):
-    out = run_folder(spark, name)
-    feed = read_feed_stream(spark, folder, "parcel_transactions.parquet")
+    """Where the stream keeps its table and progress, the parcel roll, and the feed."""
+    out = output_folder(spark, folder, name)
+    feed = read_feed_stream(spark, tables.table_path(folder, "parcel_transactions"))
     return out, _parcels(spark, folder), feed
 
 
 def streaming_cohort_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the cohort ingest over the feed as it stands and return the table."""
+    """Ingest what the feed has gained since the last run and return the whole table."""
     out, parcels, feed = _stream_parts(spark, folder, "streaming_cohort_ingest")
     start_cohort_ingest(parcels, feed, f"{out}/cohort", f"{out}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{out}/cohort")
 
 
 def streaming_county_tax_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the live tax report over the feed as it stands and return the report table."""
+    """Bring the live tax report up to the feed as it stands and return it."""
     out, parcels, feed = _stream_parts(spark, folder, "streaming_county_tax_report")
     start_tax_report(
         parcels, feed, f"{out}/rates", f"{out}/report", f"{out}/checkpoint"
@@ -741,9 +741,8 @@ def streaming_county_tax_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def streaming_value_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and save the intercept model in batch, then score the feed as a stream."""
+    """Score what the feed has gained since the last run with the saved model; returns all scores."""
     out, parcels, feed = _stream_parts(spark, folder, "streaming_value_scoring")
-    fit_ols(_clean(spark, folder), FEATURES, TARGET).model().save(spark, f"{out}/model")
-    model = LinearModel.load(spark, f"{out}/model")
+    model = _saved_model(spark, folder)
     start_value_scoring(parcels, feed, model, f"{out}/scores", f"{out}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{out}/scores")

@@ -1,12 +1,14 @@
 """Session settings and shared output folders.
 
 Jobs that must leave files behind (models, report tables, streaming sinks and
-checkpoints) write below the cluster's shared checkpoint folder, read from the
-session, never to a machine-local temporary folder.
+their progress) write to a fixed place below the folder that the setting
+``spark.hedonic.output.dir`` names, or else below the cluster's shared checkpoint
+folder, never to a machine-local temporary folder.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark import StorageLevel
@@ -19,6 +21,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # checkpoints go once the tables that read them are gone
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -58,9 +62,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/hedonic-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def maybe_run_folder(spark: SparkSession, name: str) -> str | None:
-    """Like ``run_folder``, but None when the session names no shared folder."""
-    return run_folder(spark, name) if checkpoint_dir(spark) else None
+def output_folder(spark: SparkSession, source: str, name: str) -> str:
+    """Where the job ``name`` keeps its outputs for the input tables in ``source``.
+
+    The same on every run, so a rerun replaces a table, a stream resumes, and a
+    later job finds a fitted model. Inputs in another folder have their own outputs.
+    """
+    base = spark.conf.get("spark.hedonic.output.dir", None) or checkpoint_dir(spark)
+    if not base:
+        raise RuntimeError("no place for outputs: set spark.hedonic.output.dir or spark.checkpoint.dir")
+    source = source.rstrip("/")
+    label = f"{source.rsplit('/', 1)[-1]}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
+    return f"{base.rstrip('/')}/hedonic/{label}/{name}"
 
 
 def materialize(df):

@@ -1,14 +1,15 @@
 """Tables that are replaced whole on every run without deleting anything.
 
-A run writes a complete new version below the table's folder
-(``version=<n>``, where a later run has a larger ``n``) and readers take the
-newest complete one. A failed run leaves no complete version behind, so
-readers never see half a table, and nothing a caller points at is ever
+A run writes a new version below the table's folder (``version=<n>``, where a
+later run has a larger ``n``) and, once all of it is there, notes it in the small
+table ``finished`` beside it. Readers take the newest version noted, also when it
+has no rows, so they never see half a table. Nothing a caller points at is ever
 removed; old versions are left for whatever retention the storage applies.
 
 Streaming jobs whose batches may be replayed write each attempt of a batch to
 its own folder (``batch_id=<b>/attempt=<a>``) and read one attempt per batch,
-which makes a replay harmless without deleting the earlier attempt.
+which makes a replay harmless without deleting the earlier attempt. Finished
+attempts are noted in the same way, and only those are read.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,32 +34,47 @@ def write_version(df: DataFrame, path: str, partitions: int | None = None) -> st
     """Write ``df`` as a new complete version of the table at ``path``; returns it."""
     version = new_version()
     out = df.coalesce(partitions) if partitions else df
-    out.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/version={version}")
+    base = path.rstrip("/")
+    out.write.mode("errorifexists").parquet(f"{base}/version={version}")
+    _note_finished(df.sparkSession, base, "version string", (version,))
     return version
 
 
+def _note_finished(spark: SparkSession, base: str, schema: str, row: tuple) -> None:
+    spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{base}/finished")
+
+
+class MissingTableError(FileNotFoundError):
+    """No run has finished writing the table yet."""
+
+
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete version of the table at ``path``, without its version column."""
     base = path.rstrip("/")
-    all_versions = spark.read.option("basePath", base).parquet(f"{base}/version=*")
-    newest = all_versions.select(F.max("version")).first()[0]
-    return all_versions.where(F.col("version") == F.lit(newest)).drop("version")
+    try:
+        newest = spark.read.schema("version string").parquet(f"{base}/finished").agg(F.max("version")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        newest = None
+    if newest is None:
+        raise MissingTableError(f"no finished version of a table at {base}")
+    return spark.read.parquet(f"{base}/version={newest}")
 
 
 def write_attempt(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one attempt of a stream batch to a folder of its own."""
     attempt = new_version()
-    df.write.mode("errorifexists").parquet(
-        f"{path.rstrip('/')}/batch_id={int(batch_id)}/attempt={attempt}"
-    )
+    base = path.rstrip("/")
+    df.write.mode("errorifexists").parquet(f"{base}/batch_id={int(batch_id)}/attempt={attempt}")
+    _note_finished(df.sparkSession, base, "batch_id bigint, attempt string", (int(batch_id), attempt))
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Every batch written by ``write_attempt``, each from exactly one complete attempt.
 
-    ``schema`` is the DDL of the data columns. The chosen attempt per batch
-    (the earliest) comes from an aggregate over the partition columns, one row
-    per batch, joined back on the batch id.
+    ``schema`` is the DDL of the data columns. The chosen attempt per batch is
+    the earliest finished one, a row per batch, joined back on the batch id.
     """
     base = path.rstrip("/")
     rows = (
@@ -65,6 +82,7 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
         .option("basePath", base)
         .parquet(f"{base}/batch_id=*/attempt=*")
     )
-    chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("_first"))
+    finished = spark.read.schema("batch_id bigint, attempt string").parquet(f"{base}/finished")
+    chosen = finished.groupBy("batch_id").agg(F.min("attempt").alias("_first"))
     kept = rows.join(chosen, "batch_id").where(F.col("attempt") == F.col("_first"))
     return kept.drop("batch_id", "attempt", "_first")

@@ -39,23 +39,22 @@ FEED_COLUMNS = ["id", "transactiondate", "recorded_at"]
 
 def read_feed_stream(
     spark: SparkSession,
-    folder: str,
-    file_pattern: str = "*.parquet",
+    path: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Feed files in ``folder`` whose names match ``file_pattern``, as a stream.
+    """The feed table at ``path``, a file or a folder of part files, as a stream.
 
     Files are read with the declared schema, oldest first; a file that lands
     in the folder later is read by a later batch.
     """
     reader = (
         spark.readStream.schema(schemas.PARCEL_TRANSACTIONS)
-        .option("pathGlobFilter", file_pattern)
         .option("latestFirst", "false")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
-    return reader.parquet(folder)
+    # Spark streams a plain path only if it is a folder, but a pattern also if it matches one file.
+    return reader.parquet(f"{path.rstrip('/')[:-1]}[{path.rstrip('/')[-1]}]")
 
 
 def cohort_stream(parcels: DataFrame, feed: DataFrame) -> DataFrame:
