@@ -25,9 +25,13 @@ def text_words(text: str) -> Column:
 
 
 def fit_topics(docs: DataFrame, *, topics: int = 8, sample: int = 4_000, terms: int = 256, text: str = "text") -> PipelineModel | None:
-    """Groups of documents with similar words, fitted on `sample` documents picked by a hash of their text; None if no
-    document has a text."""
-    picked = docs.select(F.xxhash64(text).alias("h"), text).where(F.col(text).isNotNull()).orderBy("h").limit(sample)
+    """Groups of documents with similar words, fitted on `sample` different texts, those with the lowest hashes; None if
+    no document has a text."""
+    hashed = docs.select(F.xxhash64(text).alias("h"), text).where(F.col(text).isNotNull())
+    different = hashed.select(F.approx_count_distinct("h")).first()[0]
+    # Only about twice as many texts as needed leave the scan, however many there are.
+    low = F.shiftrightunsigned("h", 11) / F.lit(float(1 << 53)) <= 2 * sample / max(different, 1)
+    picked = hashed.where(low).dropDuplicates(["h"]).orderBy(F.shiftrightunsigned("h", 11), "h").limit(sample)
     words = picked.select(text_words(text).alias("words")).persist()
     if words.isEmpty():
         return None
