@@ -1,6 +1,6 @@
-"""Binned counts and histograms, the tables behind the study's charts.
+"""Binned counts and histograms, the tables behind bar charts.
 
-Two closing rules are supported, matching the two tools the study used:
+Two closing rules are supported, matching two common plotting and table tools:
 
 * ``right``: k equal-width bins ``(e_i, e_{i+1}]`` with the first edge lowered
   by 0.1% of the range (frequency tables of binned values);

@@ -1,6 +1,6 @@
 """Box plots, kernel density curves and pair-grid counts as tables.
 
-Each is the data behind a chart of the study, computed on Spark: the chart
+Each is the data behind a chart, computed on Spark: the chart
 itself is left to whatever draws it.
 """
 

@@ -1,10 +1,10 @@
-"""The study cohort: sales of single-family homes in the sale period.
+"""The cohort: sales of single-family homes in the sale period.
 
 An inner equi-join of the sale feed and the parcel roll on ``parcelid``. Both
 filters sit on unmodified columns of the scans, so Catalyst pushes them into
 the Parquet readers; only the columns a job uses are read. Nothing is
 deduplicated: a resale or a re-delivered record gives another row, exactly as
-the study's SQL join does.
+a plain SQL join does.
 """
 
 from __future__ import annotations

@@ -3,7 +3,7 @@
 Each job takes a session and the folder with ``parcels.parquet``,
 ``parcel_transactions.parquet`` and ``land_use_types.parquet`` and returns a
 DataFrame. They compose the operators of :mod:`hedonic.operators` with the
-study's choices: the cohort of single-family sales in May and June 2017, its
+usual choices: the cohort of single-family sales in May and June 2017, its
 five measures (four features and assessed value as target), an 80/20 split
 with seed 123, robust scaling, and the mean baseline.
 """
@@ -227,7 +227,7 @@ def tax_rate_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales of the whole feed per calendar month, to place the study period in its year.
+    """Sales of the whole feed per calendar month, to place the cohort's period in its year.
 
     One row per month with a dated sale: month (first day), feed_rows (copies
     counted), parcels (distinct parcelid), matched (rows whose parcel is on

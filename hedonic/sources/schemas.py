@@ -52,7 +52,7 @@ LAND_USE_TYPES = T.StructType(
 # Land-use code of a single-family home.
 SINGLE_FAMILY = 261
 
-# Sale period of the study, both ends included.
+# Sale period of the cohort, both ends included.
 PERIOD_START = "2017-05-01"
 PERIOD_END = "2017-06-30"
 

@@ -305,6 +305,26 @@ def test_home_value_model_matches_refit(spark, small_dir):
     assert 1 <= got["train"]["n_features"] <= 4
 
 
+def test_home_value_errors_equal_a_refit_in_dollars(spark, small_dir):
+    from hedonic.operators.split import train_test_split
+    from hedonic.plans.modeling import home_value_model
+
+    cohort = jobs.clean_cohort(spark, small_dir)
+    rows = train_test_split(cohort, 0.8, 123).toPandas()
+    chosen = home_value_model(cohort).selected
+    got = {r["split"]: r for r in jobs.home_value_model(spark, small_dir).collect()}
+    train = rows[rows["split"] == "train"]
+    design = lambda part: np.column_stack([np.ones(len(part)), part[chosen].to_numpy()])
+    coefficients = np.linalg.lstsq(design(train), train[TARGET].to_numpy(), rcond=None)[0]
+    for name, part in rows.groupby("split"):
+        actual = part[TARGET].to_numpy()
+        errors = design(part) @ coefficients - actual
+        assert got[name]["n"] == len(part)
+        assert got[name]["rmse"] == pytest.approx(np.sqrt((errors**2).mean()), rel=1e-6)
+        assert got[name]["baseline_rmse"] == pytest.approx(np.sqrt(((train[TARGET].mean() - actual) ** 2).mean()), rel=1e-6)
+        assert got[name]["r2"] == pytest.approx(1 - (errors**2).mean() / actual.var(), abs=1e-6)
+
+
 def test_durbin_watson_with_a_hot_key_and_copies(spark):
     from hedonic.operators.diagnostics import durbin_watson
 
