@@ -88,10 +88,10 @@ def kernel_density(
     """Gaussian kernel density per group on an evenly spaced grid.
 
     Bandwidth ``h = s * n^(-1/5)`` (Scott's rule, s the sample deviation);
-    the grid runs from ``min - cut*h`` to ``max + cut*h``. Each row is spread
-    over the grid inside its task and the sums are partially aggregated, so
-    the shuffle carries ``groups * points`` partial sums per task. Groups with
-    fewer than two values or no spread give no rows.
+    the grid runs from ``min - cut*h`` to ``max + cut*h``. Equal values count
+    once, with their number as weight, and every grid point is a sum of its
+    own, so rows are never multiplied and a task hands on one row per group.
+    Groups with fewer than two values or no spread give no rows.
     """
     v = missing_as_null(F.col(value).cast("double"))
     rows = df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull())
@@ -105,25 +105,18 @@ def kernel_density(
     stats = stats.where((F.col("_n") >= 2) & (F.col("_s") > 0)).select(
         *by, "_n", h.alias("_h"), (F.col("_lo") - cut * h).alias("_x0"), (F.col("_hi") + cut * h).alias("_x1")
     )
-    j = with_group_stats(rows, stats, by)
-    i = F.col("point")
-    x = F.col("_x0") + i * ((F.col("_x1") - F.col("_x0")) / (points - 1))
-    z = (x - F.col("_v")) / F.col("_h")
-    spread = j.select(*by, "_n", "_h", "_x0", "_x1", "_v", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    sums = spread.groupBy(*by, "point").agg(
-        F.sum(F.exp(-0.5 * z * z)).alias("_k"),
-        F.first("_n").alias("_n"),
-        F.first("_h").alias("_h"),
-        F.first("_x0").alias("_x0"),
-        F.first("_x1").alias("_x1"),
+    weights = rows.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_w"))
+    grid = [F.col("_x0") + i * ((F.col("_x1") - F.col("_x0")) / (points - 1)) for i in range(points)]
+    z = [(x - F.col("_v")) / F.col("_h") for x in grid]
+    sums = with_group_stats(weights, stats, by).groupBy(*by, "_n", "_h", "_x0", "_x1").agg(
+        *[F.sum(F.col("_w") * F.exp(-0.5 * zi * zi)).alias(f"_k{i}") for i, zi in enumerate(z)]
     )
     norm = F.col("_n") * F.col("_h") * math.sqrt(2.0 * math.pi)
-    return sums.select(
-        *by,
-        F.col("point").cast("int").alias("point"),
-        x.alias("x"),
-        (F.col("_k") / norm).alias("density"),
-    )
+    curve = [
+        F.struct(F.lit(i).alias("point"), x.alias("x"), (F.col(f"_k{i}") / norm).alias("density"))
+        for i, x in enumerate(grid)
+    ]
+    return sums.select(*by, F.inline(F.array(*curve)))
 
 
 def pair_grid_counts(df: DataFrame, columns: Sequence[str], k: int = 10) -> DataFrame:

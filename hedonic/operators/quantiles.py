@@ -108,7 +108,7 @@ def _bracket_table(df: DataFrame, gcols: list[str], v: Column, targets, accuracy
     )
 
 
-def _running_counts(inside: DataFrame, gcols: list[str]) -> DataFrame:
+def running_counts(inside: DataFrame, gcols: list[str]) -> DataFrame:
     """Add ``_cum``, the running count of ``_c`` in ``_vk`` order within each (group, j).
 
     A window over a whole (group, j) would rank a heavy group's slice in one
@@ -209,7 +209,7 @@ def rank_values(
         "_c",
         F.explode(F.filter("_br", lambda b: (vk >= b["lo"]) & (vk <= b["hi"]))).alias("_b"),
     ).select(*gcols, F.col("_b.j").alias("j"), "_vk", "_c")
-    inside = _running_counts(inside, gcols)
+    inside = running_counts(inside, gcols)
     inside = _left_join(inside, outside.select(*keys, "_below"), keys)
     inside = inside.withColumn("_end", F.coalesce(F.col("_below"), F.lit(0)) + F.col("_cum") - 1)
     inside = null_safe_join(inside, targets_df.select(*keys, "pos"), keys)

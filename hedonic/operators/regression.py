@@ -92,6 +92,14 @@ def compute_grouped_moments(
     return {tuple(r[b] for b in by): _moments_from_row(r, names) for r in rows}
 
 
+def pooled_moments(groups: DataFrame, names: Sequence[str]) -> Moments:
+    """Overall means, and covariances around each group's own means, from a row of ``moment_columns`` per group."""
+    total = F.sum("_n")
+    figures = [c for c in groups.columns if c[:2] in ("_m", "_c")]
+    row = groups.agg(total.alias("_n"), *[(F.sum(F.col("_n") * F.col(c)) / total).alias(c) for c in figures]).first()
+    return _moments_from_row(row, names)
+
+
 @dataclass
 class OlsFit:
     """A least-squares fit with its inference."""

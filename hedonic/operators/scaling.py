@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedonic.functions.columns import missing_as_null
-from hedonic.operators.quantiles import DEFAULT_ACCURACY, column_quantiles, stack_measures
+from hedonic.operators.quantiles import DEFAULT_ACCURACY, column_quantiles
 from hedonic.sources.sinks import read_current, write_version
 
 STANDARD = "standard"
@@ -310,8 +310,7 @@ def box_cox_inverse(z: Column, lam: float) -> Column:
 def _spread_column(kind: str, x: Column, lam: Column, nonnegative: Column, center: Column) -> Column:
     """A column whose population variance equals var(psi) times a known factor.
 
-    The exponent and whether the column is non-negative are columns, so one
-    aggregate serves a whole grid of exponents. For non-negative input the
+    For non-negative input the
     ``- 1`` and the division by lambda are left out (variance is
     shift-invariant), which avoids cancellation when lambda is strongly
     negative, and values are taken relative to ``center``, their geometric mean,
@@ -343,17 +342,17 @@ def fit_power(
     df: DataFrame,
     columns: Sequence[str],
     kind: str = YEO_JOHNSON,
-    grid_points: int = 41,
-    tolerance: float = 1e-7,
+    grid_points: int = 17,
+    tolerance: float = 2e-4,
 ) -> FittedScaler:
     """Maximum-likelihood exponent per column for Yeo-Johnson or Box-Cox.
 
     The profile log-likelihood ``-n/2 ln var(psi) + (lambda - 1) * S`` is
-    evaluated on a grid of exponents for all columns in one grouped
-    aggregate (the small grid is broadcast to the stacked measures), then the
-    grid is narrowed around the best point (or widened, when the best point is
-    at an end) until its spacing is below ``tolerance``. The stacked input is
-    persisted for the few passes and released afterwards.
+    evaluated on a grid of exponents, one plain aggregate for each, in one job
+    for all columns. The grid is narrowed around the best point (or widened,
+    when the best point is at an end) until its spacing is below ``tolerance``;
+    the peak of the parabola through the best three points is then the exponent.
+    The input is persisted for the few passes and released afterwards.
     """
     cols = list(columns)
     clean = df.select(*[missing_as_null(F.col(c).cast("double")).alias(c) for c in cols])
@@ -373,8 +372,7 @@ def fit_power(
                 raise NonPositiveInputError(
                     f"box-cox needs strictly positive values; column {c!r} has minimum {mn}"
                 )
-    spark = df.sparkSession
-    long_df = stack_measures(clean, cols).persist()
+    clean = clean.persist()
     try:
         intervals = {c: (-2.0, 2.0) for c in cols if base[f"n__{c}"]}
         best: dict[str, float] = {}
@@ -387,19 +385,13 @@ def fit_power(
                 c: [lo + (hi - lo) * i / (grid_points - 1) for i in range(grid_points)]
                 for c, (lo, hi) in active.items()
             }
-            # columns x grid points rows, a size known here: safe to broadcast
-            grid_df = spark.createDataFrame(
-                [(c, i, float(lam), bool(base[f"min__{c}"] >= 0), center[c]) for c, grid in grids.items() for i, lam in enumerate(grid)],
-                "column_name string, i int, lam double, nonneg boolean, center double",
-            )
-            spread = _spread_column(kind, F.col("value"), F.col("lam"), F.col("nonneg"), F.col("center"))
-            variances = {
-                (r["column_name"], r["i"]): r["v"]
-                for r in long_df.join(F.broadcast(grid_df), "column_name")
-                .groupBy("column_name", "i")
-                .agg(F.var_pop(spread).alias("v"))
-                .collect()
-            }
+            spreads = [
+                F.var_pop(_spread_column(kind, F.col(c), F.lit(lam), F.lit(base[f"min__{c}"] >= 0), F.lit(center[c])))
+                for c, grid in grids.items()
+                for lam in grid
+            ]
+            points = [(c, i) for c, grid in grids.items() for i in range(len(grid))]
+            variances = dict(zip(points, clean.agg(*spreads).first()))
             nxt = {}
             for c, grid in grids.items():
                 n = base[f"n__{c}"]
@@ -422,9 +414,14 @@ def fit_power(
                     nxt[c] = (grid[b] - width, grid[b] + width)
                 elif step > tolerance:
                     nxt[c] = (grid[max(b - 1, 0)], grid[min(b + 1, len(grid) - 1)])
+                elif 0 < b < len(grid) - 1:
+                    left, top, right = scores[b - 1 : b + 2]
+                    bend = left - 2.0 * top + right
+                    if math.isfinite(bend) and bend < 0:
+                        best[c] += step * (left - right) / (2.0 * bend)
             active = nxt
     finally:
-        long_df.unpersist()
+        clean.unpersist()
     params = {c: {"lambda": best.get(c)} for c in cols}
     return FittedScaler(kind, params)
 

@@ -178,7 +178,7 @@ def home_value_model(
         base = output.rstrip("/")
         write_version(predictions, f"{base}/test_predictions")
         scaler.save(spark, f"{base}/scaler")
-        model.meta = {"scaled": True, "selected": selected}
+        model.meta = {"scaled": True, "selected": selected, "train_mean": float(fit.mean_y)}
         model.save(spark, f"{base}/model")
         write_version(metrics, f"{base}/metrics", partitions=1)
     return HomeValueResult(metrics, predictions, scaler, model, selected)
