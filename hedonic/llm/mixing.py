@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hedonic.functions.joins import bounded_broadcast
+from hedonic.session import materialize
 
 WORDS = r"[\x20\x09-\x0D]+"
 
@@ -24,21 +25,21 @@ def text_words(text: str) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), WORDS), lambda w: w != "")
 
 
-def fit_topics(docs: DataFrame, *, topics: int = 8, sample: int = 4_000, terms: int = 256, text: str = "text") -> PipelineModel | None:
-    """Groups of documents with similar words, fitted on `sample` different texts, those with the lowest hashes; None if
-    no document has a text."""
-    hashed = docs.select(F.xxhash64(text).alias("h"), text).where(F.col(text).isNotNull())
-    different = hashed.select(F.approx_count_distinct("h")).first()[0]
-    # Only about twice as many texts as needed leave the scan, however many there are.
-    low = F.shiftrightunsigned("h", 11) / F.lit(float(1 << 53)) <= 2 * sample / max(different, 1)
-    picked = hashed.where(low).dropDuplicates(["h"]).orderBy(F.shiftrightunsigned("h", 11), "h").limit(sample)
-    words = picked.select(text_words(text).alias("words")).persist()
-    if words.isEmpty():
+def fit_topics(docs: DataFrame, *, topics: int = 8, terms: int = 256, text: str = "text") -> PipelineModel | None:
+    """Groups of documents with similar words, fitted on all texts; None if no document has one.
+
+    Equal texts count once, so a text with many copies does not make a topic of its own.
+    """
+    words = docs.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("h"), text_words(text).alias("words"))
+    counting = HashingTF(numFeatures=terms, inputCol="words", outputCol="tf")
+    # The counts are small beside the texts, and every pass of the fit reads them.
+    counts = materialize(counting.transform(words).select("h", "tf").dropDuplicates(["h"]).select("tf"))
+    if counts.isEmpty():
         return None
-    stages = [HashingTF(numFeatures=terms, inputCol="words", outputCol="tf"), IDF(inputCol="tf", outputCol="idf"), Normalizer(inputCol="idf", outputCol="v")]
-    model = Pipeline(stages=[*stages, KMeans(k=topics, seed=7, maxIter=10, featuresCol="v", predictionCol="topic")]).fit(words)
-    words.unpersist()
-    return model
+    stages = [IDF(inputCol="tf", outputCol="idf"), Normalizer(inputCol="idf", outputCol="v")]
+    fitted = Pipeline(stages=[*stages, KMeans(k=topics, seed=7, maxIter=10, featuresCol="v", predictionCol="topic")]).fit(counts)
+    counts.unpersist()
+    return PipelineModel([counting, *fitted.stages])
 
 
 def describe(docs: DataFrame, topics: PipelineModel | None, *, text: str = "text") -> DataFrame:

@@ -56,6 +56,12 @@ def test_raked_weights_meet_every_target(spark):
         assert all(abs(got[k] - v**0.5 / total) < 1e-3 for k, v in sizes.items())
 
 
+def test_topics_are_fitted_on_all_texts(spark):
+    rows = [(k, f"w{k % 7} number{k}" if k >= 3 else f"rare{k}") for k in range(5000)] + [(9000, "rare0"), (9001, None)]
+    model = mixing.fit_topics(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert model.stages[1].numDocs == 5000 and sum(model.stages[-1].summary.clusterSizes) == 5000
+
+
 def test_mixing_an_empty_corpus(spark):
     none = spark.createDataFrame([], "doc_id long, source string, lang string, text string")
     described = mixing.describe(none, mixing.fit_topics(none))
