@@ -20,13 +20,16 @@ STRONG = (
     ("access", r"AKIA[A-Z0-9]{12,}", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 )
+#: A weak part's name starts a word or follows an underscore, as in DB_USER, and may end with a quote, as in JSON.
+IDENTIFIER = r"""(?:\b|(?<=_))(?:user|user_?name|login|account|client_?id|access_?key_?id)["']?\x20*[:=]"""
+VALUE = r"""(?:\b|(?<=_))(?:pass|passphrase|pwd|(?:(?:secret_?)?access_?|private_?|account_?)?key|auth|credentials?|signature)["']?\x20*[:=]"""
 WEAK = (
-    ("identifier", r"""(?i:\b(?:user|username|login|account|client_?id)\x20*[:=]\x20*["']?)([A-Za-z0-9_.@-]+)""", 1, 3),
-    ("value", r"""(?i:\b(?:pass|pwd|key|auth|credentials?|signature)\x20*[:=]\x20*["']?)([A-Za-z0-9+/_.=-]+)""", 1, 6),
+    ("identifier", rf"""(?i:{IDENTIFIER}\x20*["']?)([A-Za-z0-9_.@-]+)""", 1, 3),
+    ("value", rf"""(?i:{VALUE}\x20*["']?)([A-Za-z0-9+/_.=-]+)""", 1, 6),
     ("endpoint", r"""\b[A-Za-z][A-Za-z0-9+.-]{1,20}://[A-Za-z0-9_.-]+(?::[0-9]+)?""", 0, 8),
 )
 #: What a text must hold for any pattern to match: one quick scan spares most texts the others.
-HINT = r"""AKIA|[0-9a-f]{32}|(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|(?i:\b(?:pass|pwd|key|auth|credentials?|signature)\x20*[:=])"""
+HINT = rf"""AKIA|[0-9a-f]{{32}}|(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|(?i:{VALUE})"""
 KINDS = [kind for kind, *_ in (*STRONG, *WEAK)]
 IDENTIFIERS, SECRETS = ("access", "identifier"), ("assign", "hex", "value")
 #: Characters between the starts of parts that belong to one credential.

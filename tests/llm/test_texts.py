@@ -99,6 +99,21 @@ def test_secrets_lie_where_patterns_match_and_weak_parts_need_each_other(spark,
     assert masked[1] == "[SECRET] [SECRET]" and masked[2] == "user: alice7"
 
 
+def test_credentials_of_code_and_settings_are_masked(spark):
+    # Made-up credentials, as settings and code hold them; none was ever valid.
+    value = "Zx9+Qw7/" * 5
+    made_up = [
+        (1, f"aws_access_key_id = AKIAMADEUPMADEUP12\naws_secret_access_key = {value}"),
+        (2, "DB_USER=alice7\nDB_PASS=hunter22x"),
+        (3, '{"user": "alice7", "pwd": "hunter22x"}'),
+        (4, f"{{'accessKeyId': 'MADEUP12MADEUP', 'secretAccessKey': '{value}'}}"),
+        (5, "DB_PASS=hunter22x"),
+    ]
+    masked = {r.doc_id: r.text for r in secret_scan.redact(frame(spark, made_up)).collect()}
+    assert not any(part in masked[k] for k in range(1, 5) for part in (value, "alice7", "hunter22x", "MADEUP"))
+    assert masked[2] == "DB_[SECRET]\nDB_[SECRET]" and masked[5] == made_up[4][1]
+
+
 @pytest.mark.parametrize("most", [repeats.MOST, 2])
 def test_removed_bytes_are_those_of_strings_found_elsewhere(spark, monkeypatch, most):
     monkeypatch.setattr(repeats, "MOST", most)
