@@ -23,10 +23,14 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document, that of the smallest id, of each group with similar word shingles."""
+    """Keeps one document, that of the smallest id, of each group with similar word shingles.
+
+    Ids may repeat, so a document is told by its id and text.
+    """
     classes = similar_sets.similar_classes(docs, run_folder(spark, "shingles")).checkpoint()
-    copies = classes.where("doc_id <> class_id").select("doc_id").distinct()
-    kept = docs.join(bounded_broadcast(copies, 16), "doc_id", "left_anti")
+    copies = classes.where("NOT (doc_id <=> class_id AND text_hash = class_hash)").select(F.col("doc_id").alias("copy_id"), "text_hash").distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("copy_id")) & (F.xxhash64("text") == F.col("text_hash"))
+    kept = docs.join(bounded_broadcast(copies, 24), same, "left_anti")
     repeated = classes.count() > classes.select("doc_id").distinct().count()
     return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept
 

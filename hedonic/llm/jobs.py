@@ -35,7 +35,8 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's class of near copies and its number of links to others."""
-    return similar_sets.similar_classes(read_table(spark, sf_dir, "documents"), run_folder(spark, "shingles"))
+    classes = similar_sets.similar_classes(read_table(spark, sf_dir, "documents"), run_folder(spark, "shingles"))
+    return classes.select("doc_id", "class_id", "n_links")
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -173,17 +173,18 @@ def components(edges: DataFrame) -> DataFrame:
 def similar_classes(
     docs: DataFrame, store: str, *, threshold: float = 0.8, recall: float = 0.999, words: int = 5, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """One row for each row of `docs`: key, class_id and n_links.
+    """One row for each row of `docs`: key, text_hash, class_id, class_hash and n_links.
 
     n_links is the number of other rows whose shingles have a similarity of at least `threshold`, equal texts
-    included. class_id is the smallest key among all rows that links join, directly or by way of others. A text
+    included. class_id is the smallest key among all rows that links join, directly or by way of others, and class_hash
+    the smallest text hash that this key has among them: where keys repeat, only both together name a text. A text
     without words has no links; its class is its own. `store` is a new folder for what is known of each row.
     """
     spark, runs = docs.sparkSession, runs_for(threshold, recall)
     signatures(docs, runs, words=words, key=key, text=text).write.parquet(store)
     table = spark.read.parquet(store)
-    one = F.min(F.struct(F.col(key).alias("key"), "text_hash")).alias("one")  # the row that stands for a set
-    sets = table.where("set_id IS NOT NULL").groupBy("set_id").agg(F.count("*").alias("copies"), F.first("picks").alias("picks"), F.min(key).alias("least_key"), one)
+    one = F.min(F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), "text_hash")).alias("one")  # the row that stands for a set
+    sets = table.where("set_id IS NOT NULL").groupBy("set_id").agg(F.count("*").alias("copies"), F.first("picks").alias("picks"), one)
     sets = sets.checkpoint()
     leaves = _leaves(sets, runs).checkpoint()
     # Runs often bring the same sets together; one group of each kind is enough.
@@ -207,9 +208,10 @@ def similar_classes(
     linked = dealt.mapInPandas(_compare(threshold, runs), "set_id long, links long, least long").checkpoint()
     roots = components(linked.select(F.col("set_id").alias("a"), F.col("least").alias("b")))
     counts = linked.groupBy("set_id").agg(F.sum("links").alias("links"))
-    known = sets.select("set_id", "copies", "least_key").join(counts, "set_id", "left").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+    known = sets.select("set_id", "copies", "one").join(counts, "set_id", "left").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     known = known.withColumn("root", F.coalesce("root", "set_id"))
-    names = known.groupBy("root").agg(F.min("least_key").alias("class_id"))
-    classes = known.join(names, "root").select("set_id", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    result = table.select(key, "set_id").join(classes, "set_id", "left")
-    return result.select(key, F.coalesce(F.when(F.col("set_id").isNotNull(), F.col("class_id")), F.col(key)).alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
+    names = known.groupBy("root").agg(F.min("one").alias("least"))
+    classes = known.join(names, "root").select("set_id", F.col("least.key").alias("class_id"), F.col("least.text_hash").alias("class_hash"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    result = table.select(key, "text_hash", "set_id").join(classes, "set_id", "left")
+    class_id = F.coalesce(F.when(F.col("set_id").isNotNull(), F.col("class_id")), F.col(key)).alias("class_id")
+    return result.select(key, "text_hash", class_id, F.coalesce("class_hash", "text_hash").alias("class_hash"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from hedonic.llm import bpe, quality_rules, repeats, secret_scan, similar_sets, token_files
 from hedonic.llm.jobs import tokenizer_file
 from hedonic.session import run_folder
@@ -148,6 +149,13 @@ def test_similar_documents_are_linked_as_by_comparing_all(spark):
     assert all(r.class_id == r.doc_id for r in found if not r.n_links)
 
 
+def test_one_near_copy_stays_where_ids_repeat(spark):
+    a, b, c = (" ".join(f"{name}{k}" for k in range(80)) for name in "abc")
+    rows = [(1, a), (5, a + " more"), (5, b), (7, c), (7, c + " more"), (None, b + " more"), (8, None)]
+    kept = [r.text for r in corpus_pipeline.drop_near_copies(spark, frame(spark, rows), "").collect()]
+    assert Counter(t and t.removesuffix(" more") for t in kept) == Counter([a, b, c, None]) and {a, b} < set(kept)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = frame(spark, [])
     assert bpe.round_trip(none, tokenizer_file()).isEmpty()
