@@ -74,7 +74,9 @@ def _leaves(sets: DataFrame, runs: int) -> DataFrame:
     found = None
     for depth in range(DEPTH):
         rows = rows.withColumn("leaf", F.xxhash64("leaf", f"p{depth}"))
-        sizes = rows.groupBy("leaf").agg(F.count("*").alias("size"), F.sum(F.shiftright(F.xxhash64("set_id"), 20)).alias("members")).where("size > 1")
+        # Two hashes of the members, as different groups now and then agree in one.
+        members = F.struct(F.sum(F.shiftright(F.xxhash64("set_id"), 20)).alias("sum"), F.bit_xor(F.xxhash64(F.lit(1), "set_id")).alias("xor"))
+        sizes = rows.groupBy("leaf").agg(F.count("*").alias("size"), members.alias("members")).where("size > 1")
         rows = rows.join(sizes, "leaf")
         if not depth:  # one shared passage may bring sets here that have little else in common
             rows = rows.drop("size", "members")

@@ -149,6 +149,12 @@ def test_similar_documents_are_linked_as_by_comparing_all(spark):
     assert all(r.class_id == r.doc_id for r in found if not r.n_links)
 
 
+def test_groups_with_equal_sums_of_hashes_are_told_apart(spark):
+    sets = [(3773, [1] * 3), (4154, [1] * 3), (3180, [2] * 3), (4213, [2] * 3)]  # both pairs have one sum
+    leaves = similar_sets._leaves(spark.createDataFrame(sets, "set_id long, picks array<long>"), 1)
+    assert leaves.select("size", "members").distinct().count() == 2
+
+
 def test_one_near_copy_stays_where_ids_repeat(spark):
     a, b, c = (" ".join(f"{name}{k}" for k in range(80)) for name in "abc")
     rows = [(1, a), (5, a + " more"), (5, b), (7, c), (7, c + " more"), (None, b + " more"), (8, None)]
