@@ -7,11 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hedonic.llm import bpe, metric_tree, mixing, quality_model, quality_rules, repeats, secret_scan, shard_table, similar_sets, token_files
+from hedonic.llm import bpe, metric_tree, mixing, quality_model, quality_rules, repeats, secret_scan, shard_table, similar_sets, token_files, url_filter
 from hedonic.session import run_folder
 
 #: Shards of the production corpus.
 SHARDS = tuple(f"shard-{n:03d}" for n in range(256))
+#: Where crawled pages are wanted, and where not.
+URL_RULES = (
+    url_filter.Rule(True, "org"),
+    url_filter.Rule(False, "example.org", "/es/"),
+    url_filter.Rule(False, "example.org", "/en/1"),
+    url_filter.Rule(True, "com", "/fr/"),
+    url_filter.Rule(False, "com", "/de/"),
+)
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -87,3 +95,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = quality_model.fit(quality_model.labelled_texts(docs, read_table(spark, sf_dir, "labels")))
     scored = quality_model.score(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", quality_model.held_out().alias("held_out"), "score", "predicted")
+
+
+def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether to keep every crawled page, by its URL."""
+    return url_filter.judge(read_table(spark, sf_dir, "pages"), URL_RULES)
