@@ -50,8 +50,8 @@ class Vocabulary:
             self.tokens[i] = token.encode()
         self.words = WordIds(self.encode_words, self.special)
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word, by merging pairs in ascending order of rank over all words at once."""
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some words and their number in each, by merging pairs in ascending order of rank over all words at once."""
         symbol: list[int] = []
         ends = []
         for word in words:
@@ -82,11 +82,9 @@ class Vocabulary:
                         if new not in places:
                             heapq.heappush(active, (merges[new][0], new))
                         places[new].append(at)
-        found, start = [], 0
-        for end in ends:
-            found.append([s for s in symbol[start : end - 1] if s >= 0])
-            start = end
-        return found
+        left_over = np.array(symbol, np.int64)
+        kept = left_over >= 0
+        return left_over[kept], np.diff(np.cumsum(kept)[np.array(ends, np.int64) - 1], prepend=0)
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Ids of each text; none for a null or empty one. Special tokens written in a text get their own ids."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
@@ -19,6 +20,10 @@ from hedonic.functions.joins import bounded_broadcast
 from hedonic.session import materialize
 
 WORDS = r"[\x20\x09-\x0D]+"
+#: Stands for all languages that are too rare for a target of their own.
+RARE = "\x00rare"
+#: Largest factor of a language or topic, and turns between them that follow one pass over the sources.
+MOST, TURNS = 100.0, 10_000
 
 
 def text_words(text: str) -> Column:
@@ -51,74 +56,102 @@ def describe(docs: DataFrame, topics: PipelineModel | None, *, text: str = "text
 
 @dataclass(frozen=True)
 class Mix:
-    """Raked factors: one table row for each source, and one number for each language and topic."""
+    """Raked factors: one table row for each source, and one number for each language and topic.
+
+    `missed` tells, for each language and topic, by how much its share differs from its target; sources meet theirs.
+    """
 
     sources: DataFrame
     langs: dict[str, float]
     topics: dict[int, float]
     scale: float
+    missed: dict[str, dict]
 
 
 def _lookup(factors: dict, key: Column) -> Column:
-    return F.coalesce(F.create_map(*[F.lit(x) for pair in factors.items() for x in pair])[key], F.lit(0.0)) if factors else F.lit(0.0)
+    """The factor of a key; those that are not listed share that of `RARE`."""
+    if not factors:
+        return F.lit(0.0)
+    return F.coalesce(F.create_map(*[F.lit(x) for pair in factors.items() for x in pair])[key], F.lit(factors.get(RARE, 0.0)))
 
 
 def _name(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def rake(cells: DataFrame, *, power: float = 0.8, keep: float = 0.7, rounds: int = 100, tolerance: float = 1e-4) -> Mix:
+def _fitted(table: np.ndarray, factors: tuple[np.ndarray, np.ndarray], wanted: tuple[np.ndarray, np.ndarray], tolerance: float) -> float:
+    """Rakes a table of languages by topics in place, and returns by how much the first turn changed a factor."""
+    first = None
+    for _ in range(TURNS):
+        worst = 0.0
+        for axis in (0, 1):
+            new = np.clip(factors[axis] * wanted[axis] / table.sum(axis=1 - axis), 1 / MOST, MOST)
+            step = new / factors[axis]
+            factors[axis][:] = new
+            table *= step[:, None] if axis == 0 else step
+            worst = max(worst, np.abs(step - 1).max())
+        first = worst if first is None else first
+        if worst < tolerance / 10:
+            break
+    return first
+
+
+def rake(cells: DataFrame, *, power: float = 0.8, keep: float = 0.7, rounds: int = 30, tolerance: float = 1e-4) -> Mix:
     """Fits the factors to cells (source, lang, topic, tokens).
 
     The target share of a source, language or topic is its own share to the power of `power`, rescaled: below 1, large
-    ones shrink and small ones grow. `keep` is the share of all tokens that the drawn documents should have.
+    ones shrink and small ones grow. `keep` is the share of all tokens that the drawn documents should have. Languages
+    with less than a thousandth of all tokens share one target, so a column full of slips stays manageable.
+
+    Not all targets can always hold: a language and a topic that consist of the same documents can't have different
+    shares. Factors therefore stay between 1 / `MOST` and `MOST`; what that leaves open is told in the result.
 
     Sources may be many, so each is one row that holds its languages and topics, and its factor follows from theirs
     within the row. A round returns only sums by language and topic.
     """
+    total = cells.agg(F.sum("tokens")).first()[0]
+    if not total:
+        return Mix(cells.select("source", F.lit(0.0).alias("factor")).limit(0), {}, {}, 0.0, {"lang": {}, "topic": {}})
+    common = [r[0] for r in cells.groupBy("lang").agg(F.sum("tokens").alias("n")).where(F.col("n") * 1000 >= total).collect()]
+    cells = cells.withColumn("lang", F.when(F.col("lang").isin(common), F.col("lang")).otherwise(RARE)).groupBy("source", "lang", "topic").agg(F.sum("tokens").alias("tokens"))
     by_source = cells.groupBy("source").agg(F.collect_list(F.struct("lang", "topic", "tokens")).alias("cells"), F.sum("tokens").alias("own")).persist()
-    total, powered = by_source.agg(F.sum("own"), F.sum(F.pow("own", F.lit(power)))).first()
-    sizes = {k: dict(map(tuple, cells.groupBy(k).agg(F.sum("tokens")).collect())) for k in ("lang", "topic")}
-    target = {k: {x: v**power / sum(n**power for n in s.values()) for x, v in s.items()} for k, s in sizes.items()} if total else {}
-    langs, topics = dict.fromkeys(sizes["lang"], 1.0), dict.fromkeys(sizes["topic"], 1.0)
+    powered = by_source.agg(F.sum(F.pow("own", F.lit(power)))).first()[0]
+    names, wanted = [], []
+    for column in ("lang", "topic"):
+        sizes = sorted(map(tuple, by_source.select(F.explode("cells").alias("x")).groupBy(f"x.{column}").agg(F.sum("x.tokens")).collect()))
+        names.append([x for x, _ in sizes])
+        target = np.array([float(n) ** power for _, n in sizes])
+        wanted.append(target / target.sum())
+    factors = tuple(np.ones(len(x)) for x in names)
+    known = lambda k: dict(zip(names[k], factors[k].tolist(), strict=True))
 
     def weighted() -> DataFrame:
         """Cells with the weight that the present factors give them; target shares of sources hold exactly."""
-        inner = lambda x: _lookup(langs, x["lang"]) * _lookup(topics, x["topic"])
+        inner = lambda x: _lookup(known(0), x["lang"]) * _lookup(known(1), x["topic"])
         base = F.aggregate("cells", F.lit(0.0), lambda a, x: a + x["tokens"] * inner(x))
         factor = F.pow("own", F.lit(power)) / F.lit(powered) / base
         rows = by_source.select("source", factor.alias("factor"), F.explode("cells").alias("x"))
         return rows.select("source", "factor", "x.*", (F.col("factor") * inner(F.col("x"))).alias("weight"))
 
-    for _ in range(rounds if total else 0):
-        table = [tuple(x) for x in weighted().groupBy("lang", "topic").agg(F.sum(F.col("tokens") * F.col("weight"))).collect()]
-        off = 0.0
-        for _ in range(rounds):  # languages and topics are few, so their turns need no further pass
-            worst = 0.0
-            for at, name, factors in ((0, "lang", langs), (1, "topic", topics)):
-                for x, wanted in target[name].items():
-                    step = wanted / sum(row[2] for row in table if row[at] == x)
-                    factors[x] *= step
-                    table = [(*row[:2], row[2] * step) if row[at] == x else row for row in table]
-                    worst = max(worst, abs(step - 1))
-            off = max(off, worst)
-            if worst < tolerance / 10:
-                break
-        if off < tolerance:
+    for _ in range(rounds):
+        table = np.zeros([len(x) for x in names])
+        for lang, topic, share in weighted().groupBy("lang", "topic").agg(F.sum(F.col("tokens") * F.col("weight"))).collect():
+            table[names[0].index(lang), names[1].index(topic)] = share
+        missed = {c: dict(zip(names[k], (table.sum(axis=1 - k) - wanted[k]).tolist(), strict=True)) for k, c in enumerate(("lang", "topic"))}
+        if _fitted(table, factors, wanted, tolerance) < tolerance:
+            break
+
+    # Probabilities end at 1: what such cells can't give, the others do.
+    cells_now, full, scale = weighted().select("tokens", "weight").persist(), -1.0, keep * total
+    while True:
+        capped, rest = cells_now.agg(F.sum(F.when(F.col("weight") * scale >= 1, F.col("tokens")).otherwise(0)), F.sum(F.when(F.col("weight") * scale < 1, F.col("tokens") * F.col("weight")).otherwise(0.0))).first()
+        if capped <= full or not rest:
             break
-    scale = 0.0
-    if total:
-        # Probabilities end at 1: what such cells can't give, the others do.
-        cells_now, full = weighted().select("tokens", "weight").persist(), -1.0
-        scale = keep * total
-        while True:
-            capped, rest = cells_now.agg(F.sum(F.when(F.col("weight") * scale >= 1, F.col("tokens")).otherwise(0)), F.sum(F.when(F.col("weight") * scale < 1, F.col("tokens") * F.col("weight")).otherwise(0.0))).first()
-            if capped <= full or not rest:
-                break
-            full, scale = capped, max(scale, (keep * total - capped) / rest)
-        cells_now.unpersist()
-    sources = weighted().select("source", "factor").distinct() if total else by_source.select("source", F.lit(0.0).alias("factor"))
-    return Mix(sources, langs, topics, scale)
+        full, scale = capped, max(scale, (keep * total - capped) / rest)
+    cells_now.unpersist()
+    sources = materialize(weighted().groupBy("source").agg(F.max("factor").alias("factor")))
+    by_source.unpersist()
+    return Mix(sources, known(0), known(1), scale, missed)
 
 
 def draw(described: DataFrame, mix: Mix, *, key: str = "doc_id", seed: int = 11) -> DataFrame:

@@ -18,7 +18,7 @@ LETTER, DIGIT, SIGN, SPACE = range(4)
 #: What may follow an apostrophe that starts a word.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Characters handled at once, and distinct words remembered by a Python worker; both bound memory only.
-CHUNK_CHARS, REMEMBERED_WORDS = 1_500_000, 1_500_000
+CHUNK_CHARS, REMEMBERED_WORDS = 1_000_000, 1_500_000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -34,9 +34,14 @@ def _kinds() -> np.ndarray:
     return kinds
 
 
-@cache
+_powers = [np.ones(1, np.uint64)] * 2
+
+
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(n, b, np.uint64))]) for b in (_BASE, _INVERSE))
+    """The first n + 1 powers of the base of all hashes, and of its inverse; a worker keeps one copy, of the longest."""
+    if len(_powers[0]) <= n:
+        _powers[:] = [np.concatenate([np.ones(1, np.uint64), np.cumprod(np.full(n, b, np.uint64))]) for b in (_BASE, _INVERSE)]
+    return _powers[0][: n + 1], _powers[1][: n + 1]
 
 
 def code_points(text: str) -> np.ndarray:
@@ -79,9 +84,9 @@ def word_hashes(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 class WordIds:
-    """Ids of texts, by way of a function that gives the ids of a list of distinct words."""
+    """Ids of texts, by way of a function that gives all ids of a list of distinct words, and their number in each."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], special: dict[str, int]):
+    def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], special: dict[str, int]):
         self.encode_words, self.special = encode_words, special
         self._cut = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self._forget()
@@ -96,15 +101,13 @@ class WordIds:
         fresh, where = np.unique(hashes, return_index=True)
         new = ~self._known(fresh)[1]
         fresh, where = fresh[new], where[new]
-        found = self.encode_words([text[a:b] for a, b in zip(starts[where].tolist(), ends[where].tolist(), strict=True)])
-        n = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for word in found for i in word), np.uint32, int(n.sum()))
+        ids, n = self.encode_words([text[a:b] for a, b in zip(starts[where].tolist(), ends[where].tolist(), strict=True)])
         keys = np.concatenate([self.keys, fresh])
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
         self.at = np.concatenate([self.at, len(self.ids) + np.cumsum(n) - n])[order]
         self.n = np.concatenate([self.n, n])[order]
-        self.ids = np.concatenate([self.ids, ids])
+        self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
 
     def _known(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(self.keys):

@@ -90,7 +90,27 @@ def _library_ids(definition: str) -> WordIds:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-    return WordIds(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)], special)
+    ids_of = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    (line_end,) = ids_of(["\n"])[0]
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Most words go to the library as the lines of a few texts, which spares a call for each; blank ones don't."""
+        blank = np.fromiter(map(str.isspace, words), bool, len(words))
+        order = np.argsort(blank, kind="stable")
+        lines = [words[k] for k in order[: len(words) - blank.sum()].tolist()]
+        texts = ["\n".join(lines[k : k + 1000]) for k in range(0, len(lines), 1000)]
+        found = [x for ids in ids_of(texts) for x in (ids, [line_end])]
+        ids = np.concatenate([np.empty(0, np.int64), *found]).astype(np.int64)
+        ends = np.flatnonzero(ids == line_end)
+        others = ids_of([words[k] for k in order[len(lines) :].tolist()])
+        n = np.concatenate([np.diff(ends, prepend=-1) - 1, np.fromiter(map(len, others), np.int64, len(others))])
+        ids = np.concatenate([ids[ids != line_end], *[np.array(x, np.int64) for x in others]])
+        # Back to the order of the words.
+        place = np.argsort(order)
+        starts, sizes = (np.cumsum(n) - n)[place], n[place]
+        return ids[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(len(ids))], sizes
+
+    return WordIds(encode, special)
 
 
 def write(docs: DataFrame, path: str, tokenizer_file: str, *, end_id: int = 0, key: str = "doc_id", text: str = "text") -> None:
