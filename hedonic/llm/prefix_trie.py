@@ -28,7 +28,8 @@ def _node(a: Column, b: Column) -> Column:
     return F.struct(a.alias("a"), b.alias("b"))
 
 
-ROOT = _node(F.lit(0).cast("long"), F.lit(0).cast("long"))
+def _root() -> Column:
+    return _node(F.lit(0).cast("long"), F.lit(0).cast("long"))
 
 
 def _paths(turns: DataFrame, conv: str, turn: str, role: str, text: str) -> DataFrame:
@@ -110,15 +111,15 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, *, con
     # All nodes from the top of the band above to the present one, by way of the conversation that leads here.
     before = Window.partitionBy("conv").orderBy(F.asc_nulls_first("turn"), "h1", "h2").rowsBetween(-height, Window.currentRow)
     trail = F.collect_list("id").over(before)
-    trail = F.when(F.col("depth") <= height, F.concat(F.array(ROOT), trail)).otherwise(trail)
+    trail = F.when(F.col("depth") <= height, F.concat(F.array(_root()), trail)).otherwise(trail)
     rows = paths.withColumn("trail", F.slice(trail, -F.least(F.lit(height + 1), F.col("depth") + 1).cast("int"), height + 1))
     nodes = rows.groupBy("id").agg(
         F.min("conv").alias("conv_id"), F.max("depth").alias("depth"), F.max("n_bytes").alias("n_bytes"), F.count("*").alias("n_convs"), F.sum(F.col("last").cast("long")).alias("ends"), F.any_value("trail").alias("trail")
     )
     ending = paths.where("last").select("id", "conv")
-    silent = every.join(paths.where("depth = 1").select("conv"), "conv", "left_anti").select(ROOT.alias("id"), "conv")
+    silent = every.join(paths.where("depth = 1").select("conv"), "conv", "left_anti").select(_root().alias("id"), "conv")
     top = silent.agg(F.lit(least).cast("long").alias("conv_id"), F.lit(0).cast("long").alias("depth"), F.lit(0).cast("long").alias("n_bytes"), F.lit(n_convs).cast("long").alias("n_convs"), F.count("*").alias("ends"))
-    nodes = nodes.unionByName(top.where("n_convs > 0").select(ROOT.alias("id"), "*", F.array(ROOT).alias("trail")))
+    nodes = nodes.unionByName(top.where("n_convs > 0").select(_root().alias("id"), "*", F.array(_root()).alias("trail")))
     in_band = (F.col("depth") % height + 1).cast("int")
     nodes = materialize(nodes.select(
         "id", "conv_id", "depth", "n_convs", F.slice("trail", -in_band, in_band).alias("up"), F.when((F.col("depth") > 0) & (in_band == 1), F.slice("trail", 1, height)).alias("above"),
