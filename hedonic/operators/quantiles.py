@@ -2,30 +2,22 @@
 
 Spark's exact ``percentile`` aggregate keeps every distinct value of a group
 in one buffer, so a group holding a third of the rows would sit in one task's
-memory. The exact path here instead works in two passes:
-
-1. one aggregate per group: the row count and a Greenwald-Khanna sketch
-   (``percentile_approx``) read at ``p - d`` and ``p + d`` for every wanted
-   probability ``p``. The sketch guarantees a rank error below ``n/accuracy``,
-   so with ``d`` several times that error the two readings bracket the exact
-   order statistics at position ``p * (n - 1)``;
-2. a second scan tags each row, whatever the number of targets, with its
-   cell among the sorted bracket ends and, when it lies inside a bracket,
-   its value. Counts per (group, cell, inside value) are partially
-   aggregated before the only shuffle of the rows. The cells give each
-   target the rows below its bracket and the nearest values around it; only
-   the values inside a bracket, a small slice of the group, are ranked, and
-   they are ranked over a range-partitioned sort rather than one window per
-   group.
-
-The per-group bracket table is materialized once and broadcast when its size
-is bounded, so rows are never shuffled by a group key that may hold a third
-of them.
-
-If a bracket ever failed to cover its target the job raises instead of
-answering wrongly. Values are interpolated linearly between the order
-statistics around ``p * (n - 1)``, as pandas, NumPy and DuckDB's
-``quantile_cont`` do.
+memory. The exact path here selects by radix instead, on 64-bit integers that
+sort as the doubles do:
+
+1. one aggregate counts rows by their leading bits. Running counts over these
+   cells, some thousands per group, show which cell holds each wanted rank;
+2. a second scan keeps only the rows of those cells, a small slice;
+3. their next bits are counted within each cell, twice, until a cell is a
+   single value.
+
+Counts combine before every shuffle, and a window only ever runs over the
+cells of one count, at most 2**24 however large the group. The wanted cells
+reach the rows by a size-checked broadcast, so rows are never shuffled by a
+group key that may hold a third of them.
+
+Values are interpolated linearly between the order statistics around
+``p * (n - 1)``, as pandas, NumPy and DuckDB's ``quantile_cont`` do.
 """
 
 from __future__ import annotations
@@ -39,9 +31,10 @@ from hedonic.functions.columns import missing_as_null
 from hedonic.functions.joins import bounded_broadcast, null_safe_join
 from hedonic.session import materialize
 
+# Rank accuracy of the approximate path.
 DEFAULT_ACCURACY = 50_000
-# Bracket half-width in units of the sketch's rank error.
-BRACKET_ERRORS = 8
+# Bits still to be told apart after each count.
+ROUNDS = (40, 20, 0)
 
 _GROUP = "_qgrp"
 
@@ -76,36 +69,20 @@ def _with_group(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, li
     return df.withColumn(_GROUP, F.lit(0)), [_GROUP]
 
 
-def _left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return null_safe_join(left, right, keys, "left")
-
-
-def _bracket_table(df: DataFrame, gcols: list[str], v: Column, targets, accuracy: int) -> DataFrame:
-    """Per group: row count, brackets (j, lo, hi, pos) and their sorted boundaries."""
-    d = BRACKET_ERRORS / float(accuracy)
-    probs: list[float] = []
-    for p, _pos in targets:
-        probs += [min(1.0, max(0.0, p - d)), min(1.0, max(0.0, p + d))]
-    stats = df.groupBy(*gcols).agg(
-        F.count(v).alias("_n"),
-        F.percentile_approx(v, probs, accuracy).alias("_sk"),
-    )
-    return stats.select(
-        *gcols,
-        "_n",
-        F.array(
-            *[
-                F.struct(
-                    F.lit(j).alias("j"),
-                    F.col("_sk")[2 * j].alias("lo"),
-                    F.col("_sk")[2 * j + 1].alias("hi"),
-                    pos.cast("double").alias("pos"),
-                )
-                for j, (_p, pos) in enumerate(targets)
-            ]
-        ).alias("_br"),
-        F.array_sort(F.array_distinct(F.col("_sk"))).alias("_bd"),
+def ordered_bits(x: Column) -> Column:
+    """A long for each double, in the same order; both zeros share one."""
+    size = F.abs(x)
+    exponent = F.least(F.floor(F.log2(size)), F.lit(1023))
+    part = size / F.pow(F.lit(2.0), exponent)  # 1 to 2, but for a rounded logarithm
+    exponent = F.when(part < 1, exponent - 1).when(part >= 2, exponent + 1).otherwise(exponent)
+    part = F.when(part < 1, part * 2).when(part >= 2, part / 2).otherwise(part)
+    normal = (exponent + 1023) * F.lit(1 << 52) + ((part - 1) * float(1 << 52)).cast("long")
+    bits = (
+        F.when(size == float("inf"), F.lit(2047 << 52))
+        .when(size >= 2.0**-1022, normal)
+        .otherwise((size * 2.0**537 * 2.0**537).cast("long"))
     )
+    return F.when(F.isnan(x), F.lit((1 << 63) - 1)).when(x < 0, -bits).otherwise(bits)
 
 
 def running_counts(inside: DataFrame, gcols: list[str]) -> DataFrame:
@@ -140,108 +117,69 @@ def running_counts(inside: DataFrame, gcols: list[str]) -> DataFrame:
     return joined.withColumn("_cum", F.col("_before") + F.col("_run")).drop("_pid", "_run", "_before")
 
 
+def _counted(rows: DataFrame, within: list[str], cell: Column) -> DataFrame:
+    """Rows per cell (``_c``), one of its values, and the rows in cells before it (``_before``)."""
+    cells = rows.groupBy(*within, cell.alias("_next")).agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_v"))
+    earlier = Window.partitionBy(*within).orderBy("_next").rowsBetween(Window.unboundedPreceding, -1)
+    return cells.withColumn("_before", F.coalesce(F.sum("_c").over(earlier), F.lit(0)))
+
+
+def _slice(rows: DataFrame, gcols: list[str], wanted: DataFrame, bits: int) -> DataFrame:
+    """The rows that lie in a wanted cell, named ``_cell``."""
+    cells = bounded_broadcast(wanted.select(*gcols, "_cell").distinct(), row_bytes=32 + 16 * len(gcols))
+    named = rows.withColumn("_cell", F.shiftright("_key", bits))
+    return null_safe_join(named, cells, [*gcols, "_cell"])
+
+
 def rank_values(
     long_df: DataFrame,
     group_cols: Sequence[str],
     value_col: str,
-    targets: Sequence[tuple[float, Column]],
-    accuracy: int = DEFAULT_ACCURACY,
+    positions: Sequence[Column],
     interpolate: bool = True,
 ) -> DataFrame:
     """Values at fractional sorted positions, exactly, per group.
 
-    ``targets`` is a list of ``(p, position)``: ``p`` is a constant probability
-    near which the position lies, and ``position`` a Column over the group's
-    row count ``_n`` giving the 0-based fractional position wanted. Returns
-    ``group_cols..., j, n, value`` with ``j`` the index of the target.
-    ``long_df`` must hold non-null values only.
-
-    Each row is tagged once, whatever the number of targets: with the cell
-    it falls in among the sorted bracket boundaries, and with its value when
-    it lies inside some bracket. Counts per (group, cell, inside value) are
-    partially aggregated before the only shuffle of the rows; the boundary
-    cells then give, per target, the rows below the bracket and the nearest
-    values outside it, and only the inside values are ranked.
+    Each position is a Column over the group's row count ``_n`` that gives the
+    0-based place wanted. Returns ``group_cols..., j, n, value, below`` with
+    ``j`` the index of the position and ``below`` the number of values smaller
+    than the one at its floor. ``long_df`` must hold non-null values only.
     """
     df, gcols = _with_group(long_df, group_cols)
-    v = F.col(value_col)
-    brackets = bounded_broadcast(
-        _bracket_table(df, gcols, v, targets, accuracy), row_bytes=len(targets) * 40 + 64
-    )
-
-    rows = null_safe_join(df.select(*gcols, v.alias("_v")), brackets, gcols)
-    x = F.col("_v")
-    cell = F.size(F.filter("_bd", lambda b: b < x))
-    on_edge = F.array_contains("_bd", x)
-    inside_any = F.exists("_br", lambda b: (x >= b["lo"]) & (x <= b["hi"]))
-    fine = (
-        rows.select(
-            *gcols,
-            cell.alias("_k"),
-            on_edge.alias("_eq"),
-            F.when(inside_any, x).alias("_vk"),
-            x,
-        )
-        .groupBy(*gcols, "_k", "_eq", "_vk")
-        .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_vmin"), F.max("_v").alias("_vmax"))
-    )
-    keys = [*gcols, "j"]
-    targets_df = brackets.select(*gcols, "_n", F.inline("_br"))
-
-    # Each cell lies wholly on one side of every boundary, so comparing its
-    # extremes with a bracket decides where all of its rows lie.
-    cells = fine.groupBy(*gcols, "_k", "_eq").agg(
-        F.sum("_c").alias("_c"), F.min("_vmin").alias("_vmin"), F.max("_vmax").alias("_vmax")
-    )
-    per_target = null_safe_join(cells, targets_df.select(*keys, "lo", "hi"), gcols)
-    below = F.col("_vmax") < F.col("lo")
-    outside = per_target.groupBy(*keys).agg(
-        F.sum(F.when(below, F.col("_c"))).alias("_below"),
-        F.max(F.when(below, F.col("_vmax"))).alias("_nb"),
-        F.min(F.when(F.col("_vmin") > F.col("hi"), F.col("_vmin"))).alias("_na"),
-    )
-
-    in_values = fine.where(F.col("_vk").isNotNull()).select(*gcols, "_vk", "_c")
-    vk = F.col("_vk")
-    inside = null_safe_join(in_values, brackets.select(*gcols, "_br"), gcols).select(
-        *gcols,
-        "_vk",
-        "_c",
-        F.explode(F.filter("_br", lambda b: (vk >= b["lo"]) & (vk <= b["hi"]))).alias("_b"),
-    ).select(*gcols, F.col("_b.j").alias("j"), "_vk", "_c")
-    inside = running_counts(inside, gcols)
-    inside = _left_join(inside, outside.select(*keys, "_below"), keys)
-    inside = inside.withColumn("_end", F.coalesce(F.col("_below"), F.lit(0)) + F.col("_cum") - 1)
-    inside = null_safe_join(inside, targets_df.select(*keys, "pos"), keys)
-    rlo, rhi = F.floor("pos"), F.ceil("pos")
-    in_agg = inside.groupBy(*keys).agg(
-        F.min(F.when(F.col("_end") >= rlo, F.col("_vk"))).alias("_vlo"),
-        F.min(F.when(F.col("_end") >= rhi, F.col("_vk"))).alias("_vhi"),
-        F.max("_end").alias("_last"),
-    )
-    result = _left_join(
-        _left_join(targets_df.select(*keys, "_n", "pos"), in_agg, keys), outside, keys
-    ).withColumn("_below", F.coalesce(F.col("_below"), F.lit(0)))
-    result = result.withColumn("_last", F.coalesce(F.col("_last"), F.col("_below") - 1))
-
-    def value_at(rank: Column, inner: str) -> Column:
-        return (
-            F.when(rank == F.col("_below") - 1, F.col("_nb"))
-            .when((rank >= F.col("_below")) & (rank <= F.col("_last")), F.col(inner))
-            .when(rank == F.col("_last") + 1, F.col("_na"))
+    rows = df.select(*gcols, F.col(value_col).cast("double").alias("_v")).withColumn("_key", ordered_bits(F.col("_v")))
+
+    ranks = [(j, pos.cast("double"), side) for j, pos in enumerate(positions) for side in (F.floor, F.ceil)[: 1 + interpolate]]
+    targets = F.array(*[
+        F.struct(F.lit(j).alias("j"), pos.alias("pos"), side(pos).cast("long").alias("rank"), F.lit(side is F.ceil).alias("upper"))
+        for j, pos, side in ranks
+    ])
+    cells = _counted(rows, gcols, F.shiftright("_key", ROUNDS[0]))
+    cells = cells.withColumn("_n", F.sum("_c").over(Window.partitionBy(*gcols)))
+    here = F.filter(targets, lambda t: (t["rank"] >= F.col("_before")) & (t["rank"] < F.col("_before") + F.col("_c")))
+    wanted = cells.select(*gcols, "_n", F.col("_next").alias("_cell"), F.col("_before").alias("_below"), F.explode(here).alias("_t"))
+    wanted = materialize(wanted.select(*gcols, "_n", "_cell", "_below", "_t.*"))
+
+    inside = rows
+    for known, bits in zip(ROUNDS, ROUNDS[1:]):
+        inside = _slice(inside, gcols, wanted, known)
+        if known == ROUNDS[0]:
+            inside = materialize(inside)
+        cells = _counted(inside, [*gcols, "_cell"], F.shiftright("_key", bits))
+        found = null_safe_join(cells, wanted.drop("_v"), [*gcols, "_cell"])
+        place = F.col("rank") - F.col("_below") - F.col("_before")
+        found = found.where((place >= 0) & (place < F.col("_c")))
+        wanted = found.select(
+            *gcols, "_n", F.col("_next").alias("_cell"), (F.col("_below") + F.col("_before")).alias("_below"), "j", "pos", "rank", "upper", "_v"
         )
+        wanted = materialize(wanted) if bits else wanted
 
-    v_lo, v_hi = value_at(rlo, "_vlo"), value_at(rhi, "_vhi")
-    frac = F.col("pos") - rlo
-    exact_value = (
-        F.when(frac == 0, v_lo).otherwise(v_lo + (v_hi - v_lo) * frac) if interpolate else v_lo
+    lower = lambda c: F.max(F.when(~F.col("upper"), F.col(c)))
+    out = wanted.groupBy(*gcols, "j").agg(
+        F.first("_n").alias("n"), F.first("pos").alias("_pos"), lower("_v").alias("_lo"), F.max(F.when(F.col("upper"), F.col("_v"))).alias("_hi"), lower("_below").alias("below")
     )
-    missed = v_lo.isNull() | (v_hi.isNull() if interpolate else F.lit(False))
-    value = F.when(~missed, exact_value).otherwise(
-        F.raise_error(F.lit("quantile bracket missed its target rank; raise the accuracy"))
-    )
-    out = result.where(F.col("_n") > 0).select(*gcols, "j", F.col("_n").alias("n"), value.alias("value"))
-    return out if group_cols else out.drop(_GROUP)
+    part = F.col("_pos") - F.floor("_pos")
+    between = F.when((part == 0) | F.col("_hi").isNull(), F.col("_lo")).otherwise(F.col("_lo") + (F.col("_hi") - F.col("_lo")) * part)
+    return out.select(*group_cols, "j", "n", between.alias("value"), "below")
 
 
 def grouped_quantiles(
@@ -267,8 +205,8 @@ def grouped_quantiles(
         )
         out = out.select(*gcols, *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
         return out if group_cols else out.drop(_GROUP)
-    targets = [(float(p), F.lit(float(p)) * (F.col("_n") - 1)) for p in probs]
-    ranked = rank_values(long_df.where(v.isNotNull()), group_cols, value_col, targets, accuracy)
+    positions = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
+    ranked = rank_values(long_df.where(v.isNotNull()), group_cols, value_col, positions)
     df, gcols = _with_group(ranked, group_cols)
     out = df.groupBy(*gcols).agg(
         *[F.max(F.when(F.col("j") == i, F.col("value"))).alias(nm) for i, nm in enumerate(names)]
@@ -290,24 +228,3 @@ def column_quantiles(
     return grouped_quantiles(
         long_df, [*by, "column_name"], "value", probs, names, accuracy, exact
     )
-
-
-def order_statistic(
-    df: DataFrame, value_col: str, rank: int, n: int, accuracy: int = DEFAULT_ACCURACY
-):
-    """The value at 0-based ``rank`` in ascending order of ``value_col``.
-
-    ``n`` is the non-null row count, known to the caller.
-    """
-    if n <= 0:
-        return None
-    p = rank / (n - 1) if n > 1 else 0.0
-    row = rank_values(
-        df.where(F.col(value_col).isNotNull()),
-        [],
-        value_col,
-        [(p, F.lit(float(rank)))],
-        accuracy,
-        interpolate=False,
-    ).first()
-    return None if row is None else row["value"]

@@ -1,35 +1,35 @@
-"""Seeded train/test split with an exact train size.
+"""Seeded train/test split with an exact train size, over all rows or within groups.
 
 Each row gets a 53-bit hash of the seed and its values, so membership does not
 depend on partitioning or row order. Train takes the ``floor(ratio * n)``
 rows with the smallest hashes: the cut-off hash is an exact order statistic
-(see ``quantiles.order_statistic``), found without sorting the data.
+(see ``quantiles.rank_values``), found without sorting the data.
 
 Rows sharing the cut-off hash are, short of a hash collision, copies of one
-row, and a group of copies may be huge. They are not ranked: their values are
-fetched once, and the needed number of train and test copies is regenerated
-by ``spark.range`` over the cluster, which yields the same multiset.
+row, and a group of copies may be huge. They are counted, not ranked, and the
+needed number of train and test copies is generated again over the cluster,
+which yields the same multiset.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hedonic.functions.joins import bounded_broadcast, null_safe_join
-from hedonic.operators.quantiles import DEFAULT_ACCURACY, order_statistic, rank_values
+from hedonic.operators.quantiles import rank_values
 from hedonic.session import materialize
 
 TRAIN = "train"
 TEST = "test"
+# Copies generated from one row at once.
+COPIES = 100_000
 
 
 def split_hash(columns: Sequence[str], seed: int) -> F.Column:
-    """A seeded 53-bit hash of the row, exact as a double, so the quantile
-    sketch reads observed hash values rather than rounded ones."""
+    """A seeded 53-bit hash of the row, exact as a double."""
     return F.shiftright(F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in columns]), 11)
 
 
@@ -39,55 +39,13 @@ def train_test_split(
     seed: int = 123,
     columns: Sequence[str] | None = None,
     label: str = "split",
-    accuracy: int = DEFAULT_ACCURACY,
 ) -> DataFrame:
     """Every row once, labelled ``train`` or ``test``; exactly floor(ratio*n) train.
 
     ``columns`` (default: all) feed the hash; rows equal in them are
-    interchangeable. Runs a count, the order-statistic jobs and one small
-    aggregate eagerly; the labelled rows are returned lazily.
+    interchangeable.
     """
-    cols = list(columns or df.columns)
-    hashed = materialize(df.withColumn("_h", split_hash(cols, seed)))
-    n = hashed.count()
-    k = int(math.floor(ratio * n))
-    if k <= 0:
-        return hashed.drop("_h").withColumn(label, F.lit(TEST))
-    if k >= n:
-        return hashed.drop("_h").withColumn(label, F.lit(TRAIN))
-    cut = order_statistic(hashed, "_h", k - 1, n, accuracy)
-    below = hashed.where(F.col("_h") < F.lit(cut)).count()
-    take = k - below  # copies at the cut-off that go to train, at least 1
-
-    rest = hashed.where(F.col("_h") != F.lit(cut)).select(
-        *df.columns,
-        F.when(F.col("_h") < F.lit(cut), F.lit(TRAIN)).otherwise(F.lit(TEST)).alias(label),
-    )
-    ties = (
-        hashed.where(F.col("_h") == F.lit(cut))
-        .groupBy(*df.columns)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .collect()
-    )
-    # Distinct rows at the cut-off: one in practice, a few on a hash collision.
-    ties = sorted(ties, key=lambda r: tuple((v is None, str(v)) for v in r[: len(df.columns)]))
-    spark = df.sparkSession
-    schema = df.schema
-    parts = [rest]
-    for row in ties:
-        copies = int(row["_copies"])
-        to_train = max(0, min(copies, take))
-        take -= to_train
-        values = [F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields]
-        gen = spark.range(0, copies).select(
-            *values,
-            F.when(F.col("id") < to_train, F.lit(TRAIN)).otherwise(F.lit(TEST)).alias(label),
-        )
-        parts.append(gen)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return grouped_train_test_split(df, [], ratio, seed, columns, label)
 
 
 def grouped_train_test_split(
@@ -97,70 +55,26 @@ def grouped_train_test_split(
     seed: int = 123,
     columns: Sequence[str] | None = None,
     label: str = "split",
-    accuracy: int = DEFAULT_ACCURACY,
 ) -> DataFrame:
-    """The split of ``train_test_split`` done inside each group of ``by``.
+    """The split done inside each group of ``by``, with exactly ``floor(ratio * n_g)`` train rows in each.
 
-    Each group gets exactly ``floor(ratio * n_g)`` train rows. The cut-off
-    hash of every group comes from one grouped order-statistic job, so no
-    group is sorted or gathered; the per-group cut-offs (one row per group)
-    reach the rows by a size-checked broadcast. Copies at a group's cut-off
-    are regenerated as in the ungrouped split.
+    The cut-offs of all groups come from one job, so no group is sorted or
+    gathered; they reach the rows by a size-checked broadcast.
     """
-    by = list(by)
-    cols = list(columns or df.columns)
-    hashed = materialize(df.withColumn("_h", split_hash(cols, seed)))
-    k = F.floor(F.lit(float(ratio)) * F.col("_n"))
-    cuts = rank_values(
-        hashed.select(*by, "_h"),
-        by,
-        "_h",
-        [(float(ratio), F.greatest(k - 1, F.lit(0)))],
-        accuracy,
-        interpolate=False,
-    ).select(
-        *by,
-        F.col("n").alias("_n"),
-        F.floor(F.lit(float(ratio)) * F.col("n")).cast("long").alias("_k"),
-        F.col("value").cast("long").alias("_cut"),
-    )
+    by, every = list(by), df.columns
+    hashed = materialize(df.withColumn("_h", split_hash(list(columns or every), seed)))
+    size = lambda n: F.floor(F.lit(float(ratio)) * F.col(n)).cast("long")
+    cuts = rank_values(hashed, by, "_h", [F.greatest(size("_n") - 1, F.lit(0))], interpolate=False)
+    cuts = cuts.select(*by, F.col("value").cast("long").alias("_cut"), (size("n") - F.col("below")).alias("_take"))
     cuts = bounded_broadcast(cuts, row_bytes=64 + 16 * len(by))
-    rows = null_safe_join(hashed, cuts, by)
-    h, cut, kk = F.col("_h"), F.col("_cut"), F.col("_k")
-    is_train = (kk > 0) & (h < cut)
-    at_cut = (kk > 0) & (h == cut)
-    rest = rows.where(~at_cut).select(
-        *df.columns, F.when(is_train, F.lit(TRAIN)).otherwise(F.lit(TEST)).alias(label)
-    )
-    below = rows.groupBy(*by).agg(F.count_if(is_train).alias("_below"))
-    ties = (
-        rows.where(at_cut)
-        .groupBy(*df.columns)
-        .agg(F.count(F.lit(1)).alias("_copies"), F.first("_k").alias("_k"))
-        .collect()
-    )
-    if not ties:
-        return rest
-    below_of = {tuple(r[b] for b in by): r["_below"] for r in below.collect()}
-    # Distinct rows at a group's cut-off: one per group in practice.
-    ties = sorted(ties, key=lambda r: tuple((v is None, str(v)) for v in r[: len(df.columns)]))
-    take = {}
-    spark = df.sparkSession
-    parts = [rest]
-    for row in ties:
-        key = tuple(row[b] for b in by)
-        left = take.setdefault(key, int(row["_k"]) - int(below_of.get(key, 0)))
-        copies = int(row["_copies"])
-        to_train = max(0, min(copies, left))
-        take[key] = left - to_train
-        values = [F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in df.schema.fields]
-        parts.append(
-            spark.range(0, copies).select(
-                *values,
-                F.when(F.col("id") < to_train, F.lit(TRAIN)).otherwise(F.lit(TEST)).alias(label),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = null_safe_join(hashed, cuts, by) if by else hashed.crossJoin(cuts)
+    rest = rows.where("_h <> _cut").select(*every, F.when(F.col("_h") < F.col("_cut"), TRAIN).otherwise(TEST).alias(label))
+
+    ties = rows.where("_h = _cut").groupBy(*every).agg(F.count(F.lit(1)).alias("_copies"), F.first("_take").alias("_take"))
+    # Distinct rows with one hash take their turns; there is hardly ever more than one.
+    earlier = Window.partitionBy(*(by or [F.lit(0)])).orderBy(*every).rowsBetween(Window.unboundedPreceding, -1)
+    ties = ties.withColumn("_take", F.col("_take") - F.coalesce(F.sum("_copies").over(earlier), F.lit(0)))
+    starts = ties.withColumn("_from", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(COPIES)))).repartition(*every, "_from")
+    last = F.least(F.col("_from") + COPIES, F.col("_copies")) - 1
+    copies = starts.withColumn("_k", F.explode(F.sequence("_from", last)))
+    return rest.unionByName(copies.select(*every, F.when(F.col("_k") < F.col("_take"), TRAIN).otherwise(TEST).alias(label)))

@@ -7,7 +7,9 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from hedonic.operators.quantiles import grouped_quantiles
+from pyspark.sql import functions as F
+
+from hedonic.operators.quantiles import grouped_quantiles, ordered_bits
 
 PROBS = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
 
@@ -66,3 +68,21 @@ def test_wide_brackets_spanning_many_sorted_partitions(spark):
     for key in (0, 1):
         want = np.quantile(v[g == key], probs)
         assert [got[key][c] for c in "abc"] == pytest.approx(list(want), rel=1e-12, abs=1e-12)
+
+
+def test_bits_sort_as_the_doubles_do(spark):
+    near = [s * np.nextafter(2.0**e, 2.0**e * (1 + d)) for e in range(-1021, 1024, 37) for d in (-1, 0, 1) for s in (-1, 1)]
+    values = sorted({*map(float, near), 0.0, 5e-324, -5e-324, 2.0**-1022, 1.7976931348623157e308, float("inf"), -float("inf"), 0.1, 0.30000000000000004, 0.3})
+    df = spark.createDataFrame([(v,) for v in values], "v double").select("v", ordered_bits(F.col("v")).alias("k"))
+    got = {r["v"]: r["k"] for r in df.collect()}
+    keys = [got[v] for v in values]
+    assert keys == sorted(set(keys))
+    assert all(got[v] == np.float64(v).view(np.int64) for v in values if v >= 0)
+
+
+def test_values_that_differ_in_their_last_bits_only(spark):
+    values = 1.0 + np.arange(3000) * 2.0**-52
+    df = spark.createDataFrame([(1, float(v)) for v in values] + [(None, 7.0)] * 5, "g int, v double")
+    got = {r["g"]: r for r in grouped_quantiles(df, ["g"], "v", [0.25, 0.5], ["a", "b"]).collect()}
+    assert [got[1]["a"], got[1]["b"]] == list(np.quantile(values, [0.25, 0.5]))
+    assert got[None]["a"] == got[None]["b"] == 7.0
