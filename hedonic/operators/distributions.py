@@ -18,6 +18,8 @@ from hedonic.operators.bins import LEFT, _bin_of, _range_columns
 from hedonic.operators.quantiles import column_quantiles, stack_measures
 from hedonic.session import materialize
 
+# Kernel density: cells to a bandwidth, sums kept for each cell, and bandwidths that a value reaches.
+CELLS, MOMENTS, REACH = 4, 16, 40
 
 def _fences(df: DataFrame, columns: Sequence[str], whisker: float) -> DataFrame:
     q = column_quantiles(df, columns, [0.25, 0.5, 0.75], ["q25", "median", "q75"])
@@ -88,10 +90,14 @@ def kernel_density(
     """Gaussian kernel density per group on an evenly spaced grid.
 
     Bandwidth ``h = s * n^(-1/5)`` (Scott's rule, s the sample deviation);
-    the grid runs from ``min - cut*h`` to ``max + cut*h``. Equal values count
-    once, with their number as weight, and every grid point is a sum of its
-    own, so rows are never multiplied and a task hands on one row per group.
-    Groups with fewer than two values or no spread give no rows.
+    the grid runs from ``min - cut*h`` to ``max + cut*h``. Groups with fewer
+    than two values or no spread give no rows.
+
+    This is a fast Gauss transform: values are gathered in cells of a quarter
+    bandwidth, and a cell keeps ``MOMENTS`` sums about its centre, which give
+    its share at any point as a polynomial times one exponential. The cost is
+    one aggregate over the rows and a little work for each cell, and the error
+    is that of rounding.
     """
     v = missing_as_null(F.col(value).cast("double"))
     rows = df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull())
@@ -102,21 +108,35 @@ def kernel_density(
         F.max("_v").alias("_hi"),
     )
     h = F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))
-    stats = stats.where((F.col("_n") >= 2) & (F.col("_s") > 0)).select(
-        *by, "_n", h.alias("_h"), (F.col("_lo") - cut * h).alias("_x0"), (F.col("_hi") + cut * h).alias("_x1")
-    )
-    weights = rows.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_w"))
-    grid = [F.col("_x0") + i * ((F.col("_x1") - F.col("_x0")) / (points - 1)) for i in range(points)]
-    z = [(x - F.col("_v")) / F.col("_h") for x in grid]
-    sums = with_group_stats(weights, stats, by).groupBy(*by, "_n", "_h", "_x0", "_x1").agg(
-        *[F.sum(F.col("_w") * F.exp(-0.5 * zi * zi)).alias(f"_k{i}") for i, zi in enumerate(z)]
+    stats = materialize(
+        stats.where((F.col("_n") >= 2) & (F.col("_s") > 0))
+        .select(*by, "_n", h.alias("_h"), (F.col("_lo") - cut * h).alias("_x0"), (F.col("_hi") + cut * h).alias("_x1"))
+        .withColumn("_step", (F.col("_x1") - F.col("_x0")) / (points - 1))
     )
+    place = (F.col("_v") - F.col("_x0")) / F.col("_h")
+    placed = with_group_stats(rows, stats, by).select(*by, F.round(place * CELLS).alias("_cell"), place.alias("_p"))
+    z = F.col("_p") - F.col("_cell") / CELLS
+    cells = placed.select(*by, "_cell", z.alias("_z"), F.exp(-0.5 * z * z).alias("_w"))
+    power, sums = F.col("_w"), []
+    for k in range(MOMENTS):
+        sums.append(F.sum(power).alias(f"_m{k}"))
+        power = power * F.col("_z")
+    cells = with_group_stats(cells.groupBy(*by, "_cell").agg(*sums), stats, by)
+
+    # Beyond REACH bandwidths a value adds less than the smallest double.
+    at = F.col("_cell") / CELLS
+    first = F.greatest(F.ceil((at - REACH) * F.col("_h") / F.col("_step")), F.lit(0))
+    last = F.least(F.floor((at + REACH) * F.col("_h") / F.col("_step")), F.lit(points - 1))
+    near = cells.withColumns({"_first": first, "_last": last}).where("_first <= _last").withColumn("point", F.explode(F.sequence("_first", "_last")))
+    near = near.withColumn("_d", F.col("point") * F.col("_step") / F.col("_h") - at)
+    share = F.lit(0.0)
+    for k in range(MOMENTS - 1, -1, -1):
+        share = share * F.col("_d") / (k + 1) + F.col(f"_m{k}")
+    shares = near.select(*by, "point", (share * F.exp(-0.5 * F.col("_d") * F.col("_d"))).alias("_k"))
+    grid = stats.select(*by, F.explode(F.sequence(F.lit(0), F.lit(points - 1)).cast("array<bigint>")).alias("point"), F.lit(0.0).alias("_k"))
+    curve = with_group_stats(shares.unionByName(grid).groupBy(*by, "point").agg(F.sum("_k").alias("_k")), stats, by)
     norm = F.col("_n") * F.col("_h") * math.sqrt(2.0 * math.pi)
-    curve = [
-        F.struct(F.lit(i).alias("point"), x.alias("x"), (F.col(f"_k{i}") / norm).alias("density"))
-        for i, x in enumerate(grid)
-    ]
-    return sums.select(*by, F.inline(F.array(*curve)))
+    return curve.select(*by, F.col("point").cast("int").alias("point"), (F.col("_x0") + F.col("point") * F.col("_step")).alias("x"), (F.col("_k") / norm).alias("density"))
 
 
 def pair_grid_counts(df: DataFrame, columns: Sequence[str], k: int = 10) -> DataFrame:

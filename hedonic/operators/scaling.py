@@ -219,9 +219,19 @@ def fit_uniform(df: DataFrame, columns: Sequence[str], n_quantiles: int = 100) -
 
 
 def _landmark_ranks(x: Column, q: list[float]) -> tuple[Column, Column]:
-    """Landmarks strictly below x, and at or below x."""
+    """Landmarks strictly below x, and at or below x, by binary search."""
+    if not q:
+        return F.lit(0), F.lit(0)
     arr = F.array(*[F.lit(float(v)) for v in q])
-    return F.size(F.filter(arr, lambda e: e < x)), F.size(F.filter(arr, lambda e: e <= x))
+    steps = F.array(*[F.lit(1 << k) for k in range(len(q).bit_length() - 1, -1, -1)])
+
+    def rank(before) -> Column:
+        further = lambda found, step: F.when(
+            (found + step <= len(q)) & before(F.get(arr, found + step - 1)), found + step
+        ).otherwise(found)
+        return F.aggregate(steps, F.lit(0), further)
+
+    return rank(lambda e: e < x), rank(lambda e: e <= x)
 
 
 def _uniform_ranks(column: str, q: list[float]) -> dict[str, Column]:
@@ -269,8 +279,10 @@ def _uniform_inverse_expr(u: Column, q: list[float]) -> Column:
 # -- power transforms ----------------------------------------------------------
 
 
-def yeo_johnson(x: Column, lam: float) -> Column:
-    """Yeo-Johnson transform at a fixed exponent."""
+def yeo_johnson(x: Column, lam: float | None) -> Column:
+    """Yeo-Johnson transform at a fixed exponent; NULL without one, as after a fit on no values."""
+    if lam is None:
+        return F.lit(None).cast("double")
     if abs(lam) < 1e-12:
         pos = F.log1p(x)
     else:
@@ -282,7 +294,9 @@ def yeo_johnson(x: Column, lam: float) -> Column:
     return F.when(x >= 0, pos).otherwise(neg)
 
 
-def yeo_johnson_inverse(z: Column, lam: float) -> Column:
+def yeo_johnson_inverse(z: Column, lam: float | None) -> Column:
+    if lam is None:
+        return F.lit(None).cast("double")
     if abs(lam) < 1e-12:
         pos = F.expm1(z)
     else:
@@ -294,136 +308,134 @@ def yeo_johnson_inverse(z: Column, lam: float) -> Column:
     return F.when(z >= 0, pos).otherwise(neg)
 
 
-def box_cox(x: Column, lam: float) -> Column:
-    """Box-Cox transform at a fixed exponent (positive input)."""
+def box_cox(x: Column, lam: float | None) -> Column:
+    """Box-Cox transform at a fixed exponent (positive input); NULL without one."""
+    if lam is None:
+        return F.lit(None).cast("double")
     if abs(lam) < 1e-12:
         return F.log(x)
     return (F.pow(x, F.lit(lam)) - 1.0) / lam
 
 
-def box_cox_inverse(z: Column, lam: float) -> Column:
+def box_cox_inverse(z: Column, lam: float | None) -> Column:
+    if lam is None:
+        return F.lit(None).cast("double")
     if abs(lam) < 1e-12:
         return F.exp(z)
     return F.pow(z * lam + 1.0, F.lit(1.0 / lam))
 
 
-def _spread_column(kind: str, x: Column, lam: Column, nonnegative: Column, center: Column) -> Column:
-    """A column whose population variance equals var(psi) times a known factor.
+def _power_and_slope(u: Column, lam: float) -> tuple[Column, Column]:
+    """``(exp(lam * u) - 1) / lam`` and its derivative by ``lam``, also where ``lam * u`` is near 0."""
+    a = u * lam
+    value = F.expm1(a) / lam if lam else u
+    series = F.lit(0.0)
+    for k in range(6, -1, -1):
+        series = series * a + 1.0 / ((k + 2) * math.factorial(k))
+    direct = (a * F.exp(a) - F.expm1(a)) / (a * a)
+    return value, u * u * F.when(F.abs(a) < 0.05, series).otherwise(direct)
 
-    For non-negative input the
-    ``- 1`` and the division by lambda are left out (variance is
-    shift-invariant), which avoids cancellation when lambda is strongly
-    negative, and values are taken relative to ``center``, their geometric mean,
-    so that even large exponents neither overflow nor vanish;
-    ``_variance_factor`` and the likelihood account for both.
-    """
-    zero = F.abs(lam) < 1e-12
-    base = (x if kind == BOX_COX else x + 1.0) / center
-    simple = F.when(zero, F.log(base)).otherwise(F.pow(base, lam))
-    if kind == BOX_COX:
-        return simple
-    pos = F.when(zero, F.log1p(x)).otherwise((F.pow(x + 1.0, lam) - 1.0) / lam)
-    two = F.abs(lam - 2.0) < 1e-12
-    neg = F.when(two, -F.log1p(-x)).otherwise(-(F.pow(1.0 - x, 2.0 - lam) - 1.0) / (2.0 - lam))
-    return F.when(nonnegative, simple).otherwise(F.when(x >= 0, pos).otherwise(neg))
 
-
-def _variance_factor(kind: str, lam: float, nonnegative: bool) -> float:
-    if (kind == BOX_COX or nonnegative) and abs(lam) >= 1e-12:
-        return 1.0 / (lam * lam)
-    return 1.0
+def _transformed(kind: str, x: Column, lam: float, one_sign: bool, center: float) -> tuple[Column, Column]:
+    """psi(x) and its derivative by ``lam``, both divided by ``exp(lam * center)`` for values of one sign."""
+    if kind == BOX_COX:
+        return _power_and_slope(F.log(x) - center, lam)
+    above = _power_and_slope(F.log1p(x) - center, lam)
+    if one_sign:
+        return above
+    value, slope = _power_and_slope(F.log1p(-x), 2.0 - lam)
+    return F.when(x >= 0, above[0]).otherwise(-value), F.when(x >= 0, above[1]).otherwise(slope)
 
 
 class NonPositiveInputError(ValueError):
     """Box-Cox was asked to fit a column holding a zero or negative value."""
 
 
+def _next_exponent(known: dict[float, float], tolerance: float) -> float | None:
+    """Where to look next for the zero of a falling function, given some of its values; None once it is found.
+
+    While all values have one sign, the search moves out in growing steps. After that the zero lies in a bracket. The
+    secant through its ends is tried, a little to the far side so that both ends close in, and now and then the middle.
+    """
+    below = max((x for x, y in known.items() if y > 0), default=None)
+    above = min((x for x, y in known.items() if y <= 0), default=None)
+    if above is None:
+        return below + 2.0 * max(1.0, abs(below))
+    if below is None:
+        return above - 2.0 * max(1.0, abs(above))
+    width, tolerance = above - below, tolerance * max(1.0, abs(below))
+    if width <= tolerance:
+        return None
+    low, high = known[below], known[above]
+    if len(known) % 4 == 3 or not math.isfinite(low - high):
+        return (below + above) / 2.0
+    near = below + width * low / (low - high)
+    near += math.copysign(tolerance / 2.0, (below + above) / 2.0 - near)
+    return min(max(near, below + tolerance / 4.0), above - tolerance / 4.0)
+
+
 def fit_power(
     df: DataFrame,
     columns: Sequence[str],
     kind: str = YEO_JOHNSON,
-    grid_points: int = 17,
-    tolerance: float = 2e-4,
+    tolerance: float = 1e-6,
 ) -> FittedScaler:
     """Maximum-likelihood exponent per column for Yeo-Johnson or Box-Cox.
 
-    The profile log-likelihood ``-n/2 ln var(psi) + (lambda - 1) * S`` is
-    evaluated on a grid of exponents, one plain aggregate for each, in one job
-    for all columns. The grid is narrowed around the best point (or widened,
-    when the best point is at an end) until its spacing is below ``tolerance``;
-    the peak of the parabola through the best three points is then the exponent.
-    The input is persisted for the few passes and released afterwards.
+    The likelihood ``-n/2 ln var(psi) + (lambda - 1) * S`` peaks where its
+    derivative ``S - n * cov(psi, psi') / var(psi)`` is zero. A round is one job
+    that computes these two moments for every column at one exponent each; the
+    next one follows from the secant, kept inside a bracket. Columns of one sign
+    are taken relative to their geometric mean, so even large exponents neither
+    overflow nor vanish. A constant column keeps its values up to a shift
+    (exponent 1), and one without values has no exponent.
     """
     cols = list(columns)
     clean = df.select(*[missing_as_null(F.col(c).cast("double")).alias(c) for c in cols])
     first = []
     for c in cols:
         x = F.col(c)
-        if kind == BOX_COX:
-            s = F.sum(F.log(x))
-        else:
-            s = F.sum(F.signum(x) * F.log1p(F.abs(x)))
-        first += [F.count(x).alias(f"n__{c}"), F.min(x).alias(f"min__{c}"), s.alias(f"s__{c}")]
-    base = clean.agg(*first).first()
-    if kind == BOX_COX:
+        s = F.sum(F.log(x) if kind == BOX_COX else F.signum(x) * F.log1p(F.abs(x)))
+        first += [F.count(x).alias(f"n__{c}"), F.min(x).alias(f"min__{c}"), F.max(x).alias(f"max__{c}"), s.alias(f"s__{c}")]
+    clean = clean.persist()
+    try:
+        base = clean.agg(*first).first()
         for c in cols:
-            mn = base[f"min__{c}"]
-            if mn is not None and mn <= 0:
+            if kind == BOX_COX and base[f"min__{c}"] is not None and base[f"min__{c}"] <= 0:
                 raise NonPositiveInputError(
-                    f"box-cox needs strictly positive values; column {c!r} has minimum {mn}"
+                    f"box-cox needs strictly positive values; column {c!r} has minimum {base[f'min__{c}']}"
                 )
-    clean = clean.persist()
-    try:
-        intervals = {c: (-2.0, 2.0) for c in cols if base[f"n__{c}"]}
-        best: dict[str, float] = {}
-        active = dict(intervals)
-        # For values of one sign, relative to their geometric mean exp(s / n).
-        simple = {c: kind == BOX_COX or base[f"min__{c}"] >= 0 for c in active}
-        center = {c: math.exp(base[f"s__{c}"] / base[f"n__{c}"]) if simple[c] else 1.0 for c in active}
-        while active:
-            grids = {
-                c: [lo + (hi - lo) * i / (grid_points - 1) for i in range(grid_points)]
-                for c, (lo, hi) in active.items()
-            }
-            spreads = [
-                F.var_pop(_spread_column(kind, F.col(c), F.lit(lam), F.lit(base[f"min__{c}"] >= 0), F.lit(center[c])))
-                for c, grid in grids.items()
-                for lam in grid
-            ]
-            points = [(c, i) for c, grid in grids.items() for i in range(len(grid))]
-            variances = dict(zip(points, clean.agg(*spreads).first()))
-            nxt = {}
-            for c, grid in grids.items():
-                n = base[f"n__{c}"]
-                s = base[f"s__{c}"]
-                nonneg = base[f"min__{c}"] >= 0
-                scores = []
-                for i, lam in enumerate(grid):
-                    var = variances.get((c, i))
-                    var = None if var is None else var * _variance_factor(kind, lam, nonneg)
-                    if var is None or not var > 0 or math.isinf(var):
-                        scores.append(-math.inf)
-                    else:
-                        scores.append(-n / 2.0 * math.log(var) + ((0.0 if simple[c] else lam) - 1.0) * s)
-                b = max(range(len(grid)), key=lambda i: (scores[i], -i))
-                lo, hi = active[c]
-                step = (hi - lo) / (grid_points - 1)
-                best[c] = grid[b]
-                if b in (0, len(grid) - 1) and scores[b] > -math.inf and step > tolerance:
-                    width = hi - lo
-                    nxt[c] = (grid[b] - width, grid[b] + width)
-                elif step > tolerance:
-                    nxt[c] = (grid[max(b - 1, 0)], grid[min(b + 1, len(grid) - 1)])
-                elif 0 < b < len(grid) - 1:
-                    left, top, right = scores[b - 1 : b + 2]
-                    bend = left - 2.0 * top + right
-                    if math.isfinite(bend) and bend < 0:
-                        best[c] += step * (left - right) / (2.0 * bend)
-            active = nxt
+        best = {c: 1.0 for c in cols if base[f"n__{c}"] and base[f"min__{c}"] == base[f"max__{c}"]}
+        slopes: dict[str, dict[float, float]] = {c: {} for c in cols if base[f"n__{c}"] and c not in best}
+        ask = {c: [-1.0, 0.0, 1.0, 2.0] for c in slopes}
+        while ask:
+            sums, places = [], []
+            for c, exponents in ask.items():
+                one_sign = kind == BOX_COX or base[f"min__{c}"] >= 0
+                mean = base[f"s__{c}"] / base[f"n__{c}"]
+                for lam in exponents:
+                    psi, slope = _transformed(kind, F.col(c), lam, one_sign, mean if one_sign else 0.0)
+                    sums += [F.covar_pop(psi, slope), F.var_pop(psi)]
+                    places.append((c, lam, 0.0 if one_sign else mean))
+            row = clean.agg(*sums).first()
+            for k, (c, lam, shift) in enumerate(places):
+                cov, var = row[2 * k], row[2 * k + 1]
+                if cov is None or not math.isfinite(cov) or not var > 0 or not math.isfinite(var):
+                    slopes[c][lam] = -math.copysign(math.inf, lam)  # too far out to compute
+                else:
+                    slopes[c][lam] = shift - cov / var
+            ask = {}
+            for c, known in slopes.items():
+                if c in best:
+                    continue
+                following = _next_exponent(known, tolerance)
+                if following is None:
+                    best[c] = min(known, key=lambda x: abs(known[x]))
+                else:
+                    ask[c] = [following]
     finally:
         clean.unpersist()
-    params = {c: {"lambda": best.get(c)} for c in cols}
-    return FittedScaler(kind, params)
+    return FittedScaler(kind, {c: {"lambda": best.get(c)} for c in cols})
 
 
 def fit(df: DataFrame, columns: Sequence[str], kind: str, **kw) -> FittedScaler:
