@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hedonic.functions.columns import missing_as_null
 from hedonic.functions.special import t_quantile
 from hedonic.operators import scaling
+from hedonic.operators.nearest import nearest
 from hedonic.operators.quantiles import column_quantiles, running_counts
 from hedonic.operators.regression import (
     LinearModel,
@@ -215,3 +216,21 @@ def location_value_levels(spark: SparkSession, folder: str) -> DataFrame:
         for i, slope in enumerate(fit.coef):
             value = value - float(slope) * (F.col(f"_m{i}") - float(fit.mean_x[i]))
     return areas.select("regionidzip", F.col("_n").alias("n"), mean.alias("mean_value"), value.alias("level"))
+
+
+def comparable_sale_values(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Each sold home's value beside the mean of its ``k`` nearest others sold in the period, to weigh location alone.
+
+    A home counts once however often it was sold, and only with coordinates and an assessed value.
+    """
+    parcels, sales = _tables(spark, folder)
+    place = ["latitude", "longitude", TARGET]
+    sold = cohort.cohort_join(parcels.select("parcelid", "fips", "propertylandusetypeid", *place), sales.select("parcelid", "transactiondate"))
+    homes = sold.select("parcelid", "fips", *[missing_as_null(c).alias(c) for c in place]).dropna(subset=place).dropDuplicates(["parcelid"])
+    found = nearest(materialize(homes), k, "parcelid", TARGET)
+    values = F.aggregate("nearest", F.lit(0.0), lambda total, home: total + home["value"])
+    n = F.size("nearest")
+    return found.select(
+        "parcelid", "fips", F.col(TARGET).alias("assessed_value"), n.alias("n_comparables"),
+        F.when(n > 0, values / n).alias("comparable_value"), F.array_max(F.transform("nearest", lambda home: home["km"])).alias("farthest_km"),
+    )
