@@ -32,8 +32,12 @@ def tokenizer_file() -> str:
 
 
 def without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What is left of every document without the strings of 400 bytes that stand elsewhere too."""
-    return repeats.remove_repeats(read_table(spark, sf_dir, "documents"), run_folder(spark, "anchors"))
+    """What is left of every document without the strings of 400 bytes that stand elsewhere too, and its text.
+
+    Where a cut goes through a character, the text has a replacement character.
+    """
+    found = repeats.remove_repeats(read_table(spark, sf_dir, "documents"), run_folder(spark, "anchors"), content=True)
+    return found.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
 
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,8 +75,10 @@ def token_file_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def shard_placement(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The shard of every document."""
-    return shard_table.place(read_table(spark, sf_dir, "documents").select("doc_id"), SHARDS)
+    """Writes all documents to their shards and tells where each one is."""
+    path = run_folder(spark, "shards")
+    shard_table.write_shards(read_table(spark, sf_dir, "documents"), path, SHARDS)
+    return spark.read.parquet(path).select("doc_id", "slot", F.col("shard").cast("string").alias("shard"))
 
 
 def mixed_sample(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hedonic.functions.joins import bounded_broadcast
+from hedonic.session import materialize
 
 #: Kind, pattern, group whose length counts, and the characters that it needs. Order breaks ties between spans.
 STRONG = (
@@ -81,7 +82,7 @@ def scan(docs: DataFrame, *, key: str = "doc_id", text: str = "text", scope: int
     """
     named = F.struct(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("hash"))
     rows = docs.select(named.alias("__id"), F.col(text).alias("__text"))
-    found = _found(rows.where("__text IS NOT NULL"))
+    found = materialize(_found(rows.where("__text IS NOT NULL")))  # few, and the patterns run once
     every = found.where(F.col("kind") < len(STRONG)).unionByName(_linked(found, scope))
     span = F.struct("start", "kind", "stop")
     listed = every.groupBy("__id").agg(F.array_sort(F.collect_list(span)).alias("spans"))
@@ -103,7 +104,7 @@ def redact(docs: DataFrame, *, mask: str = "[SECRET]", key: str = "doc_id", text
     found = scan(docs, key=key, text=text, scope=scope).where("size(spans) > 0").dropDuplicates([key, "text_hash"])
     # Text from the end of all spans so far to the start of the next one stays.
     cut = F.expr("aggregate(spans, struct(0L AS upto, CAST(array() AS array<struct<a:bigint,n:bigint>>) AS kept), (s, x) -> struct("
-                 "greatest(s.upto, x.stop) AS upto, CASE WHEN x.start > s.upto OR x.start = 0 THEN array_append(s.kept, struct(s.upto AS a, x.start - s.upto AS n)) ELSE s.kept END AS kept))")
+                 "greatest(s.upto, x.stop) AS upto, CASE WHEN x.start > s.upto OR size(s.kept) = 0 THEN array_append(s.kept, struct(s.upto AS a, x.start - s.upto AS n)) ELSE s.kept END AS kept))")
     cuts = found.select(F.col(key).alias("__key"), F.col("text_hash").alias("__hash"), cut.alias("__cut"))
     same = F.col(key).eqNullSafe(F.col("__key")) & (F.xxhash64(F.col(text)) == F.col("__hash"))
     joined = docs.join(bounded_broadcast(cuts, 256), same, "left")

@@ -48,5 +48,11 @@ def place(docs: DataFrame, shards: Sequence[str], *, key: str = "doc_id", slots:
 
 
 def write_shards(docs: DataFrame, path: str, shards: Sequence[str], *, key: str = "doc_id", slots: int = SLOTS) -> None:
-    """Writes the rows to a new folder `path`, one subfolder for each shard."""
-    place(docs, shards, key=key, slots=slots).drop("slot").write.partitionBy("shard").parquet(path)
+    """Writes the rows with their slot to a new folder `path`, one subfolder for each shard.
+
+    Rows are dealt to tasks by slot, so a shard is written by a few tasks at once and each of them writes few files.
+    """
+    placed = place(docs, shards, key=key, slots=slots)
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.xxhash64("shard"), F.lit(tasks))
+    placed.repartition(part, F.col("slot") % 4).write.partitionBy("shard").parquet(path)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from hedonic.llm import metric_tree, mixing, quality_model, shard_table
+from hedonic.session import run_folder
 
 
 def test_shards_hold_equal_shares_and_few_slots_move():
@@ -24,6 +27,14 @@ def test_every_row_is_placed(spark):
     assert len(rows) == 3 and len({r.shard for r in rows if r.doc_id == 1}) == 1
 
 
+def test_shards_hold_all_rows_where_placement_says(spark):
+    docs = spark.createDataFrame([(k % 300, f"text {k}", "old", 1) for k in range(900)] + [(None, None, "old", 2)], "doc_id long, text string, shard string, slot int")
+    path, names = run_folder(spark, "shards"), ["a", "b", "c"]
+    shard_table.write_shards(docs, path, names)
+    written = Counter((r.doc_id, r.text, r.slot, r.shard) for r in spark.read.parquet(path).collect())
+    assert written == Counter((r.doc_id, r.text, r.slot, r.shard) for r in shard_table.place(docs, names).collect()) and written.total() == 901
+
+
 def test_vector_search_equals_scanning_all(spark, monkeypatch):
     monkeypatch.setattr(metric_tree, "TREE_ROWS", 300)
     monkeypatch.setattr(metric_tree, "QUERY_ROWS", 5)

@@ -100,6 +100,11 @@ def test_secrets_lie_where_patterns_match_and_weak_parts_need_each_other(spark,
     assert masked[1] == "[SECRET] [SECRET]" and masked[2] == "user: alice7"
 
 
+def test_spans_that_start_together_get_one_mask(spark):
+    (row,) = secret_scan.redact(frame(spark, [(1, "token://abcdefgh.io user: bob77")])).collect()  # a made-up credential
+    assert row.text == "[SECRET] [SECRET]"
+
+
 def test_credentials_of_code_and_settings_are_masked(spark):
     # Made-up credentials, as settings and code hold them; none was ever valid.
     value = "Zx9+Qw7/" * 5
