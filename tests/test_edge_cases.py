@@ -7,6 +7,7 @@ import pytest
 
 from hedonic.operators import profile, scaling
 from hedonic.operators.regression import LinearModel
+from hedonic.operators.split import grouped_train_test_split
 from hedonic.plans import jobs
 from hedonic.plans.modeling import score_parcels
 from hedonic.plans.tax_report import county_tax_report
@@ -109,3 +110,20 @@ def test_approximate_tax_report_is_close_to_exact(spark, small_dir):
             last = np.searchsorted(values, row[q], side="right") - 1
             pos = p * (len(values) - 1)
             assert max(0.0, first - pos, pos - last) <= 0.01 * len(values) + 1
+
+
+def test_power_scalers_of_an_empty_frame_return_no_rows(spark):
+    df = spark.createDataFrame([(None,), (float("nan"),)], "v double")
+    for kind in (scaling.YEO_JOHNSON, scaling.BOX_COX):
+        scaler = scaling.fit(df.limit(0), ["v"], kind)
+        assert scaler.transform(df.limit(0)).isEmpty() and scaler.inverse_transform(df.limit(0)).isEmpty()
+        assert [r["v"] for r in scaling.fit(df, ["v"], kind).transform(df).collect()] == [None, None]
+
+
+def test_split_within_thousands_of_groups(spark):
+    # made-up rows: most groups have 10 rows, one holds copies of a single row
+    rows = spark.range(30_000).selectExpr("id % 3000 AS g", "id AS v").union(spark.range(5_000).selectExpr("-1 AS g", "7 AS v"))
+    split = grouped_train_test_split(rows, ["g"], 0.75).groupBy("g", "split").count().collect()
+    counts = {(r["g"], r["split"]): r["count"] for r in split}
+    assert counts[-1, "train"] == 3750 and counts[-1, "test"] == 1250
+    assert all(counts[g, "train"] == 7 and counts[g, "test"] == 3 for g in range(3000))

@@ -6,7 +6,9 @@ import contextlib
 import io
 import re
 
-from hedonic.operators.quantiles import column_quantiles
+from pyspark.sql import functions as F
+
+from hedonic.operators.quantiles import ROUNDS, _counted, _slice, ordered_bits, stack_measures
 from hedonic.plans import jobs
 
 
@@ -36,16 +38,17 @@ def simple_plan_lines(df) -> list[str]:
     return out.getvalue().splitlines()
 
 
-def test_quantile_rows_meet_their_brackets_by_broadcast(spark, small_dir):
-    clean = jobs.clean_cohort(spark, small_dir)
-    quantiles = column_quantiles(clean, ["taxvaluedollarcnt", "lotsizesquarefeet"], [0.5], ["median"])
-    assert "BroadcastHashJoin" in plan_text(quantiles)
-    # the rows' only shuffle is by (group, cell, inside value), after a map-side partial aggregate
-    lines = simple_plan_lines(quantiles)
-    cell_shuffles = [i for i, line in enumerate(lines) if re.search(r"Exchange hashpartitioning\(column_name#\d+, _k#", line)]
-    assert cell_shuffles
-    for i in cell_shuffles:
+def test_quantile_counts_combine_before_they_shuffle(spark, small_dir):
+    rows = stack_measures(jobs.clean_cohort(spark, small_dir), ["taxvaluedollarcnt", "lotsizesquarefeet"], value_col="_v")
+    rows = rows.withColumn("_key", ordered_bits(F.col("_v")))
+    lines = simple_plan_lines(_counted(rows, ["column_name"], F.shiftright("_key", ROUNDS[0])))
+    shuffles = [i for i, line in enumerate(lines) if re.search(r"Exchange hashpartitioning\(column_name#\d+, _next#|Exchange hashpartitioning\(column_name#\d+, _group", line)]
+    assert shuffles
+    for i in shuffles:
         assert "HashAggregate" in lines[i + 1] and "partial_" in lines[i + 1]
+    # the cells that hold a wanted rank reach the rows by broadcast
+    wanted = spark.createDataFrame([("taxvaluedollarcnt", 4_000_000)], "column_name string, _cell long")
+    assert "BroadcastHashJoin" in plan_text(_slice(rows, ["column_name"], wanted, ROUNDS[0]))
 
 
 def test_county_statistics_do_not_shuffle_rows_by_county(spark, small_dir):
