@@ -736,7 +736,7 @@ def streaming_county_tax_report(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the live tax report up to the feed as it stands and return it."""
     out, parcels, feed = _stream_parts(spark, folder, "streaming_county_tax_report")
     start_tax_report(
-        parcels, feed, f"{out}/rates", f"{out}/report", f"{out}/checkpoint"
+        parcels, feed, f"{out}/ranges", f"{out}/report", f"{out}/ranges-checkpoint"
     ).awaitTermination()
     return read_current(spark, f"{out}/report")
 

@@ -70,19 +70,17 @@ def write_attempt(df: DataFrame, path: str, batch_id: int) -> None:
     _note_finished(df.sparkSession, base, "batch_id bigint, attempt string", (int(batch_id), attempt))
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Every batch written by ``write_attempt``, each from exactly one complete attempt.
+def read_batch_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """What the last batch before ``batch_id`` wrote with ``write_attempt``, from its earliest finished attempt.
 
-    ``schema`` is the DDL of the data columns. The chosen attempt per batch is
-    the earliest finished one, a row per batch, joined back on the batch id.
+    None if there is no such batch.
     """
     base = path.rstrip("/")
-    rows = (
-        spark.read.schema(f"{schema}, batch_id bigint, attempt string")
-        .option("basePath", base)
-        .parquet(f"{base}/batch_id=*/attempt=*")
-    )
-    finished = spark.read.schema("batch_id bigint, attempt string").parquet(f"{base}/finished")
-    chosen = finished.groupBy("batch_id").agg(F.min("attempt").alias("_first"))
-    kept = rows.join(chosen, "batch_id").where(F.col("attempt") == F.col("_first"))
-    return kept.drop("batch_id", "attempt", "_first")
+    try:
+        finished = spark.read.schema("batch_id bigint, attempt string").parquet(f"{base}/finished")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    last = finished.where(F.col("batch_id") < batch_id).groupBy("batch_id").agg(F.min("attempt").alias("attempt")).orderBy(F.desc("batch_id")).first()
+    return None if last is None else spark.read.parquet(f"{base}/batch_id={last['batch_id']}/attempt={last['attempt']}")

@@ -12,13 +12,13 @@ that commits each batch once:
 
 * the cohort and the scores go to Parquet file sinks, whose commit log makes a
   batch that is replayed after a crash invisible until it is committed once;
-* the tax report is rebuilt by ``foreachBatch``: the batch's rates are written
-  to their own ``batch_id=N`` folder (one sub-folder per attempt, one attempt
-  read), and the report is recomputed from all stored rates and written as a
-  new version of the report table.
+* the tax report is updated by ``foreachBatch``: the batch's rates are counted
+  in stored value ranges, of which only those it falls into are read (see
+  :mod:`hedonic.streaming.value_ranges`), and the report is written as a new
+  version of its table. A replayed batch starts from the ranges as they were.
 
 Late records are never dropped: there is no watermark, since every query is a
-join with a static table or an exact recomputation, not a windowed state.
+join with a static table or an exact count, not a windowed state.
 """
 
 from __future__ import annotations
@@ -30,9 +30,9 @@ from pyspark.sql.streaming import StreamingQuery
 from hedonic.functions.columns import missing_as_null, tax_rate
 from hedonic.operators.regression import LinearModel
 from hedonic.plans.cohort import cohort_join
-from hedonic.plans.tax_report import county_tax_report, write_report
+from hedonic.plans.tax_report import write_report
 from hedonic.sources import schemas
-from hedonic.sources.sinks import read_batches, write_attempt
+from hedonic.streaming.value_ranges import distribution_report, update_ranges
 
 FEED_COLUMNS = ["id", "transactiondate", "recorded_at"]
 
@@ -97,32 +97,25 @@ def start_cohort_ingest(
 def start_tax_report(
     parcels: DataFrame,
     feed: DataFrame,
-    rates_path: str,
+    ranges_path: str,
     report_path: str,
     checkpoint_path: str,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep the county tax-rate report table current after every batch.
 
-    Each batch stores its cohort rates under ``rates_path/batch_id=N`` in a
-    folder per attempt, of which readers take one, so a replayed batch never
-    counts twice; then a new version of the report table is written from all
-    stored rates (see :mod:`hedonic.sources.sinks`). Exact quartiles and
-    the mode need every rate, so the report is recomputed rather than merged;
-    count, mean and spread could be merged, but would then disagree with
-    the quartiles on what has been seen.
+    The report is exact, quartiles and mode included, and equals that of all
+    rates so far; a batch's cost depends on its own size and on how far rates
+    spread.
     """
     joined = cohort_join(
         parcels.select("parcelid", "propertylandusetypeid", "fips", "taxamount", "taxvaluedollarcnt"),
         feed.select("parcelid", "transactiondate"),
     )
     rates = joined.select("parcelid", "fips", tax_rate().alias("tax_rate"))
-    base = rates_path.rstrip("/")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        write_attempt(batch, base, batch_id)
-        stored = read_batches(batch.sparkSession, base, "parcelid bigint, fips int, tax_rate double")
-        write_report(county_tax_report(stored), report_path)
+        write_report(distribution_report(update_ranges(batch, batch_id, ranges_path)), report_path)
 
     writer = rates.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint_path)
     return _start(writer, available_now)

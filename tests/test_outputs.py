@@ -13,7 +13,7 @@ from hedonic.operators.regression import LinearModel
 from hedonic.operators.scaling import FittedScaler
 from hedonic.plans import jobs
 from hedonic.session import output_folder
-from hedonic.sources.sinks import MissingTableError, read_batches, read_current, write_attempt, write_version
+from hedonic.sources.sinks import MissingTableError, read_batch_before, read_current, write_attempt, write_version
 from tests.compare import assert_same_rows
 
 
@@ -37,7 +37,8 @@ def test_half_finished_writes_are_not_read(spark):
     spark.range(1).write.parquet(f"{batches}/batch_id=0/attempt=v0")
     write_attempt(spark.range(4), batches, 0)
     write_attempt(spark.range(4), batches, 0)
-    assert read_batches(spark, batches, "id bigint").count() == 4
+    assert read_batch_before(spark, batches, 1).count() == 4
+    assert read_batch_before(spark, batches, 0) is None and read_batch_before(spark, f"{batches}/other", 5) is None
 
 
 def test_scoring_uses_the_saved_model(spark, small_dir):

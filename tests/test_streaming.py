@@ -10,8 +10,10 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from hedonic.operators.regression import LinearModel, fit_ols
 from hedonic.plans import cohort as cohort_plans
@@ -26,6 +28,7 @@ from hedonic.streaming.sales_stream import (
     start_tax_report,
     start_value_scoring,
 )
+from hedonic.streaming.value_ranges import distribution_report, update_ranges
 from tests.compare import assert_same_rows
 
 
@@ -91,6 +94,24 @@ def test_tax_report_stream_equals_batch_after_restart(spark, small_dir, feed_par
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
 
 
+def test_ranges_follow_batches_and_replays(spark):
+    out, pick = tempfile.mkdtemp(prefix="ranges-"), np.random.default_rng(2)
+    # made-up rates: ties, zeros, far outliers, a county without rates and rows without a county
+    rates = [(int(f), float(r)) for f, r in zip(pick.integers(1, 4, 900), pick.lognormal(-4, 1, 900).round(4))]
+    rates += [(1, 0.0), (1, -0.0), (2, 1e9), (4, None), (5, 0.5), (None, 0.1), (4, float("nan"))]
+    frame = lambda rows: spark.createDataFrame(rows, "fips int, tax_rate double")
+    update_ranges(frame(rates[:300]), 0, out)
+    update_ranges(frame(rates[300:]), 1, out)
+    touched = spark.createDataFrame([(1, 0.01)], "fips int, tax_rate double")
+    update_ranges(touched, 2, out)
+    index = update_ranges(touched, 2, out)  # the same batch again, as after a crash
+    want = county_tax_report(frame([*rates, (1, 0.01)]).withColumn("parcelid", F.lit(1)))
+    assert_same_rows([tuple(r) for r in distribution_report(index).collect()], [tuple(r) for r in want.collect()])
+    # one value moves one range to a new file
+    homes = index.groupBy("home").count().collect()
+    assert min(r["count"] for r in homes if r["home"]) == 1
+
+
 def test_value_scoring_stream_uses_the_saved_model(spark, small_dir, feed_parts):
     folder, staged = feed_parts
     out = tempfile.mkdtemp(prefix="scores-")
