@@ -3,10 +3,11 @@
 Every string of `length` bytes picks an anchor: the piece of it whose hash is lowest. Equal strings pick the same
 anchor, so only texts around anchors that occur more than once are compared, each such surrounding once.
 
-Surroundings that share an anchor are aligned on it and indexed by a run-compressed Burrows-Wheeler transform, built
-column by column from the right. Within a run of equal bytes neighbours stay neighbours and their common length grows
-by one; only where runs end must lengths be worked out from what lies between. The longest match of every suffix with
-any other streams out of that, and those of `length` bytes or more mark what repeats.
+Surroundings that share an anchor are aligned on it and sorted by what follows, as in a Burrows-Wheeler transform, column
+by column from the right. Within a run of equal bytes neighbours stay neighbours and their common length grows by one;
+only where runs end must lengths be worked out from what lies between. The longest match of every suffix with any other
+streams out of that, and those of `length` bytes or more mark what repeats. Only the present column is held, not an
+index. Texts and surroundings that repeat as a whole are found by their hashes alone.
 """
 
 from __future__ import annotations
@@ -244,7 +245,7 @@ def remove_repeats(docs: DataFrame, store: str, *, length: int = 400, key: str =
     rows = rows.join(spans, F.xxhash64("text") == F.col("other"), "left").select("key", "text", "start", "stop")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (rows.iloc[k : k + 1000] for rows in batches for k in range(0, len(rows), 1000)):
             found = []
             for value, starts, stops in zip(batch["text"].tolist(), batch["start"], batch["stop"], strict=True):
                 data = _data(value).tobytes()
