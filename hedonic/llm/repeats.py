@@ -1,38 +1,41 @@
 """Finds and removes long strings that repeat anywhere in a corpus, byte for byte.
 
 Every string of `length` bytes picks an anchor: the piece of it whose hash is lowest. Equal strings pick the same
-anchor, so only texts around anchors that occur more than once are compared, each such surrounding once.
-
-Surroundings that share an anchor are aligned on it and sorted by what follows, as in a Burrows-Wheeler transform, column
-by column from the right. Within a run of equal bytes neighbours stay neighbours and their common length grows by one;
-only where runs end must lengths be worked out from what lies between. The longest match of every suffix with any other
-streams out of that, and those of `length` bytes or more mark what repeats. Only the present column is held, not an
-index. Texts and surroundings that repeat as a whole are found by their hashes alone.
+anchor, so only texts around anchors that occur more than once are compared, each such surrounding once. An anchor with
+very many different surroundings gives way to longer ones, until each has few.
+
+Surroundings that share an anchor are aligned on it and indexed by a run-compressed Burrows-Wheeler transform: for each
+column, the rows are sorted by what follows, and their symbols there form runs. Inside a run neighbours stay neighbours
+and their common string grows, so the index keeps an entry only where a run ends: the two rows that part there, and how
+far their common string goes. The longest match of every suffix with any other row streams out of these entries, and
+those of `length` bytes or more mark what repeats. Texts and surroundings that repeat as a whole are told by their hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hedonic.functions.joins import bounded_broadcast
+from hedonic.functions.joins import BROADCAST_BYTES, bounded_broadcast
 from hedonic.llm.pretokens import powers
 from hedonic.llm.shingles import mix
+from hedonic.session import materialize
 
 #: Bytes of text handled at once; positions within them take 24 bits.
 PIECE = 1 << 23
 _PAD = 256
-#: Surroundings indexed together, and the most that one anchor may have for that. Those of larger ones are cut into
-#: their strings, which are then counted by hash.
-TOGETHER, MOST = 16_384, 65_536
+#: Surroundings indexed together, and the most that one anchor may have before longer anchors replace it.
+TOGETHER, MOST = 4096, 16_384
 
 
 def gram_bytes(length: int) -> int:
+    """Length of the first anchors."""
     return length * 16 // 25
 
 
@@ -43,18 +46,16 @@ def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return total, down
 
 
-def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def _anchors(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
     """Position and hash of every anchor of a text, the hash of its surroundings and where these end."""
-    gram = gram_bytes(length)
     reach = length - gram  # a string with this anchor starts and ends within so many bytes of it
-    found = []
-    for begin in range(0, max(1, len(data) - length + 1), PIECE):
-        piece = data[begin : begin + PIECE + length - 1]
-        if len(piece) < length:
-            break
+    found = [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64))]
+    for begin in range(0, len(data) - length + 1, PIECE):
+        before = min(begin, reach)
+        piece = data[begin - before : begin + PIECE + 2 * length]
         total, down = _sums(piece)
-        n = len(piece) - gram + 1
-        names = mix((total[gram:] - total[:-gram]) * down[:n])
+        n = min(PIECE, len(data) - length + 1 - begin) + reach  # places for anchors of the strings that start here
+        names = mix((total[before + gram :][:n] - total[before:][:n]) * down[before:][:n])
         order = (names & ~np.uint64((1 << 24) - 1)) | np.arange(n, dtype=np.uint64)
         # Lowest of each reach + 1 in a row, from running minima to both sides within blocks of that size.
         width = reach + 1
@@ -62,12 +63,11 @@ def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
         ahead = np.minimum.accumulate(blocks, 1).reshape(-1)
         back = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].reshape(-1)
         least = np.minimum(back[: n - reach], ahead[reach:n])
-        at = np.unique(least & np.uint64((1 << 24) - 1)).astype(np.int64)
+        chosen = np.unique(least & np.uint64((1 << 24) - 1)).astype(np.int64)
+        at = chosen + before
         low, high = np.maximum(at - reach, 0), np.minimum(at + length, len(piece))
         around = mix((total[high] - total[low]) * down[low] + mix((at - low).astype(np.uint64)))
-        found.append((at + begin, names[at], around, high + begin))
-    if not found:
-        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64)
+        found.append((chosen + begin, names[chosen], around, high + begin - before))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
@@ -75,57 +75,82 @@ def _data(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
 
 
-def _anchor_table(docs: DataFrame, length: int) -> DataFrame:
+def _anchor_table(texts: DataFrame, length: int, gram: int, before: int) -> DataFrame:
+    """The anchors of texts (text_id, text, at); where `at` lists anchors with a reach of `before`, only those of their strings."""
+    reach = length - gram
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             own, found = [], []
-            for name, text in zip(rows["text_id"].tolist(), rows["text"].tolist(), strict=True):
-                found.append(_anchors(_data(text), length))
-                own.append(np.full(len(found[-1][0]), name, np.int64))
-            at, names, around, stop = (np.concatenate(x) for x in zip(*found, strict=True))
-            yield pd.DataFrame({"text_id": np.concatenate(own), "at": at, "anchor": names.view(np.int64), "around": around.view(np.int64), "stop": stop})
+            for name, text, wanted in zip(rows["text_id"].tolist(), rows["text"].tolist(), rows["at"], strict=True):
+                anchors = _anchors(_data(text), length, gram)
+                if wanted is not None:
+                    wanted = np.sort(wanted)
+                    near = np.searchsorted(wanted, anchors[0] - reach) < np.searchsorted(wanted, anchors[0] + before, "right")
+                    anchors = tuple(x[near] for x in anchors)
+                found.append(anchors)
+                own.append(np.full(len(anchors[0]), name, np.int64))
+            if found:
+                at, names, around, stop = (np.concatenate(x) for x in zip(*found, strict=True))
+                yield pd.DataFrame({"text_id": np.concatenate(own), "at": at, "anchor": names.view(np.int64), "around": around.view(np.int64), "stop": stop})
 
-    return docs.mapInPandas(run, "text_id long, at long, anchor long, around long, stop long")
+    return texts.mapInPandas(run, "text_id long, at long, anchor long, around long, stop long")
 
 
-def longest_matches(frames: np.ndarray, group: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """First and last column where a string of `length` symbols starts that another row of the group has there too.
+class RunEnds(NamedTuple):
+    """An entry for each end of a run: the last row of the run, the first of the next, and the columns of their common string."""
 
-    `frames` has a row of symbols for each surrounding, padded to both sides where its text ends; `group` ascends.
-    Rows without such a string get -1.
-    """
+    last: np.ndarray
+    first: np.ndarray
+    start: np.ndarray
+    stop: np.ndarray
+
+
+def run_index(frames: np.ndarray, group: np.ndarray) -> RunEnds:
+    """Indexes rows of symbols, padded to both sides where a text ends; `group` ascends, and groups don't meet."""
     n, columns = frames.shape
-    real = frames != _PAD
-    low, high = real.argmax(1), columns - real[:, ::-1].argmax(1)
-    order, common = np.arange(n), np.zeros(n + 1, np.int32)  # common: with the row before, 0 across groups
-    first, last = np.full(n, -1), np.full(n, -1)
-    base = group.astype(np.int64) * (_PAD + 1)
-    symbols = np.ascontiguousarray(frames.T)
+    symbols, base = np.ascontiguousarray(frames.T), group.astype(np.int64) * (_PAD + 1)
+    order, stop = np.arange(n, dtype=np.int32), np.full(n, columns, np.int32)  # stop: of what a row shares with the one before
+    places, parts, found = np.arange(n), np.ones(n, bool), []
     for column in range(columns - 1, -1, -1):
-        key = base + symbols[column][order]
-        moved = np.argsort(key, kind="stable")
-        key = key[moved]
-        same = np.flatnonzero(key[1:] == key[:-1]) + 1
-        start, stop = moved[same - 1] + 1, moved[same] + 1
-        grown = common[stop - 1]
-        ends = np.flatnonzero(stop - start > 1)  # rows that a run's end kept apart
-        if len(ends):
-            between = np.stack([start[ends], stop[ends]], 1).reshape(-1)
-            grown[ends] = np.minimum.reduceat(common, between)[::2]
-        common = np.zeros(n + 1, np.int32)
-        common[same] = grown + 1
-        order = order[moved]
-        if column <= columns - length:
-            hit = order[np.maximum(common[:-1], common[1:]) >= length]
-            hit = hit[(low[hit] <= column) & (column + length <= high[hit])]
-            first[hit] = column
-            last[hit] = np.where(last[hit] < 0, column, last[hit])
-    return first, last
-
-
-def _indexed(frames: DataFrame, length: int) -> DataFrame:
+        here = symbols[column][order]
+        key = base + here
+        parts[1:] = (key[1:] != key[:-1]) | (here[1:] == _PAD)  # padding equals nothing
+        head = np.flatnonzero(parts)
+        found.append((order[head - 1], order[head], np.full(len(head), column + 1, np.int32), stop[head]))
+        runs = key[head]
+        moved = np.argsort(runs, kind="stable")
+        begins = np.full(len(head), column, np.int32)
+        after = np.flatnonzero((runs[moved[1:]] == runs[moved[:-1]]) & (here[head[moved[1:]]] != _PAD)) + 1
+        if len(after):  # runs that meet now share what all rows between them shared
+            between = np.stack([moved[after - 1] + 1, moved[after]], 1).reshape(-1)
+            least = np.minimum.reduceat(np.minimum.reduceat(stop, head), between)[::2]
+            begins[after] = np.maximum(np.minimum(least, stop[head[moved[after]]]), column + 1)
+        sizes = np.diff(head, append=n)[moved]
+        starts = np.cumsum(sizes) - sizes
+        moves = np.repeat(head[moved] - starts, sizes) + places
+        order, stop = order[moves], stop[moves]
+        stop[starts] = begins
+    found.append((np.roll(order, 1), order, np.zeros(n, np.int32), stop))
+    return RunEnds(*(np.concatenate(x) for x in zip(*found, strict=True)))
+
+
+def long_matches(index: RunEnds, rows: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """First column and end of what strings of `length` symbols cover that another row has in the same place.
+
+    Such strings are longer than half a row, so they overlap. Rows without one get an end of 0.
+    """
+    long = index.stop - index.start >= length
+    start, stop = np.full(rows, np.iinfo(np.int32).max, np.int32), np.zeros(rows, np.int32)
+    for row in (index.last[long], index.first[long]):
+        np.minimum.at(start, row, index.start[long])
+        np.maximum.at(stop, row, index.stop[long])
+    return start, stop
+
+
+def _indexed(frames: DataFrame, length: int, gram: int) -> DataFrame:
     """text_id, start and stop of what repeats in the surroundings (text_id, at, anchor, skip, bytes)."""
-    reach = length - gram_bytes(length)
+    reach = length - gram
     width = length + reach
 
     def marks(rows: pd.DataFrame) -> pd.DataFrame:
@@ -133,9 +158,10 @@ def _indexed(frames: DataFrame, length: int) -> DataFrame:
         for k, (skip, data) in enumerate(zip(rows["skip"].tolist(), rows["bytes"], strict=True)):
             table[k, skip : skip + len(data)] = np.frombuffer(data, np.uint8)
         names = rows["anchor"].to_numpy()
-        first, last = longest_matches(table, np.cumsum(np.concatenate([[0], names[1:] != names[:-1]])), length)
-        some, at = first >= 0, rows["at"].to_numpy() - reach
-        return pd.DataFrame({"text_id": rows["text_id"][some], "start": (at + first)[some], "stop": (at + last + length)[some]})
+        index = run_index(table, np.cumsum(np.concatenate([[0], names[1:] != names[:-1]])))
+        start, stop = long_matches(index, len(rows), length)
+        some, at = stop > 0, rows["at"].to_numpy() - reach
+        return pd.DataFrame({"text_id": rows["text_id"][some], "start": (at + start)[some], "stop": (at + stop)[some]})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept, size = [], 0
@@ -155,9 +181,9 @@ def _indexed(frames: DataFrame, length: int) -> DataFrame:
     return frames.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(run, "text_id long, start long, stop long")
 
 
-def _around(texts: DataFrame, length: int) -> DataFrame:
+def _around(texts: DataFrame, length: int, gram: int) -> DataFrame:
     """The bytes around the wanted anchors (arrays at and anchor) of each text, and how many are missing before them."""
-    reach = length - gram_bytes(length)
+    reach = length - gram
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -174,22 +200,11 @@ def _around(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInPandas(run, "text_id long, at long, anchor long, skip int, bytes binary")
 
 
-def _counted(frames: DataFrame, length: int) -> DataFrame:
-    """Like `_indexed`, for anchors with very many surroundings: counts each string of `length` bytes by its hash."""
-    reach = length - gram_bytes(length)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for name, at, data in zip(rows["text_id"].tolist(), rows["at"].tolist(), rows["bytes"], strict=True):
-                total, down = _sums(np.frombuffer(data, np.uint8))
-                n = max(0, len(data) - length + 1)
-                names = mix((total[length:] - total[:-length])[:n] * down[:n]) if n else np.empty(0, np.uint64)
-                yield pd.DataFrame({"text_id": name, "start": max(0, at - reach) + np.arange(n), "string": names.view(np.int64)})
-
-    strings = frames.mapInPandas(run, "text_id long, start long, string long")
-    place = F.xxhash64("text_id", "start")
-    twice = strings.groupBy("string").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("string")
-    return strings.join(twice, "string", "left_semi").select("text_id", "start", (F.col("start") + length).alias("stop"))
+def _by_text(table: DataFrame, *arrays: str) -> DataFrame:
+    """A table of arrays by text, marked for broadcast where its measured size allows that."""
+    table = materialize(table)
+    size = table.agg(F.sum(F.lit(64) + sum(8 * F.size(x) for x in arrays))).first()[0]
+    return F.broadcast(table) if (size or 0) <= BROADCAST_BYTES else table
 
 
 def repeated_spans(docs: DataFrame, store: str, *, length: int = 400, text: str = "text") -> DataFrame:
@@ -197,32 +212,32 @@ def repeated_spans(docs: DataFrame, store: str, *, length: int = 400, text: str
 
     A text that occurs more than once repeats as a whole: its run stops beyond any text's end. `store` is a new folder for the anchors.
     """
-    spark = docs.sparkSession
-    reach = length - gram_bytes(length)
     texts = docs.where(F.octet_length(text) >= length).select(F.xxhash64(text).alias("text_id"), F.col(text).alias("text"))
-    _anchor_table(texts, length).write.parquet(store)
-    anchors = spark.read.parquet(store)
-    several = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    anchors = anchors.join(bounded_broadcast(several, 32), "anchor", "left_semi")
-    place = F.xxhash64("text_id", "at")
-    kinds = anchors.groupBy("anchor", "around").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.min(F.struct("text_id", "at")).alias("one"))
-    kinds = kinds.select("anchor", "around", (F.col("a") != F.col("b")).alias("twice"), "one").checkpoint()
-    sizes = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("twice").alias("settled")).where("kinds > 1 AND NOT settled")
-    wanted = kinds.join(sizes, "anchor").select("one.text_id", F.struct("one.at", "anchor").alias("x"), (F.col("kinds") > MOST).alias("many"))
-    wanted = wanted.groupBy("text_id", "many").agg(F.collect_list("x").alias("x"))
-    wanted = wanted.select("text_id", "many", "x.at", "x.anchor")
-    wanted = bounded_broadcast(wanted, 256)
-    one = texts.join(wanted, "text_id")
-    frames = _around(one.where("NOT many").select("text_id", "text", "at", "anchor"), length).dropDuplicates(["text_id", "at"])
-    found = _indexed(frames, length)
-    if not wanted.where("many").isEmpty():
-        found = found.union(_counted(_around(one.where("many").select("text_id", "text", "at", "anchor"), length), length))
-    # Surroundings that occur twice as a whole repeat as a whole.
-    whole = anchors.join(kinds.where("twice").select("anchor", "around"), ["anchor", "around"], "left_semi")
-    whole = whole.select("text_id", F.greatest(F.col("at") - reach, F.lit(0)).alias("start"), "stop").where(F.col("stop") - F.col("start") >= length)
     copies = texts.select("text_id").groupBy("text_id").agg(F.count("*").alias("n")).where("n > 1")
-    copies = copies.select("text_id", F.lit(0).cast("long").alias("start"), F.lit(2**62).alias("stop"))
-    every = found.union(whole).union(copies)
+    every = copies.select("text_id", F.lit(0).cast("long").alias("start"), F.lit(2**62).alias("stop"))
+    part, before, gram = texts.withColumn("at", F.lit(None).cast("array<bigint>")), 0, gram_bytes(length)
+    while part is not None:
+        reach = length - gram
+        _anchor_table(part.select("text_id", "text", "at"), length, gram, before).write.parquet(f"{store}/{gram}")
+        anchors = docs.sparkSession.read.parquet(f"{store}/{gram}")
+        several = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+        anchors = anchors.join(bounded_broadcast(several, 32), "anchor", "left_semi")
+        place = F.xxhash64("text_id", "at")
+        kinds = anchors.groupBy("anchor", "around").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.min(F.struct("text_id", "at")).alias("one"))
+        kinds = kinds.select("anchor", "around", (F.col("a") != F.col("b")).alias("twice"), "one").checkpoint()
+        # Surroundings that occur twice as a whole repeat as a whole.
+        whole = anchors.join(kinds.where("twice").select("anchor", "around"), ["anchor", "around"], "left_semi")
+        whole = whole.select("text_id", F.greatest(F.col("at") - reach, F.lit(0)).alias("start"), "stop").where(F.col("stop") - F.col("start") >= length)
+        sizes = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("twice").alias("settled")).where("kinds > 1 AND NOT settled")
+        wanted = kinds.join(sizes, "anchor").select("one.text_id", F.struct("one.at", "anchor").alias("x"), (F.col("kinds") > MOST).alias("many"))
+        wanted = wanted.groupBy("text_id", "many").agg(F.collect_list("x").alias("x")).select("text_id", "many", "x.at", "x.anchor")
+        wanted = _by_text(wanted, "at", "anchor")
+        one = texts.join(wanted, "text_id")
+        frames = _around(one.where("NOT many").select("text_id", "text", "at", "anchor"), length, gram).dropDuplicates(["text_id", "at"])
+        every = every.union(_indexed(frames, length, gram)).union(whole)
+        # An anchor as long as the strings themselves has one kind of surroundings, so this comes to an end.
+        part = None if wanted.where("many").isEmpty() else one.where("many")
+        before, gram = reach, length - reach // 4
     spans = every.groupBy("text_id").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"))
     last = "element_at(a, size(a))"
     joined = f"concat(slice(a, 1, size(a) - 1), array(struct({last}.start AS start, greatest({last}.stop, x.stop) AS stop)))"
@@ -240,7 +255,7 @@ def remove_repeats(docs: DataFrame, store: str, *, length: int = 400, key: str =
     bytes left; with `content` also these, as kept. Texts are compared as UTF-8; a null one is empty, and matches
     don't reach across texts. All copies go, the first one too.
     """
-    spans = bounded_broadcast(repeated_spans(docs, store, length=length, text=text).withColumnRenamed("text_id", "other"), 256)
+    spans = _by_text(repeated_spans(docs, store, length=length, text=text).withColumnRenamed("text_id", "other"), "start", "stop")
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     rows = rows.join(spans, F.xxhash64("text") == F.col("other"), "left").select("key", "text", "start", "stop")
 

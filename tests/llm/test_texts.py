@@ -137,6 +137,30 @@ def test_removed_bytes_are_those_of_strings_found_elsewhere(spark, monkeypatch,
     assert Counter(found) == Counter(expected)
 
 
+def test_index_finds_the_longest_match_of_every_row():
+    pick = np.random.default_rng(3)
+    for _ in range(60):
+        rows, columns, length = int(pick.integers(1, 30)), 12, 7
+        frames, group = pick.integers(0, 2, (rows, columns)).astype(np.uint16), np.sort(pick.integers(0, 3, rows))
+        for row in frames:
+            row[: pick.integers(0, 3)] = row[columns - pick.integers(0, 3) :] = 256  # beyond a text's ends
+        expected = []
+        for i, row in enumerate(frames):
+            same = [(row == other) & (row != 256) for j, other in enumerate(frames) if i != j and group[i] == group[j]]
+            at = [k for k in range(columns - length + 1) if any(x[k : k + length].all() for x in same)]
+            expected.append((at[0], at[-1] + length) if at else None)
+        start, stop = repeats.long_matches(repeats.run_index(frames, group), rows, length)
+        assert [(a, b) if b else None for a, b in zip(start.tolist(), stop.tolist(), strict=True)] == expected
+
+
+def test_anchors_do_not_depend_on_pieces(monkeypatch):
+    data = np.random.default_rng(4).integers(0, 4, 5000).astype(np.uint8)
+    whole = repeats._anchors(data, 50, 32)
+    monkeypatch.setattr(repeats, "PIECE", 700)
+    parts = {x[0]: x for x in zip(*repeats._anchors(data, 50, 32), strict=True)}
+    assert list(parts.values()) == list(zip(*whole, strict=True))
+
+
 def test_similar_documents_are_linked_as_by_comparing_all(spark):
     pick = random.Random(2)
     base = [[f"w{pick.randrange(500)}" for _ in range(80)] for _ in range(12)]
