@@ -9,6 +9,7 @@ the triangle inequality often rules an entry or a whole page out before any dist
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,8 +18,10 @@ from pyspark.sql import functions as F
 
 #: Vectors in a leaf page; pages below an inner node.
 PAGE, FANOUT = 64, 16
-#: Data vectors in a tree, and queries that it answers in one task.
-TREE_ROWS, QUERY_ROWS = 8192, 1024
+#: Data vectors in a tree.
+TREE_ROWS = 8192
+#: Largest squared norm whose products surely fit 64 bits.
+MOST_SQUARED = 2.0**62
 
 
 class MetricTree:
@@ -48,12 +51,12 @@ class MetricTree:
     def best(self, query: np.ndarray, k: int, own: int) -> list[tuple[int, int]]:
         """The k highest (product, -id), best first, without vectors named `own`."""
         point = np.append(query, 0).astype(np.float64)
-        constant = float(self.longest) + float(query @ query)
+        constant = int(self.longest) + int(query @ query)
         found: list[tuple[int, int]] = []  # the worst of the best so far comes first
 
         def reach() -> float:
             """Distance beyond which nothing can enter the result, with room for rounding."""
-            return np.inf if len(found) < k else float(np.sqrt(max(0.0, constant - 2 * found[0][0]))) * (1 + 1e-9) + 1e-3
+            return np.inf if len(found) < k else max(0, constant - 2 * found[0][0]) ** 0.5 * (1 + 1e-9) + 1e-3
 
         start = float(np.linalg.norm(self.root["pivot"] - point))
         queue = [(max(0.0, start - self.root["radius"]), 0, start, self.root)]
@@ -84,34 +87,45 @@ def search(vectors: DataFrame, queries: DataFrame, *, k: int = 10, key: str = "v
 
     Components count as floor(scale * x). Ties go to the smaller id, a row with the query's own id is no candidate, and
     all are returned if there are fewer than k. Rows without an id, and vectors that are null, empty or hold nulls or
-    non-finite numbers, take no part; vectors meet only others of their own length.
+    non-finite numbers, take no part, nor do those so large that products may exceed 64 bits; vectors meet only others
+    of their own length.
 
-    Data and queries are dealt in blocks, and each block of data is indexed where it meets queries.
+    Data is dealt to trees. Each is built once, by the one task that holds its rows, and all queries then stream past it.
     """
 
     def whole(rows: DataFrame) -> DataFrame:
         fine = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         rows = rows.where(F.col(key).isNotNull() & F.col(vector).isNotNull() & (F.size(vector) > 0)).where(F.coalesce(fine, F.lit(False)))
+        size = F.aggregate(vector, F.lit(0.0), lambda a, x: a + F.pow(F.floor(x.cast("double") * scale).cast("double"), F.lit(2.0)))
+        rows = rows.where(size < MOST_SQUARED)
         return rows.select(F.col(key).cast("long").alias("id"), F.size(vector).alias("n"), F.transform(vector, lambda x: F.floor(x.cast("double") * scale)).alias("v"))
 
     data, asked = whole(vectors), whole(queries)
     squares = F.aggregate("v", F.lit(0).cast("long"), lambda a, x: a + x * x)
     rows, longest = data.agg(F.count("*"), F.coalesce(F.max(squares), F.lit(0))).first()
-    trees, blocks = max(1, -(-rows // TREE_ROWS)), max(1, -(-asked.count() // QUERY_ROWS))
-    deal = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")  # spread by id
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    data = data.withColumn("tree", deal(trees)).withColumn("block", every(blocks))
-    asked = asked.withColumn("block", deal(blocks)).withColumn("tree", every(trees))
-
-    def run(data: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(data) and len(asked):
-            tree = MetricTree(np.stack(data["v"].to_list()), data["id"].to_numpy(), longest)
-            for name, query in zip(asked["id"].tolist(), asked["v"], strict=True):
-                found += [(name, -other, score) for score, other in tree.best(query, k, name)]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
-
-    keys = ["n", "tree", "block"]
-    best = data.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(run, "query_id long, vec_id long, score long")
+    trees = max(1, -(-rows // TREE_ROWS))
+    data = data.select("n", F.pmod(F.xxhash64("id"), F.lit(trees)).cast("int").alias("tree"), F.lit(False).alias("asks"), "id", "v")
+    asked = asked.select("n", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"), F.lit(True).alias("asks"), "id", "v")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Takes the rows of a tree, then its queries, tree after tree."""
+        place, kept, tree = None, [], None
+        for batch in batches:
+            found = []
+            for here, rows in batch.groupby(["n", "tree", "asks"]):
+                if here[:2] != place:
+                    place, kept, tree = here[:2], [], None
+                if not here[2]:
+                    kept.append((np.stack(rows["v"].to_list()), rows["id"].to_numpy()))
+                    continue
+                if kept:
+                    tree, kept = MetricTree(*(np.concatenate(x) for x in zip(*kept, strict=True)), longest), []
+                if tree:
+                    for name, query in zip(rows["id"].tolist(), rows["v"], strict=True):
+                        found += [(name, -other, score) for score, other in tree.best(query, k, name)]
+            yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+
+    dealt = data.union(asked).repartition("n", "tree").sortWithinPartitions("n", "tree", "asks")
+    best = dealt.mapInPandas(run, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

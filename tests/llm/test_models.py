@@ -37,12 +37,14 @@ def test_shards_hold_all_rows_where_placement_says(spark):
 
 def test_vector_search_equals_scanning_all(spark, monkeypatch):
     monkeypatch.setattr(metric_tree, "TREE_ROWS", 300)
-    monkeypatch.setattr(metric_tree, "QUERY_ROWS", 5)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "70")  # trees and queries span batches
     data = np.random.default_rng(0).normal(size=(900, 8)).round(1)
     data[100:200] = data[0]  # ties
-    odd = [(5000, None), (5001, [None] * 8), (5002, [float("nan")] * 8), (5003, [float("inf")] * 8), (5004, [])]
+    odd = [(5000, None), (5001, [None] * 8), (5002, [float("nan")] * 8), (5003, [float("inf")] * 8), (5004, []), (5005, [1e30] * 8)]
     vectors = spark.createDataFrame([*((k, v.tolist()) for k, v in enumerate(data)), *odd], "vec_id long, embedding array<float>")
     found = metric_tree.search(vectors, vectors.where("vec_id % 100 = 0")).collect()
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert metric_tree.search(vectors.limit(0), vectors).isEmpty() and metric_tree.search(vectors, vectors.limit(0)).isEmpty()
     whole = np.floor(data.astype(np.float32).astype(float) * 1024).astype(int)
     expected = set()
     for q in range(0, 900, 100):
