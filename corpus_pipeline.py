@@ -3,6 +3,8 @@
 Every stage takes what the one before kept, as a table with the columns of `documents`, and returns such a table; the
 last returns token ids instead. `run` writes each stage's result as Parquet and hands on what it reads back, so a lost
 executor costs one stage's work at most.
+
+Further columns of any name pass through all stages but the last. An empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -17,7 +19,11 @@ from hedonic.session import run_folder
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leaves out the documents that the quality rules reject; the rules are learned from the labelled ones."""
+    """Leaves out the documents that the quality rules reject; the rules are learned from the labelled ones.
+
+    Null and empty texts have too few words and go. Repeated rows share their fate; without labels, only the fixed
+    limits on words and repetition count.
+    """
     rules = quality_rules.learn(quality_rules.labelled_counts(docs, read_table(spark, sf_dir, "labels")))
     return quality_rules.judge(docs.select(F.struct("*").alias("row"), "text"), rules).where("kept").select("row.*")
 
@@ -25,24 +31,32 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document, that of the smallest id, of each group with similar word shingles.
 
-    Ids may repeat, so a document is told by its id and text.
+    Ids may repeat, so a document is told by its id and text; of rows equal in both, one stays. Null, empty and blank
+    texts have no copies.
     """
     classes = similar_sets.similar_classes(docs, run_folder(spark, "shingles")).checkpoint()
-    copies = classes.where("NOT (doc_id <=> class_id AND text_hash = class_hash)").select(F.col("doc_id").alias("copy_id"), "text_hash").distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("copy_id")) & (F.xxhash64("text") == F.col("text_hash"))
+    copies = classes.where("NOT (doc_id <=> class_id AND text_hash = class_hash)").select(F.col("doc_id").alias("__copy"), F.col("text_hash").alias("__hash")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("__copy")) & (F.xxhash64("text") == F.col("__hash"))
     kept = docs.join(bounded_broadcast(copies, 24), same, "left_anti")
     repeated = classes.count() > classes.select("doc_id").distinct().count()
     return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces secrets and linked parts of credentials in the texts; every document stays."""
+    """Replaces secrets and linked parts of credentials in the texts; every row stays.
+
+    n_chars is counted anew, and kept where the text is null.
+    """
     masked = secret_scan.redact(docs)
     return masked.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draws documents so that sources, languages and topics come to their target shares."""
+    """Draws documents so that sources, languages and topics come to their target shares.
+
+    Null sources and languages count as one of their own. Texts without a word are never drawn; rows with equal ids
+    share their fate where source, language and topic agree.
+    """
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", "lang", "text")
     described = mixing.describe(rows, mixing.fit_topics(docs))
     cells = mixing.token_cells(described).checkpoint()
@@ -50,7 +64,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id, n_tokens and ids of every document."""
+    """doc_id, n_tokens and ids of every row; null and empty texts have no ids."""
     return bpe.encode(docs, tokenizer_file()).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 

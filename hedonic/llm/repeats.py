@@ -22,10 +22,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hedonic.functions.joins import BROADCAST_BYTES, bounded_broadcast
+from hedonic.functions.joins import bounded_broadcast
+from hedonic.llm.measured import measured_broadcast
 from hedonic.llm.pretokens import powers
 from hedonic.llm.shingles import mix
-from hedonic.session import materialize
 
 #: Bytes of text handled at once; positions within them take 24 bits.
 PIECE = 1 << 23
@@ -200,13 +200,6 @@ def _around(texts: DataFrame, length: int, gram: int) -> DataFrame:
     return texts.mapInPandas(run, "text_id long, at long, anchor long, skip int, bytes binary")
 
 
-def _by_text(table: DataFrame, *arrays: str) -> DataFrame:
-    """A table of arrays by text, marked for broadcast where its measured size allows that."""
-    table = materialize(table)
-    size = table.agg(F.sum(F.lit(64) + sum(8 * F.size(x) for x in arrays))).first()[0]
-    return F.broadcast(table) if (size or 0) <= BROADCAST_BYTES else table
-
-
 def repeated_spans(docs: DataFrame, store: str, *, length: int = 400, text: str = "text") -> DataFrame:
     """text_id (the text's xxhash64) and the arrays start and stop of its runs of bytes that strings found elsewhere cover.
 
@@ -231,7 +224,7 @@ def repeated_spans(docs: DataFrame, store: str, *, length: int = 400, text: str
         sizes = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("twice").alias("settled")).where("kinds > 1 AND NOT settled")
         wanted = kinds.join(sizes, "anchor").select("one.text_id", F.struct("one.at", "anchor").alias("x"), (F.col("kinds") > MOST).alias("many"))
         wanted = wanted.groupBy("text_id", "many").agg(F.collect_list("x").alias("x")).select("text_id", "many", "x.at", "x.anchor")
-        wanted = _by_text(wanted, "at", "anchor")
+        wanted = measured_broadcast(wanted, "at", "anchor")
         one = texts.join(wanted, "text_id")
         frames = _around(one.where("NOT many").select("text_id", "text", "at", "anchor"), length, gram).dropDuplicates(["text_id", "at"])
         every = every.union(_indexed(frames, length, gram)).union(whole)
@@ -255,7 +248,7 @@ def remove_repeats(docs: DataFrame, store: str, *, length: int = 400, key: str =
     bytes left; with `content` also these, as kept. Texts are compared as UTF-8; a null one is empty, and matches
     don't reach across texts. All copies go, the first one too.
     """
-    spans = _by_text(repeated_spans(docs, store, length=length, text=text).withColumnRenamed("text_id", "other"), "start", "stop")
+    spans = measured_broadcast(repeated_spans(docs, store, length=length, text=text).withColumnRenamed("text_id", "other"), "start", "stop")
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     rows = rows.join(spans, F.xxhash64("text") == F.col("other"), "left").select("key", "text", "start", "stop")
 

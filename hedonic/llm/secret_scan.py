@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hedonic.functions.joins import bounded_broadcast
+from hedonic.llm.measured import measured_broadcast
 from hedonic.session import materialize
 
 #: Kind, pattern, group whose length counts, and the characters that it needs. Order breaks ties between spans.
@@ -107,7 +107,7 @@ def redact(docs: DataFrame, *, mask: str = "[SECRET]", key: str = "doc_id", text
                  "greatest(s.upto, x.stop) AS upto, CASE WHEN x.start > s.upto OR size(s.kept) = 0 THEN array_append(s.kept, struct(s.upto AS a, x.start - s.upto AS n)) ELSE s.kept END AS kept))")
     cuts = found.select(F.col(key).alias("__key"), F.col("text_hash").alias("__hash"), cut.alias("__cut"))
     same = F.col(key).eqNullSafe(F.col("__key")) & (F.xxhash64(F.col(text)) == F.col("__hash"))
-    joined = docs.join(bounded_broadcast(cuts, 256), same, "left")
+    joined = docs.join(measured_broadcast(cuts, "__cut.kept", item_bytes=32), same, "left")
     pieces = F.transform("__cut.kept", lambda x: F.substring(F.col(text), x["a"].cast("int") + 1, x["n"].cast("int")))
     clean = F.concat(F.array_join(pieces, mask), F.lit(mask), F.substring(F.col(text), F.col("__cut.upto").cast("int") + 1, F.lit(2**31 - 1)))
     return joined.withColumn(text, F.when(F.col("__cut").isNotNull(), clean).otherwise(F.col(text))).select(*docs.columns)
