@@ -100,6 +100,14 @@ def pooled_moments(groups: DataFrame, names: Sequence[str]) -> Moments:
     return _moments_from_row(row, names)
 
 
+def merged_moments(parts: Sequence[Moments]) -> Moments:
+    """Moments of all rows together, from those of at least one group of them."""
+    n = sum(p.n for p in parts)
+    mean = sum(p.n / n * p.mean for p in parts)
+    cov = sum(p.n / n * (p.cov + np.outer(p.mean - mean, p.mean - mean)) for p in parts)
+    return Moments(list(parts[0].names), n, mean, cov)
+
+
 @dataclass
 class OlsFit:
     """A least-squares fit with its inference."""

@@ -5,6 +5,8 @@ Each job takes a session and the folder of the tables, like those of :mod:`hedon
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from hedonic.operators.nearest import nearest
 from hedonic.operators.quantiles import column_quantiles, running_counts
 from hedonic.operators.regression import (
     LinearModel,
+    OlsFit,
     complete_rows,
     compute_moments,
     fit_from_moments,
@@ -79,6 +82,18 @@ def county_tax_rate_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     return ranked.orderBy("fips", "rank")
 
 
+def interval_half_width(fit: OlsFit) -> Column:
+    """Half the width, in dollars, of a row's 95% prediction interval; NULL where the fit can't give one."""
+    if fit.xtx_inv is None or fit.s2 is None:
+        return F.lit(None).cast("double")
+    away = [missing_as_null(f) - float(m) for f, m in zip(fit.features, fit.mean_x, strict=True)]
+    leverage = F.lit(1.0 / fit.n)
+    for i, a in enumerate(away):
+        for j, b in enumerate(away):
+            leverage = leverage + a * b * float(fit.xtx_inv[i, j])
+    return t_quantile(0.975, fit.dof) * F.sqrt(fit.s2 * (1.0 + leverage))
+
+
 def unassessed_home_estimates(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated value, with a 95% prediction interval, of every single-family home without an assessed value.
 
@@ -88,15 +103,7 @@ def unassessed_home_estimates(spark: SparkSession, folder: str) -> DataFrame:
     fit = fit_ols(jobs.clean_cohort(spark, folder), FEATURES, TARGET)
     parcels, _ = _tables(spark, folder)
     homes = parcels.where((F.col("propertylandusetypeid") == SINGLE_FAMILY) & missing_as_null(TARGET).isNull())
-    half = F.lit(None).cast("double")
-    if fit.xtx_inv is not None and fit.s2 is not None:
-        away = [missing_as_null(f) - float(m) for f, m in zip(FEATURES, fit.mean_x, strict=True)]
-        leverage = F.lit(1.0 / fit.n)
-        for i, a in enumerate(away):
-            for j, b in enumerate(away):
-                leverage = leverage + a * b * float(fit.xtx_inv[i, j])
-        half = t_quantile(0.975, fit.dof) * F.sqrt(fit.s2 * (1.0 + leverage))
-    rows = homes.select("parcelid", "fips", fit.model().prediction().alias("estimated_value"), half.alias("_half"))
+    rows = homes.select("parcelid", "fips", fit.model().prediction().alias("estimated_value"), interval_half_width(fit).alias("_half"))
     value = F.col("estimated_value")
     return rows.select("parcelid", "fips", value, (value - F.col("_half")).alias("lower"), (value + F.col("_half")).alias("upper"))
 
@@ -123,6 +130,15 @@ def estimate_error_drivers(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def later_sales(spark: SparkSession, folder: str, added: Sequence[str] = ()) -> DataFrame:
+    """Single-family homes sold after the study period, complete in keys and measures; ``added`` columns may be missing."""
+    parcels, sales = _tables(spark, folder)
+    sold = cohort.cohort_join(
+        parcels.select(*KEYS, *MEASURES, *added, "propertylandusetypeid"), sales.select("parcelid", "transactiondate"), start="2017-07-01", end="9999-12-31"
+    )
+    return cohort.clean(sold, [*KEYS, *MEASURES])
+
+
 def later_sales_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly errors, in dollars, of the saved home-value model on sales after the study period.
 
@@ -135,11 +151,7 @@ def later_sales_validation(spark: SparkSession, folder: str) -> DataFrame:
         jobs.home_value_model(spark, folder)
         model = LinearModel.load(spark, f"{saved}/model")
     scaler = scaling.FittedScaler.load(spark, f"{saved}/scaler")
-    parcels, sales = _tables(spark, folder)
-    sold = cohort.cohort_join(
-        parcels.select(*KEYS, *MEASURES, "propertylandusetypeid"), sales.select("parcelid", "transactiondate"), start="2017-07-01", end="9999-12-31"
-    )
-    rows = cohort.clean(sold, [*KEYS, *MEASURES]).withColumn("_actual", F.col(TARGET).cast("double"))
+    rows = later_sales(spark, folder).withColumn("_actual", F.col(TARGET).cast("double"))
     dollars = lambda scaled: scaler.inverse_expr(TARGET, scaled)
     scored = scaler.transform(rows).select(
         F.trunc("transactiondate", "month").alias("month"),
