@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 import uuid
 from collections import Counter
 from hashlib import sha256
@@ -13,7 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from hedonic.llm import bpe, quality_rules, repeats, secret_scan, similar_sets, token_files
+from hedonic.llm import bpe, pretokens, quality_rules, repeats, secret_scan, shingles, similar_sets, token_files
 from hedonic.llm.jobs import tokenizer_file
 from hedonic.session import run_folder
 
@@ -41,7 +42,23 @@ def test_encoding_equals_the_library_and_decodes(spark, mixed):
         ids = library.encode(text or "", add_special_tokens=False).ids
         expected.add((key, len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256((text or "").encode()).hexdigest()))
     assert found == expected
-    assert bpe.encode(frame(spark, mixed), tokenizer_file()).count() == len(mixed)
+    encoded = bpe.encode(frame(spark, mixed), tokenizer_file()).collect()
+    assert Counter((r.doc_id, tuple(r.ids)) for r in encoded) == Counter((key, tuple(library.encode(text or "", add_special_tokens=False).ids)) for key, text in mixed)
+
+
+def test_memory_does_not_grow_with_the_texts_of_a_batch(monkeypatch):
+    pick = random.Random(8)
+    texts = [" ".join(f"{pick.getrandbits(20):x}" for _ in range(1000)) for _ in range(700)]
+    # Powers of the hash base that earlier calls left would hide what these need.
+    monkeypatch.setattr(pretokens, "_powers", [np.ones(1, np.uint64)] * 2)
+    words = pretokens.WordIds(lambda new: (np.zeros(len(new), np.int64), np.ones(len(new), np.int64)), {})
+    pretokens._kinds()  # made once, whatever the texts
+    for work, most in ((shingles.shingle_sets, 80e6), (words.encode, 30e6)):
+        tracemalloc.start()
+        assert sum(1 for _ in work(texts)) == len(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < most
 
 
 @pytest.mark.parametrize("most", [1, 50_000, 2**33])
