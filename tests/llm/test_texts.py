@@ -61,6 +61,26 @@ def test_memory_does_not_grow_with_the_texts_of_a_batch(monkeypatch):
         assert peak < most
 
 
+def test_a_new_word_takes_no_work_on_those_known():
+    words = pretokens.WordIds(lambda new: (np.zeros(len(new), np.int64), np.ones(len(new), np.int64)), {})
+    many = " ".join(chr(0x4E00 + k // 1000) + chr(0x4E00 + k % 1000) for k in range(300_000))
+    assert [len(x) for x in words.encode([many])] == [300_000]
+    tracemalloc.start()
+    assert [len(x) for x in words.encode(["anew"])] == [1]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1e6
+
+
+def test_distinct_words_get_the_ids_of_the_library(monkeypatch):
+    monkeypatch.setattr(pretokens, "REMEMBERED_WORDS", 5_000)  # so that it forgets some
+    monkeypatch.setattr(pretokens, "CHUNK_CHARS", 50_000)
+    pick, library = random.Random(9), Tokenizer.from_file(tokenizer_file())
+    texts = ["".join(pick.choices(["\n", " ", "  ", "ab", "é", "ing", "日", "tion", "7", "!", "st", "ou"], k=5000)) for _ in range(100)]
+    found = token_files._library_ids(library.to_str()).encode(texts)
+    assert all(list(x) == library.encode(text, add_special_tokens=False).ids for x, text in zip(found, texts, strict=True))
+
+
 @pytest.mark.parametrize("most", [1, 50_000, 2**33])
 def test_packed_ids_come_back(most):
     for size in (0, 1, 1023, 1025, 9000):
