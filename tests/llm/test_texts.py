@@ -122,6 +122,12 @@ def test_rules_learned_from_labels_reject_what_they_describe(spark):
     assert quality_rules.learn(quality_rules.labelled_counts(docs, labels.limit(0))) == []
 
 
+def test_conditions_are_counted_by_exceeded_thresholds(spark):
+    rows = spark.createDataFrame([(1, 0), (1, 2), (0, 1), (0, 2)], "bad long, capitals int")
+    found = quality_rules._tally(rows, {"capitals": [0.25, 0.5]})
+    assert {(c.above, c.threshold): n for c, n in found.items()} == {(True, 0.25): (1, 2), (False, 0.25): (1, 0), (True, 0.5): (1, 1), (False, 0.5): (1, 1)}
+
+
 def test_secrets_lie_where_patterns_match_and_weak_parts_need_each_other(spark, mixed):
     assign = re.compile(r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9+/_.=-]+)""")
     for row, text in [(r, dict(mixed)[r.doc_id] or "") for r in secret_scan.scan(frame(spark, mixed)).collect()]:
@@ -221,6 +227,21 @@ def test_groups_with_equal_sums_of_hashes_are_told_apart(spark):
     assert leaves.select("size", "members").distinct().count() == 2
 
 
+def test_plans_do_not_grow_with_every_split(spark):
+    sets = [(k, [k % 5, k % 10, k % 15]) for k in range(1200)]
+    leaves = similar_sets._leaves(spark.createDataFrame(sets, "set_id long, picks array<long>"), 1)
+    assert leaves._jdf.queryExecution().executedPlan().toString().count("Exchange") <= 6
+    assert {(r.size, r["count"]) for r in leaves.groupBy("leaf", "size").count().collect()} == {(40, 40)}
+
+
+def test_linked_nodes_hang_on_their_smallest(spark):
+    chain = [(k, k + 1) for k in range(100, 160)]
+    random.Random(6).shuffle(chain)
+    edges = [*chain, (7, 3), (3, 7), (9, 3), (5, 5), (20, 30), (30, 25)]
+    found = [tuple(r) for r in similar_sets.components(spark.createDataFrame(edges, "a long, b long")).collect()]
+    assert sorted(found) == [(7, 3), (9, 3), (25, 20), (30, 20), *((k, 100) for k in range(101, 161))]
+
+
 def test_one_near_copy_stays_where_ids_repeat(spark):
     a, b, c = (" ".join(f"{name}{k}" for k in range(80)) for name in "abc")
     rows = [(1, a), (5, a + " more"), (5, b), (7, c), (7, c + " more"), (None, b + " more"), (8, None)]
