op8_metric_tree_search: let queries go through a tree together

Symptom: Searching a few megabytes of vectors took minutes of Python time for each GB of input.
Evidence: Each query walked every tree alone, read hundreds of small pages there and compared their vectors one by one; on 51,282 vectors that stage took 46 of about 51 seconds of task time.
Fix: The queries of a batch share one best-first walk, and a page is multiplied once with all queries that may still find something in it. Each query first reads the page nearest to it, so that it can rule out others early. Pages of equal vectors no longer exceed the page size.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 147 -> 86 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 8 -> 2 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5220 -> 470 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 448 -> 31 s, peak JVM execution memory of a task 155 -> 155 MB; with hot keys, at 0.6 GB of input CPU 117 -> 99 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -3,7 +3,8 @@
 Inner products are no distances, but become ones with one more component: data vectors are lengthened to equal norm,
 queries get a zero there, and the nearest vector is then the one with the highest product. A tree's nodes are pages of
 vectors around a pivot. A page stores its covering radius, and each entry its distance to the pivot above it, so that
-the triangle inequality often rules an entry or a whole page out before any distance to it is computed.
+the triangle inequality often rules an entry or a whole page out before any distance to it is computed. Many queries
+search a tree at once: each page they need is multiplied with all of them in one step.
 """
 
 from __future__ import annotations
@@ -17,13 +18,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Vectors in a leaf page; pages below an inner node.
-PAGE, FANOUT = 64, 16
-#: Data vectors in a tree.
-TREE_ROWS = 8192
+PAGE, FANOUT = 128, 16
+#: Data vectors in a tree; queries that go through it together.
+TREE_ROWS, TOGETHER = 8192, 1000
 #: Largest squared norm whose products surely fit 64 bits.
 MOST_SQUARED = 2.0**62
 
 
+def _distances(points: np.ndarray, pivot: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(points - pivot, axis=1)
+
+
 class MetricTree:
     """Vectors (rows of integers) with the ids `names`, for products with queries; `longest` bounds their squared norms."""
 
@@ -35,51 +40,80 @@ class MetricTree:
 
     def _node(self, rows: np.ndarray, pivot: np.ndarray) -> dict:
         """A page: its pivot, the rows or pages below it, and each one's distance to the pivot and radius."""
-        away = np.linalg.norm(self.points[rows] - pivot, axis=1)
+        points = self.points[rows]
+        away = _distances(points, pivot)
         node = {"pivot": pivot, "radius": float(away.max(initial=0))}
         if len(rows) > PAGE:
-            at = rows[np.argsort(away, kind="stable")[np.linspace(0, len(rows) - 1, FANOUT).astype(int)]]
-            nearest = np.argmin(((self.points[rows, None] - self.points[at]) ** 2).sum(2), axis=1)
-            parts = [rows[nearest == k] for k in range(FANOUT)]
-            parts = [p for p in parts if len(p)]
-            if len(parts) > 1:
-                below = [self._node(p, self.points[p].mean(0)) for p in parts]
-                pivots = np.stack([x["pivot"] for x in below])
-                return node | {"below": below, "pivots": pivots, "away": np.linalg.norm(pivots - pivot, axis=1), "radii": np.array([x["radius"] for x in below])}
-        return node | {"rows": rows, "away": away}  # equal vectors can't be parted: such a page may be larger
-
-    def best(self, query: np.ndarray, k: int, own: int) -> list[tuple[int, int]]:
-        """The k highest (product, -id), best first, without vectors named `own`."""
-        point = np.append(query, 0).astype(np.float64)
-        constant = int(self.longest) + int(query @ query)
-        found: list[tuple[int, int]] = []  # the worst of the best so far comes first
-
-        def reach() -> float:
-            """Distance beyond which nothing can enter the result, with room for rounding."""
-            return np.inf if len(found) < k else max(0, constant - 2 * found[0][0]) ** 0.5 * (1 + 1e-9) + 1e-3
-
-        start = float(np.linalg.norm(self.root["pivot"] - point))
-        queue = [(max(0.0, start - self.root["radius"]), 0, start, self.root)]
+            fanout = min(FANOUT, -(-len(rows) // PAGE))
+            at = points[np.argsort(away, kind="stable")[np.linspace(0, len(rows) - 1, fanout).astype(int)]]
+            nearest = np.argmin([_distances(points, x) for x in at], axis=0)
+            parts = [p for k in range(fanout) if len(p := rows[nearest == k])]
+            if len(parts) == 1:  # such as equal vectors
+                parts = np.array_split(rows, fanout)
+            below = [self._node(p, self.points[p].mean(0)) for p in parts]
+            return node | {"below": below, "away": _distances(np.stack([x["pivot"] for x in below]), pivot)}
+        return node | {"rows": rows, "away": away}
+
+    def best(self, queries: np.ndarray, k: int, own: np.ndarray) -> list[list[tuple[int, int]]]:
+        """For each query (a row) the k highest (product, -id), best first, without vectors named like its entry of `own`.
+
+        The queries go through the tree together, and a page is read once for all that may find something there. Before
+        that, each query reads the page to which the nearest pivots lead, so that it needs few others.
+        """
+        points = np.column_stack([queries, np.zeros(len(queries))])
+        squares = [int(q @ q) for q in queries]
+        exact = int(self.longest) * max(squares) < 2**106  # no product exceeds 2**53, so floats hold it
+        found: list[list[tuple[int, int]]] = [[] for _ in queries]  # the worst of the best so far comes first
+        least = np.full(len(queries), np.iinfo(np.int64).min)  # lower products can't enter the result
+        reach = np.full(len(queries), np.inf)  # nor can anything beyond this distance; it has room for rounding
+
+        def read(rows: np.ndarray, asking: np.ndarray) -> None:
+            products = points[asking] @ self.points[rows].T if exact else queries[asking] @ self.vectors[rows].T
+            which, where = np.nonzero(products >= least[asking, None])
+            scores = products[which, where].astype(np.int64)
+            for q, score, name in zip(asking[which].tolist(), scores.tolist(), self.names[rows[where]].tolist(), strict=True):
+                entry = (score, -name)
+                if name != own[q] and (len(found[q]) < k or entry > found[q][0]):
+                    (heapq.heappush if len(found[q]) < k else heapq.heappushpop)(found[q], entry)
+            for q in np.unique(asking[which]).tolist():
+                if len(found[q]) == k:
+                    least[q] = worst = found[q][0][0]
+                    reach[q] = max(0, int(self.longest) + squares[q] - 2 * worst) ** 0.5 * (1 + 1e-9) + 1e-3
+
+        everyone = np.arange(len(queries))
+        first, starts = [self.root] * len(queries), [(self.root, everyone)]
+        while starts:
+            node, asking = starts.pop()
+            if "rows" in node:
+                read(node["rows"], asking)
+                for q in asking.tolist():
+                    first[q] = node
+            else:
+                nearest = np.argmin([_distances(points[asking], x["pivot"]) for x in node["below"]], axis=0)
+                starts += [(x, part) for c, x in enumerate(node["below"]) if len(part := asking[nearest == c])]
+
+        queue = [(0.0, 0, self.root, everyone, _distances(points, self.root["pivot"]))]
         pushed = 0
-        while queue and queue[0][0] <= reach():
-            _, _, to_pivot, node = heapq.heappop(queue)
-            limit = reach()
+        while queue:
+            _, _, node, asking, to_pivot = heapq.heappop(queue)
+            left = to_pivot - node["radius"] <= reach[asking]
+            if "rows" in node:
+                left &= [first[q] is not node for q in asking.tolist()]
+            asking, to_pivot = asking[left], to_pivot[left]
+            if not len(asking):
+                continue
+            limit = reach[asking]
             if "rows" in node:
-                rows = node["rows"][np.abs(node["away"] - to_pivot) <= limit]
-                scores = self.vectors[rows] @ query
-                for score, name in zip(scores.tolist(), self.names[rows].tolist(), strict=True):
-                    entry = (score, -name)
-                    if name != own and (len(found) < k or entry > found[0]):
-                        (heapq.heappush if len(found) < k else heapq.heappushpop)(found, entry)
+                near = (node["away"] >= (to_pivot - limit).min()) & (node["away"] <= (to_pivot + limit).max())
+                read(node["rows"][near], asking)
                 continue
-            near = np.flatnonzero(np.abs(node["away"] - to_pivot) - node["radii"] <= limit)
-            away = np.linalg.norm(node["pivots"][near] - point, axis=1)
-            for child, distance in zip(near.tolist(), away.tolist(), strict=True):
-                nearest = max(0.0, distance - node["radii"][child])
-                if nearest <= limit:
+            for child, away in zip(node["below"], node["away"].tolist(), strict=True):
+                near = np.abs(away - to_pivot) - child["radius"] <= limit
+                if near.any():
+                    distance = _distances(points[asking[near]], child["pivot"])
                     pushed += 1
-                    heapq.heappush(queue, (nearest, pushed, distance, node["below"][child]))
-        return sorted(found, reverse=True)
+                    heapq.heappush(queue, (float((distance - child["radius"]).min()), pushed, child, asking[near], distance))
+        return [sorted(x, reverse=True) for x in found]
 
 
 def search(vectors: DataFrame, queries: DataFrame, *, k: int = 10, key: str = "vec_id", vector: str = "embedding", scale: int = 1024) -> DataFrame:
@@ -121,8 +155,10 @@ def search(vectors: DataFrame, queries: DataFrame, *, k: int = 10, key: str = "v
                 if kept:
                     tree, kept = MetricTree(*(np.concatenate(x) for x in zip(*kept, strict=True)), longest), []
                 if tree:
-                    for name, query in zip(rows["id"].tolist(), rows["v"], strict=True):
-                        found += [(name, -other, score) for score, other in tree.best(query, k, name)]
+                    for start in range(0, len(rows), TOGETHER):
+                        some = rows.iloc[start : start + TOGETHER]
+                        best = tree.best(np.stack(some["v"].to_list()), k, some["id"].to_numpy())
+                        found += [(name, -other, score) for name, own in zip(some["id"].tolist(), best, strict=True) for score, other in own]
             yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
     dealt = data.union(asked).repartition("n", "tree").sortWithinPartitions("n", "tree", "asks")

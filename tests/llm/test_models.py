@@ -54,6 +54,24 @@ def test_vector_search_equals_scanning_all(spark, monkeypatch):
     assert {tuple(r) for r in found} == expected
 
 
+@pytest.mark.parametrize("size", [1, 1000, 2**25])  # the products of the last exceed what a double holds exactly
+def test_queries_search_a_tree_together(size):
+    pick = np.random.default_rng(2)
+    towns = pick.normal(size=(12, 6)) * 5
+    vectors = np.floor((towns[pick.integers(0, 12, 3000)] + pick.normal(size=(3000, 6)) * 0.2) * size).astype(np.int64)
+    vectors[:400] = vectors[0]  # more equal vectors than a page holds
+    names = np.arange(3000) // 2  # every id comes twice
+    queries, own = np.concatenate([vectors[::70], np.zeros((1, 6), np.int64)]), np.append(names[::70], -1)
+    tree = metric_tree.MetricTree(vectors, names, int((vectors * vectors).sum(1).max()))
+    pages = [tree.root]
+    for page in pages:
+        pages += page.get("below", [])
+    assert max(len(page.get("rows", ())) for page in pages) <= metric_tree.PAGE
+    for query, name, best in zip(queries, own, tree.best(queries, 7, own), strict=True):
+        entries = [(score, -other) for score, other in zip((vectors @ query).tolist(), names.tolist(), strict=True) if other != name]
+        assert best == sorted(entries, reverse=True)[:7]
+
+
 def test_raked_weights_meet_every_target(spark):
     pick = np.random.default_rng(1)
     rows = [(f"s{a}", f"l{b}", c, int(pick.integers(1, 1000))) for a in range(6) for b in range(3) for c in range(2)]
