@@ -109,3 +109,15 @@ def test_quality_model_on_rows_it_has_not_seen(spark):
     assert len(scored) == 302 and all(0 <= r.score <= 1 for r in scored)
     assert np.mean([r.predicted == int(r.doc_id % 3 > 0) for r in unseen]) > 0.95
     assert {r.score for r in quality_model.score(docs, None).collect()} == {0.5}
+
+
+def test_shares_of_marks_from_one_pass_over_a_text(spark):
+    texts = [None, "", "plain words", "A1#", "ÄÖ ß é 12", "\U0001d400 x \n!?|<>", "Ab" * 9 + "c" * 99, "NO SPACE9\t$%&*"]
+    rows = quality_model._features(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "text")
+    found = rows.select("id", *[f"__{name}" for name in quality_model.STRUCTURE])
+    count = {"symbols": lambda c: c in "#*$%&|<>", "marks": lambda c: c in "!?", "capitals": str.isupper, "digits": lambda c: c in "0123456789"}
+    for row in found.collect():
+        text = texts[row["id"]] or ""
+        for name in quality_model.STRUCTURE:
+            assert row[f"__{name}"] == pytest.approx(min(1, 5 * sum(map(count[name], text)) / max(len(text), 1)))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(__text") == 1
